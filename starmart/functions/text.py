@@ -19,9 +19,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip(text) -> Column:
     """Trim every kind of white space (``trim`` alone keeps tabs and newlines)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.trim(_col(text), F.lit(WHITESPACE))
 
 
 def year_parses(text) -> Column:
@@ -32,8 +35,7 @@ def year_parses(text) -> Column:
 def parse_year(text) -> Column:
     """Integer part of a parseable year text, else NULL; ``'2014.0'`` gives 2014."""
     t = strip(text)
-    whole = F.regexp_extract(t, r"^([0-9]+)", 1)
-    return F.when(t.rlike(YEAR_PATTERN), whole.try_cast("bigint"))
+    return F.when(t.rlike(YEAR_PATTERN), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def in_year_window(text, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -93,14 +93,40 @@ def impute_group_median(
     group is NULL or one of ``unknown``. Pass 2: values still NULL (their group had none)
     take the median of all values after pass 1. Observed values never change.
 
-    The per-group medians have one row per group label, a category vocabulary, so they are
-    broadcast; the overall medians are scalar subqueries.
+    Everything is derived from one small aggregate, rows per (group, value): exact medians
+    are frequency-weighted percentiles over it, and the pass-2 median is taken over observed
+    values plus each group's imputed value weighted by its missing count. The resulting fill
+    table has one row per group label (a category vocabulary) and is broadcast.
     """
-    usable = F.col(group).isNotNull() & ~F.col(group).isin(list(unknown))
-    medians = df.filter(usable).groupBy(F.col(group).alias("_g")).agg(F.median(value).alias("_gm"))
-    overall = df.select(F.median(value)).scalar()
-    joined = df.join(F.broadcast(medians), df[group] == medians["_g"], "left")
-    first = F.when(F.col(value).isNotNull(), F.col(value)).when(usable, F.col("_gm")).otherwise(overall)
-    pass1 = joined.select(*[first.cast(df.schema[value].dataType).alias(c) if c == value else F.col(c) for c in df.columns])
-    after = pass1.select(F.median(value)).scalar()
-    return pass1.select(*[F.coalesce(F.col(c), after).alias(c) if c == value else F.col(c) for c in df.columns])
+    counts = df.groupBy(F.col(group).alias("_g"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    usable = F.col("_g").isNotNull() & ~F.col("_g").isin(list(unknown))
+    # Windows over the (group, value) table, bounded by groups times distinct values.
+    stats = counts.select(
+        "_g", "_v", "_n",
+        F.percentile("_v", 0.5, F.col("_n")).over(Window.partitionBy("_g")).alias("_gm"),
+        F.percentile("_v", 0.5, F.col("_n")).over(Window.partitionBy()).alias("_om"),
+    )
+    missing = stats.where(F.col("_v").isNull()).select(
+        "_g", "_n", F.when(usable, F.col("_gm")).otherwise(F.col("_om")).alias("_fill1")
+    )
+    after_values = stats.where(F.col("_v").isNotNull()).select(F.col("_v").alias("_x"), "_n").unionByName(
+        missing.where(F.col("_fill1").isNotNull()).select(F.col("_fill1").alias("_x"), "_n")
+    )
+    after = after_values.select(F.percentile("_x", 0.5, F.col("_n")).over(Window.partitionBy()).alias("_after")).limit(1)
+    fill_table = _attach_constant(missing, after, "_after").select(
+        "_g", F.coalesce(F.col("_fill1"), F.col("_after")).alias("_fill")
+    )
+    joined = df.join(F.broadcast(fill_table), df[group].eqNullSafe(fill_table["_g"]), "left")
+    dtype = df.schema[value].dataType
+    filled = F.coalesce(F.col(value), F.col("_fill").cast(dtype)).alias(value)
+    return joined.select(*[filled if c == value else df[c] for c in df.columns])
+
+
+def _attach_constant(df: DataFrame, one_row: DataFrame, column: str) -> DataFrame:
+    """Add the single value of a one-row frame to every row, as a window over the union
+    (both sides are small aggregates)."""
+    tagged = df.withColumn(column, F.lit(None).cast("double")).withColumn("_side", F.lit(0))
+    extra = one_row.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields], F.col(column).cast("double"), F.lit(1).alias("_side"))
+    both = tagged.unionByName(extra)
+    spread = both.withColumn(column, F.max(column).over(Window.partitionBy()))
+    return spread.where(F.col("_side") == 0).drop("_side")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import per_100
-from starmart.session import checkpoint_root
+from starmart.session import new_work_dir
 
 
 def _cols(cs) -> list[Column]:
@@ -117,31 +117,39 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keys and windows
 
-def surrogate_key(df: DataFrame, name: str, order_by: list) -> DataFrame:
+def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None = None) -> DataFrame:
     """Consecutive ids 1..N in the given order, without a global window over the rows.
 
     Rows are range-partitioned and sorted on the order; each row's position in its
-    partition comes from ``monotonically_increasing_id``. The tagged rows are checkpointed
-    (so a recomputation cannot move a row), partition sizes are summed into offsets over a
-    table with one row per partition, and offset plus position gives the id.
+    partition comes from ``monotonically_increasing_id``. The tagged rows are written once
+    as a table in the checkpoint folder (so a recomputation cannot move a row, and the
+    input is computed only once), partition sizes are summed into offsets over a table with
+    one row per partition, and offset plus position gives the id.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    base = work_dir or new_work_dir(spark, "keys")
+    path = f"{base}/{name}"
+    # Range partitioning samples its input in a separate job; materialise the input once
+    # so that job and the write do not both recompute the upstream plan.
+    df.write.mode("overwrite").parquet(f"{base}/{name}_input")
+    source = spark.read.parquet(f"{base}/{name}_input")
     orders = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    tagged = (
-        df.repartitionByRange(*orders)
+    (
+        source.repartitionByRange(*orders)
         .sortWithinPartitions(*orders)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("overwrite")
+        .parquet(path)
     )
+    tagged = spark.read.parquet(path)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     # One row per partition.
     keyed = tagged.join(F.broadcast(offsets), "_pid")
     ident = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias(name)
-    return keyed.select(ident, *[F.col(c) for c in df.columns])
+    return keyed.select(ident, *[F.col(c) for c in source.columns])
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:

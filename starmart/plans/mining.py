@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import mining as M
-from starmart.plans.star import Star
+from starmart.plans.warehouse import bucketed_star
 from starmart.session import new_work_dir
 from starmart.sources import sinks, tables
 
@@ -18,7 +18,7 @@ def export_baskets(star: Star, path: str) -> DataFrame:
 def build_transactions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One basket of vehicle, age group, gender and state items per person row, exported."""
     work = out_dir or new_work_dir(spark, "baskets")
-    return export_baskets(Star(spark, folder), f"{work}/baskets")
+    return export_baskets(bucketed_star(spark, folder, work), f"{work}/baskets")
 
 
 def _rules(baskets: DataFrame, support) -> DataFrame:
@@ -31,7 +31,7 @@ def mine_association_rules(spark: SparkSession, folder: str, out_dir: str | None
     """Baskets from the warehouse, exported; rules of lift at least 1 from itemsets at the
     given support; the ten best rules are written as a report beside them."""
     work = out_dir or new_work_dir(spark, "mining")
-    baskets = export_baskets(Star(spark, folder), f"{work}/baskets")
+    baskets = export_baskets(bucketed_star(spark, folder, work), f"{work}/baskets")
     rules = _rules(baskets, support)
     rules.write.mode("overwrite").parquet(f"{work}/rules")
     stored = spark.read.parquet(f"{work}/rules")

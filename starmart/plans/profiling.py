@@ -191,24 +191,33 @@ def year_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: fact and driver counts, top states, busiest year and month, failed checks."""
+    """One row: fact and driver counts, top states, busiest year and month, failed checks.
+
+    The fact rows are reduced once to counts per (decoded year, decoded state, month), a
+    table bounded by the calendar and the state codes; every figure but the distinct
+    crash count is read off that small table."""
     s = Star(spark, folder)
-    fact = s.crash_rows.select(
-        "crash_id",
-        decode_year(F.col("crash_id")).alias("year"),
-        decode_state(F.col("crash_id")).alias("state"),
-    )
-    months = s.crashes.groupBy("crash_id", "crash_type", "number_fatalities").agg(F.min("month").alias("month"))
-    by_state = fact.where(F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("n"))
+    fact = s.crashes.groupBy("crash_id", "crash_type", "number_fatalities").agg(F.min("month").alias("month"))
+    small = fact.groupBy(
+        decode_year(F.col("crash_id")).alias("year"), decode_state(F.col("crash_id")).alias("state"), "month"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    by_state = small.where(F.col("state").isNotNull()).groupBy("state").agg(F.sum("n").alias("n"))
     top3 = by_state.orderBy(F.desc("n"), "state").limit(3)
-    top_states = top3.select(F.transform(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("state").alias("s")))), lambda x: x["s"])).scalar()
-    by_year = fact.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    top_states = top3.select(
+        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("state").alias("s")))), lambda x: x["s"])
+    ).scalar()
+    by_year = small.groupBy("year").agg(F.sum("n").alias("n"))
     best_year = by_year.select(F.max_by(F.struct("year", "n"), F.struct(F.col("n"), -F.col("year")))).scalar()
-    by_month = months.where(F.col("month").between(1, 12)).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    by_month = small.where(F.col("month").between(1, 12)).groupBy("month").agg(F.sum("n").alias("n"))
     best_month = by_month.select(F.max_by(F.struct("month", "n"), F.struct(F.col("n"), -F.col("month")))).scalar()
-    time_dim = s.time_dimension
+    totals = small.select(
+        F.struct(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(~F.col("year").between(C.FIRST_YEAR, C.LAST_YEAR), F.col("n"))), F.lit(0)).alias("bad_years"),
+        )
+    ).scalar()
     return spark.range(1).select(
-        fact.select(F.count(F.lit(1))).scalar().cast("bigint").alias("fact_rows"),
+        totals["rows"].cast("bigint").alias("fact_rows"),
         fact.select(F.count_distinct("crash_id")).scalar().cast("bigint").alias("distinct_crashes"),
         s.driver_rows.select(F.count(F.lit(1))).scalar().cast("bigint").alias("driver_rows"),
         F.coalesce(top_states, F.array().cast("array<string>")).alias("top_states"),
@@ -216,8 +225,8 @@ def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
         best_year["n"].cast("bigint").alias("busiest_year_rows"),
         best_month["month"].cast("int").alias("busiest_month"),
         best_month["n"].cast("bigint").alias("busiest_month_rows"),
-        fact.select(F.count_if(~F.col("year").between(C.FIRST_YEAR, C.LAST_YEAR))).scalar().cast("bigint").alias("year_violations"),
-        time_dim.select(F.count_if(F.col("time").isNotNull() & ~F.col("time").rlike(CLOCK_PATTERN))).scalar().cast("bigint").alias("bad_times"),
+        totals["bad_years"].cast("bigint").alias("year_violations"),
+        s.time_dimension.select(F.count_if(F.col("time").isNotNull() & ~F.col("time").rlike(CLOCK_PATTERN))).scalar().cast("bigint").alias("bad_times"),
     )
 
 

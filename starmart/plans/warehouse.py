@@ -136,7 +136,7 @@ def build_keyed_fact(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Build, write and return the keyed crash fact."""
     work = out_dir or new_work_dir(spark, "keyed-fact")
     path = f"{work}/fact_table"
-    sinks.write_table(Star(spark, folder).keyed_fact, path)
+    sinks.write_table(bucketed_star(spark, folder, work).keyed_fact, path)
     return spark.read.parquet(path)
 
 
@@ -156,7 +156,7 @@ def register_star_schema(spark: SparkSession, folder: str, out_dir: str | None =
     """Store the typed star fact, register every star table for SQL, and check the declared
     primary key and each foreign key; one row per constraint with its violation count."""
     work = out_dir or new_work_dir(spark, "star")
-    star = Star(spark, folder)
+    star = bucketed_star(spark, folder, work)
     dims = {name: star.dimension_tables()[name] for name in {t for _, t, _ in STAR_FOREIGN_KEYS}}
     fact = sinks.register_star(spark, star.star_fact, fact_name, f"{work}/{fact_name}", dims)
     fks = [(col, spark.table(dim), dim, key) for col, dim, key in STAR_FOREIGN_KEYS]
