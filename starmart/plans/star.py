@@ -40,9 +40,16 @@ def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_
     return kept.repartition("crash_id").distinct()
 
 
+def clean_crash_keys(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
+    """Crash ids of clean crashes, from a column-pruned scan (collapsing repeats does not
+    change the set of ids)."""
+    return raw.filter(in_year_window(F.col("year"), first, last)).select("crash_id")
+
+
 def clean_persons(raw: DataFrame, crashes: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
-    """Person rows with a parseable year in the window whose crash is a clean crash;
-    ``-9`` ages are NULL; repeats kept."""
+    """Person rows with a parseable year in the window whose crash is a clean crash
+    (``crashes`` needs only a ``crash_id`` column); ``-9`` ages are NULL; repeats kept.
+    Hash-partitioned by ``crash_id`` like the clean crashes."""
     cols = []
     for c in C.PERSON_COLUMNS:
         if c == "year":
@@ -51,7 +58,7 @@ def clean_persons(raw: DataFrame, crashes: DataFrame, first: int = C.FIRST_YEAR,
             cols.append(F.when(F.col("age") != -9, F.col("age")).cast("double").alias("age"))
         else:
             cols.append(F.col(c))
-    kept = raw.filter(in_year_window(F.col("year"), first, last)).select(*cols)
+    kept = raw.filter(in_year_window(F.col("year"), first, last)).select(*cols).repartition("crash_id")
     return kept.join(crashes.select("crash_id"), "crash_id", "left_semi").select(*C.PERSON_COLUMNS)
 
 
@@ -100,9 +107,13 @@ class Star:
     def crashes(self) -> DataFrame:
         return clean_crashes(self.raw_crashes, self.first, self.last)
 
+    @cached_property
+    def crash_keys(self) -> DataFrame:
+        return clean_crash_keys(self.raw_crashes, self.first, self.last)
+
     @cached_property
     def persons(self) -> DataFrame:
-        return clean_persons(self.raw_persons, self.crashes, self.first, self.last)
+        return clean_persons(self.raw_persons, self.crash_keys, self.first, self.last)
 
     # ------------------------------------------------------------ lookups
 
