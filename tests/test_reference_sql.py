@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import analytics, profiling, warehouse
+from starmart.plans import analytics, mining, profiling, warehouse
 from starmart.plans.reference_sql import all_sql
 from tests.compare import same_rows
 
@@ -18,7 +18,11 @@ QUERIES = {
     **{n: getattr(profiling, n) for n in (
         "null_profile", "duplicate_keys", "duplicate_rows", "numeric_distribution", "referential_integrity",
         "year_range_check", "co_missing_locations", "missing_sa4_by_group", "top_lgas_by_crashes", "normalize_crash_times",
-        "decode_crash_ids", "group_median_ages", "time_pattern_check", "year_distribution")},
+        "decode_crash_ids", "group_median_ages", "time_pattern_check", "year_distribution", "categorical_distribution",
+        "missing_patterns", "table_completeness")},
+    **{n: getattr(warehouse, n) for n in ("scrape_lga_report", "scrape_remoteness_report", "population_dimension", "lga_dimension", "build_keyed_fact")},
+    **{n: getattr(analytics, n) for n in ("lga_fatality_rates", "remoteness_fatality_rates")},
+    **{n: getattr(mining, n) for n in ("frequent_itemsets", "association_rules", "association_rules_low_support", "top_rules")},
 }
 
 
