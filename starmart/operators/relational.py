@@ -117,10 +117,15 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keys and windows
 
-def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None = None) -> DataFrame:
-    """Consecutive ids 1..N in the given order, without a global window over the rows.
+SMALL_KEY_ROWS = 200_000
 
-    Rows are range-partitioned and sorted on the order; each row's position in its
+
+def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None = None, small_rows: int = SMALL_KEY_ROWS) -> DataFrame:
+    """Consecutive ids 1..N in the given order, with no global window over a large input.
+
+    The input is written once to the checkpoint folder. When it has at most ``small_rows``
+    rows (checked on the written table) one ordered window numbers them. Otherwise rows are
+    range-partitioned and sorted on the order; each row's position in its
     partition comes from ``monotonically_increasing_id``. The tagged rows are written once
     as a table in the checkpoint folder (so a recomputation cannot move a row, and the
     input is computed only once), partition sizes are summed into offsets over a table with
@@ -134,6 +139,10 @@ def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None
     df.write.mode("overwrite").parquet(f"{base}/{name}_input")
     source = spark.read.parquet(f"{base}/{name}_input")
     orders = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    if source.limit(small_rows + 1).count() <= small_rows:
+        # Checked to be small: one ordered window over at most small_rows rows.
+        numbered = source.withColumn(name, F.row_number().over(Window.orderBy(*orders)).cast("bigint"))
+        return numbered.select(name, *[F.col(c) for c in source.columns])
     (
         source.repartitionByRange(*orders)
         .sortWithinPartitions(*orders)

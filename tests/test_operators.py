@@ -64,9 +64,13 @@ def test_match_label_tiers(spark):
     assert literal["Very Remote Australia (NSW)"] == 20.0
 
 
-def test_surrogate_key_is_dense_and_ordered(spark):
+import pytest
+
+
+@pytest.mark.parametrize("small_rows", [0, 100_000])
+def test_surrogate_key_is_dense_and_ordered(spark, small_rows):
     df = spark.createDataFrame([(i % 7, None if i % 5 == 0 else str(i)) for i in range(500)], "k int, s string").repartition(9)
-    keyed = surrogate_key(df, "id", ["k", "s"]).collect()
+    keyed = surrogate_key(df, "id", ["k", "s"], small_rows=small_rows).collect()
     ids = sorted(r.id for r in keyed)
     assert ids == list(range(1, 501))
     ordered = sorted(keyed, key=lambda r: r.id)

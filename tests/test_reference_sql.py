@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import analytics, mining, profiling, warehouse
+from starmart.plans import analytics, mining, profiling, repairs, warehouse
 from starmart.plans.reference_sql import all_sql
 from tests.compare import same_rows
 
@@ -22,7 +22,13 @@ QUERIES = {
         "missing_patterns", "table_completeness")},
     **{n: getattr(warehouse, n) for n in ("scrape_lga_report", "scrape_remoteness_report", "population_dimension", "lga_dimension", "build_keyed_fact")},
     **{n: getattr(analytics, n) for n in ("lga_fatality_rates", "remoteness_fatality_rates")},
-    **{n: getattr(mining, n) for n in ("frequent_itemsets", "association_rules", "association_rules_low_support", "top_rules")},
+    **{n: getattr(mining, n) for n in (
+        "frequent_itemsets", "association_rules", "association_rules_low_support", "top_rules", "build_transactions",
+        "mine_association_rules")},
+    **{n: getattr(repairs, n) for n in (
+        "repair_driver_ages", "age_repair_audit", "repair_time_values", "date_validity", "repair_location_names")},
+    **{n: getattr(warehouse, n) for n in ("build_warehouse", "register_star_schema")},
+    "warehouse_summary": profiling.warehouse_summary,
 }
 
 
