@@ -130,3 +130,12 @@ def _attach_constant(df: DataFrame, one_row: DataFrame, column: str) -> DataFram
     both = tagged.unionByName(extra)
     spread = both.withColumn(column, F.max(column).over(Window.partitionBy()))
     return spread.where(F.col("_side") == 0).drop("_side")
+
+
+def canonical_date(df: DataFrame, column: str = "date", fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """If the column exists, rewrite it as ``YYYY-MM-DD`` text (unparseable text becomes NULL)."""
+    if column not in df.columns:
+        return df
+    c = F.col(column)
+    parsed = c.cast("date") if df.schema[column].dataType.typeName() in ("date", "timestamp", "timestamp_ntz") else F.try_to_date(c.cast("string"))
+    return df.withColumn(column, F.date_format(parsed, fmt))

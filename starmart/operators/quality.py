@@ -251,3 +251,55 @@ def check_contract(fact: DataFrame, primary_key: str, foreign_keys: list[tuple[s
         orphans = fact.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         rows.append(_one_row(fact, F.lit("foreign").alias("kind"), F.lit(column).alias("column_name"), F.lit(dim_name).alias("referenced_table"), _rows(orphans).cast("bigint").alias("violations")))
     return union_all(rows)
+
+
+def generate_report(df: DataFrame, table_name: str, primary_key: str | None = None, top: int = 5) -> DataFrame:
+    """A table's quality report in long form ``(table_name, column_name, metric, value)``:
+    row count, NULL counts and shares, duplicate keys and rows, and per column its type,
+    distinct count and either numeric statistics or its most frequent values.
+
+    NULLs and numeric statistics come from one wide aggregation; distinct counts and top
+    values from one unpivoted count per (column, value), partially aggregated."""
+    spark = df.sparkSession
+    cols = df.columns
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(cols):
+        col = F.col(f"`{c}`")
+        aggs.append(F.count_if(col.isNull()).alias(f"null{i}"))
+        if c in numeric:
+            d = col.cast("double")
+            aggs += [F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}"), F.avg(d).alias(f"mean{i}"),
+                     F.median(d).alias(f"med{i}"), F.stddev_samp(d).alias(f"std{i}")]
+    wide = df.agg(*aggs)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    entries = [F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("row_count").alias("metric"), F.col("__rows").cast("string").alias("value"))]
+    for i, c in enumerate(cols):
+        def entry(metric, value, c=c):
+            return F.struct(F.lit(c).alias("column_name"), F.lit(metric).alias("metric"), value.cast("string").alias("value"))
+        entries += [
+            entry("type", F.lit(types[c])),
+            entry("null_count", F.col(f"null{i}")),
+            entry("null_percentage", per_100(F.col(f"null{i}"), F.col("__rows"))),
+        ]
+        if c in numeric:
+            entries += [entry("min", F.col(f"min{i}")), entry("max", F.col(f"max{i}")), entry("mean", F.col(f"mean{i}")),
+                        entry("median", F.col(f"med{i}")), entry("stddev", F.col(f"std{i}"))]
+    parts = [wide.select(F.inline(F.array(*entries)))]
+    ranked = top_values_per_column(df, cols, top)
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    distinct = names.join(ranked.select("column_name", "distinct_count").distinct(), "column_name", "left").select(
+        "column_name", F.lit("distinct_count").alias("metric"), F.coalesce(F.col("distinct_count"), F.lit(0)).cast("string").alias("value"))
+    parts.append(distinct)
+    others = [c for c in cols if c not in numeric]
+    if others:
+        parts.append(ranked.where(F.col("column_name").isin(others)).select(
+            "column_name", F.concat(F.lit("top_"), F.col("rank").cast("string")).alias("metric"),
+            F.concat(F.col("value"), F.lit(" ("), F.col("value_count").cast("string"), F.lit(")")).alias("value"),
+        ))
+    parts.append(check_duplicates(df, table_name).select(
+        F.lit(None).cast("string").alias("column_name"), F.lit("duplicate_rows").alias("metric"), F.col("duplicates").cast("string").alias("value")))
+    if primary_key:
+        parts.append(check_duplicates(df, table_name, [primary_key]).select(
+            F.lit(primary_key).alias("column_name"), F.lit("duplicate_keys").alias("metric"), F.col("duplicates").cast("string").alias("value")))
+    return union_all(parts).select(F.lit(table_name).alias("table_name"), "column_name", "metric", "value")

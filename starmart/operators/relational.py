@@ -211,3 +211,11 @@ def orphan_keys(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL child keys absent from the parent."""
     keys = child.select(key).where(F.col(key).isNotNull()).distinct()
     return keys.join(parent.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+
+
+def project(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
+    """Select, rename and reorder in one step: a list keeps those columns in that order, a
+    dict maps source column to output name."""
+    if isinstance(mapping, dict):
+        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+    return df.select(*mapping)

@@ -230,7 +230,29 @@ def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+PROFILED_TABLES = {
+    "location_dimension": "location_id",
+    "vehicle_dimension": "vehicle_id",
+    "road_condition_dimension": "road_condition_id",
+    "driver_dimension": "driver_id",
+    "time_dimension": "crash_id",
+    "population_dimension": "population_id",
+    "crash_type_dimension": "crash_type_id",
+    "monthly_fact": "crash_id",
+}
+
+
+def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality report of eight warehouse tables (season and LGA tables are not profiled):
+    row counts, NULLs, duplicate keys and rows, types, distinct counts, numeric statistics
+    and top five values, in long form."""
+    s = Star(spark, folder)
+    tables_ = s.dimension_tables()
+    return Q.union_all([Q.generate_report(tables_[name], name, key) for name, key in PROFILED_TABLES.items()])
+
+
 __all__ = [
+    "warehouse_quality_report",
     "approx_age_quantiles", "approx_distinct_profile", "categorical_distribution", "co_missing_locations",
     "decode_crash_ids", "duplicate_keys", "duplicate_rows", "group_median_ages", "missing_patterns",
     "missing_sa4_by_group", "normalize_crash_times", "null_profile", "numeric_distribution",

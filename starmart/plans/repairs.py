@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart import constants as C
 from starmart.functions.text import CLOCK_PATTERN, repair_clock
 from starmart.operators import quality as Q
-from starmart.operators.clean import impute_group_median
+from starmart.operators.clean import canonical_date, impute_group_median
 from starmart.plans.star import Star
 from starmart.session import new_work_dir
 from starmart.sources import sinks
@@ -22,10 +22,7 @@ def impute_ages(df: DataFrame) -> DataFrame:
 
 def repair_times(df: DataFrame) -> DataFrame:
     """Malformed clock times become ``00:00``; dates become ``YYYY-MM-DD`` text."""
-    out = df.withColumn("time", repair_clock(F.col("time")))
-    if "date" in df.columns:
-        out = out.withColumn("date", F.date_format(F.col("date").cast("date"), "yyyy-MM-dd"))
-    return out
+    return canonical_date(df.withColumn("time", repair_clock(F.col("time"))), "date")
 
 
 def fill_location_names(df: DataFrame) -> DataFrame:

@@ -215,3 +215,27 @@ def test_rules_brute_force_on_exported_baskets(spark, sf001):
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     lifts = [r.lift for r in top]
     assert lifts == sorted(lifts, reverse=True)
+
+
+def test_generate_report(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (1, "a", 2.0), (2, None, 4.0), (3, "b", None)], "k long, s string, x double")
+    rep = {(r.column_name, r.metric): r.value for r in Q.generate_report(df, "t", "k").collect()}
+    assert rep[(None, "row_count")] == "4"
+    assert rep[(None, "duplicate_rows")] == "1" and rep[("k", "duplicate_keys")] == "1"
+    assert rep[("s", "null_count")] == "1" and rep[("s", "distinct_count")] == "2"
+    assert rep[("s", "top_1")] == "a (2)" and rep[("x", "median")] == "2.0"
+    assert rep[("k", "type")] == "bigint" and rep[("x", "null_percentage")] == "25.0"
+
+
+def test_project_and_canonical_date(spark):
+    import datetime
+
+    from starmart.operators.clean import canonical_date
+    from starmart.operators.relational import project
+
+    df = spark.createDataFrame([(1, datetime.date(2014, 7, 1)), (2, None)], "a long, date date")
+    assert project(df, {"a": "b"}).columns == ["b"]
+    assert [r.date for r in canonical_date(df).collect()] == ["2014-07-01", None]
+    text = spark.createDataFrame([("2014-07-01",), ("junk",)], "date string")
+    assert [r.date for r in canonical_date(text).collect()] == ["2014-07-01", None]
+    assert canonical_date(df, "missing").columns == df.columns
