@@ -97,12 +97,20 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
     src = Star(spark, folder)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = work.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    names = {}
-    for label, df in (("clean_crashes", src.crashes), ("clean_persons", src.persons)):
-        name = f"{label}_{tag}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        df.write.mode("overwrite").option("path", f"{work}/{label}").bucketBy(n, "crash_id").saveAsTable(name)
-        names[label] = name
+    names = {label: f"{label}_{tag}" for label in ("clean_crashes", "clean_persons")}
+
+    def write(label: str) -> None:
+        df = src.crashes if label == "clean_crashes" else src.persons
+        spark.sql(f"DROP TABLE IF EXISTS {names[label]}")
+        df.write.mode("overwrite").option("path", f"{work}/{label}").bucketBy(n, "crash_id").saveAsTable(names[label])
+
+    # The two writes are independent jobs (persons are matched on raw crash keys).
+    from concurrent.futures import ThreadPoolExecutor
+
+    keys_ready = src.crash_keys  # built once before the threads share it
+    assert keys_ready is not None
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(write, list(names)))
     star = Star(spark, folder)
     star.__dict__["crashes"] = spark.table(names["clean_crashes"])
     star.__dict__["persons"] = spark.table(names["clean_persons"])
@@ -110,19 +118,33 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
     return star
 
 
-def write_warehouse(star: Star, out_dir: str) -> DataFrame:
+WAREHOUSE_TABLES = [
+    "location_dimension", "vehicle_dimension", "road_condition_dimension", "driver_dimension", "time_dimension",
+    "population_dimension", "lga_dimension", "crash_type_dimension", "season_dimension", "monthly_fact",
+]
+
+
+def write_warehouse(star: Star, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Write (overwrite) the ten warehouse tables under ``out_dir`` and list row counts.
-    The LGA table is written only when the LGA report yields rows."""
+    The LGA table is written only when the LGA report yields rows.
+
+    The writes are independent Spark jobs, submitted from ``parallel_jobs`` threads so the
+    scheduler can overlap their stages."""
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = star.spark
-    rows = []
     has_lga_rows = star.lga_lookup.limit(1).count() > 0
-    for name, df in star.dimension_tables().items():
-        path = f"{out_dir.rstrip('/')}/{name}"
+
+    def write_one(name: str) -> tuple[str, int]:
         if name == "lga_dimension" and not has_lga_rows:
-            rows.append((name, 0))
-            continue
-        sinks.write_table(df, path)
-        rows.append((name, spark.read.parquet(path).count()))
+            return name, 0
+        path = f"{out_dir.rstrip('/')}/{name}"
+        # Each table is built in its own thread; keyed tables write their keys on first use.
+        sinks.write_table(getattr(star, name), path)
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        rows = list(pool.map(write_one, WAREHOUSE_TABLES))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -134,9 +156,15 @@ def build_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def build_keyed_fact(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build, write and return the keyed crash fact."""
+    from concurrent.futures import ThreadPoolExecutor
+
     work = out_dir or new_work_dir(spark, "keyed-fact")
     path = f"{work}/fact_table"
-    sinks.write_table(bucketed_star(spark, folder, work).keyed_fact, path)
+    star = bucketed_star(spark, folder, work)
+    # The two small keyed dimensions are independent jobs; build them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda name: getattr(star, name), ["lga_dimension", "population_dimension"]))
+    sinks.write_table(star.keyed_fact, path)
     return spark.read.parquet(path)
 
 
