@@ -39,42 +39,52 @@ def ingest_fatality_extract(spark: SparkSession, csv_path: str, crashes: DataFra
 # ---------------------------------------------------------------- dimensions as queries
 
 def location_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-crash location rows (state, remoteness, SA4, LGA), missing names shown as Unknown."""
     return Star(spark, folder).location_dimension
 
 
 def vehicle_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-crash bus, heavy rigid truck and articulated truck involvement flags."""
     return Star(spark, folder).vehicle_dimension
 
 
 def road_condition_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-crash speed limit text and national road type."""
     return Star(spark, folder).road_condition_dimension
 
 
 def driver_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons killed with ages imputed from group medians, de-duplicated and numbered."""
     return Star(spark, folder).driver_dimension
 
 
 def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-crash calendar and clock attributes, times normalised to HH:MM, with the month's first day."""
     return Star(spark, folder).time_dimension
 
 
 def population_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per remoteness label seen in crashes, with its state and report population."""
     return Star(spark, folder).population_dimension
 
 
 def lga_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per LGA name seen in crashes, with population matched from the LGA report."""
     return Star(spark, folder).lga_dimension
 
 
 def crash_type_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-crash crash type and fatality count: the grain of the keyed fact."""
     return Star(spark, folder).crash_type_dimension
 
 
 def season_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One calendar row per observed year-month: season, quarter, holiday and tourism flags."""
     return Star(spark, folder).season_dimension
 
 
 def monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Crash-level fact with state, fatalities, calendar, season and year-month totals."""
     return Star(spark, folder).monthly_fact
 
 
