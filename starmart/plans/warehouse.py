@@ -106,7 +106,10 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
     and the lineage back to the raw extracts is cut."""
     src = Star(spark, folder)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = work.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    import uuid
+
+    # Unique per run, so the tables dropped and created here are always this run's own.
+    tag = uuid.uuid4().hex[:16]
     names = {label: f"{label}_{tag}" for label in ("clean_crashes", "clean_persons")}
 
     def write(label: str) -> None:

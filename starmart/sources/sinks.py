@@ -52,10 +52,12 @@ def write_quality_results(results: dict[str, DataFrame], path: str) -> dict[str,
 
 
 def register_star(spark: SparkSession, fact: DataFrame, fact_name: str, fact_path: str, dims: dict[str, DataFrame]) -> DataFrame:
-    """Store the typed fact as a catalogue table at ``fact_path`` (replacing an earlier one)
-    and register every dimension as a view, so the star can be queried in SQL by name."""
-    spark.sql(f"DROP TABLE IF EXISTS {fact_name}")
-    fact.write.mode("overwrite").option("path", fact_path).saveAsTable(fact_name)
+    """Store the typed fact as parquet at ``fact_path`` and register it, and every dimension,
+    as a view under its name, replacing earlier registrations, so the star can be queried in
+    SQL. Only views are replaced; no existing catalogue table or its files are touched."""
+    fact.write.mode("overwrite").parquet(fact_path)
+    stored = spark.read.parquet(fact_path)
+    stored.createOrReplaceTempView(fact_name)
     for name, df in dims.items():
         df.createOrReplaceTempView(name)
-    return spark.table(fact_name)
+    return stored
