@@ -228,3 +228,32 @@ def first_month_per_year(spark: SparkSession, folder: str) -> DataFrame:
     seasons = Star(spark, folder).season_dimension.select("year", "month", "time_id", "season", "season_id")
     first = first_per_key(seasons, ["year"], ["month"])
     return first.select("year", "time_id", "month", "season", "season_id").orderBy("year")
+
+
+def fatality_rate_by_road_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures by posted speed limit text and national road type, each crash row paired
+    with the road-condition rows of its own crash."""
+    s = Star(spark, folder)
+    roads = s.road_condition_dimension.withColumnRenamed("road_condition_id", "crash_id")
+    rows = s.crash_rows.join(roads, "crash_id")
+    return _rate_order(rate_by(rows, ["speed_limit", "road_type"]), ["speed_limit", "road_type"])
+
+
+def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the crash data the two population reports cover: per dimension and data
+    source, the labels and the crash rows behind them."""
+    s = Star(spark, folder)
+    pairs = _location_pairs(s)
+    lga = (
+        pairs.groupBy("lga_name").agg(F.count(F.lit(1)).alias("_n"))
+        .join(s.lga_dimension.select("lga_name", "data_source"), "lga_name")
+        .groupBy("data_source").agg(F.count(F.lit(1)).alias("labels"), F.sum("_n").cast("bigint").alias("crash_rows"))
+        .withColumn("dimension", F.lit("lga_dimension"))
+    )
+    pop = (
+        pairs.groupBy("remoteness_area").agg(F.count(F.lit(1)).alias("_n"))
+        .join(s.population_dimension.select("remoteness_area", "data_source"), "remoteness_area")
+        .groupBy("data_source").agg(F.count(F.lit(1)).alias("labels"), F.sum("_n").cast("bigint").alias("crash_rows"))
+        .withColumn("dimension", F.lit("population_dimension"))
+    )
+    return lga.unionByName(pop).select("dimension", "data_source", F.col("labels").cast("bigint"), "crash_rows").orderBy("dimension", "data_source")

@@ -21,7 +21,8 @@ QUERIES = {
         "decode_crash_ids", "group_median_ages", "time_pattern_check", "year_distribution", "categorical_distribution",
         "missing_patterns", "table_completeness")},
     **{n: getattr(warehouse, n) for n in ("scrape_lga_report", "scrape_remoteness_report", "population_dimension", "lga_dimension", "build_keyed_fact")},
-    **{n: getattr(analytics, n) for n in ("lga_fatality_rates", "remoteness_fatality_rates")},
+    **{n: getattr(analytics, n) for n in (
+        "lga_fatality_rates", "remoteness_fatality_rates", "fatality_rate_by_road_condition", "lookup_coverage")},
     **{n: getattr(mining, n) for n in (
         "frequent_itemsets", "association_rules", "association_rules_low_support", "top_rules", "build_transactions",
         "mine_association_rules")},
