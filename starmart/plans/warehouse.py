@@ -153,7 +153,8 @@ def write_warehouse(star: Star, out_dir: str, parallel_jobs: int = 4) -> DataFra
             return name, 0
         path = f"{out_dir.rstrip('/')}/{name}"
         # Each table is built in its own thread; keyed tables write their keys on first use.
-        sinks.write_table(getattr(star, name), path)
+        # The fact is partitioned by year so year slices read only their folders.
+        sinks.write_table(getattr(star, name), path, partition_by=["year"] if name == "monthly_fact" else None)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
@@ -177,8 +178,10 @@ def build_keyed_fact(spark: SparkSession, folder: str, out_dir: str | None = Non
     # The two small keyed dimensions are independent jobs; build them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(lambda name: getattr(star, name), ["lga_dimension", "population_dimension"]))
-    sinks.write_table(star.keyed_fact, path)
-    return spark.read.parquet(path)
+    fact = star.keyed_fact
+    # Partitioned by crash year so year slices read only their folders.
+    sinks.write_table(fact, path, partition_by=["year"])
+    return spark.read.parquet(path).select(*fact.columns)
 
 
 STAR_FOREIGN_KEYS = [
