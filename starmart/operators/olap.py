@@ -37,13 +37,13 @@ def dice(df: DataFrame, members: dict[str, list], by: list[str], measure: str =
 
 def roll_up(df: DataFrame, hierarchy: list[str], measure: str = "fatalities") -> DataFrame:
     """Subtotals up a hierarchy (finest first in the output as level 0, grand total last)."""
+    if not hierarchy:
+        raise ValueError("a hierarchy needs at least one level")
     gid = F.grouping_id(*hierarchy)
     agg = df.rollup(*hierarchy).agg(*_measures(measure), gid.alias("_gid"))
-    n = len(hierarchy)
     # grouping_id of the level that drops the last k columns is 2^k - 1.
     level = F.log2(F.col("_gid") + 1).cast("int")
     out = agg.select(level.alias("level"), *hierarchy, "total_crashes", "total_fatalities")
-    assert n > 0
     return _with_rate(out)
 
 

@@ -9,7 +9,6 @@ that write do so in a fresh folder below the session's checkpoint folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart import constants as C
 from starmart.operators.quality import check_contract
