@@ -10,8 +10,14 @@ from starmart.session import new_work_dir
 from starmart.sources import sinks, tables
 
 
-def export_baskets(star: Star, path: str) -> DataFrame:
-    baskets = M.transactions(star.driver_dimension, star.vehicle_dimension, star.location_dimension)
+def export_baskets(star: Star, path: str, per_location_row: bool = True) -> DataFrame:
+    """Write the baskets. With ``per_location_row`` a crash with several location rows gives a
+    basket per row; otherwise per distinct state of the crash, so location rows that differ
+    only in area names do not repeat a basket."""
+    locations = star.location_dimension
+    if not per_location_row:
+        locations = locations.select("location_id", "state").distinct()
+    baskets = M.transactions(star.driver_dimension, star.vehicle_dimension, locations)
     return sinks.write_transactions(baskets, path)
 
 
@@ -28,10 +34,11 @@ def _rules(baskets: DataFrame, support) -> DataFrame:
 
 
 def mine_association_rules(spark: SparkSession, folder: str, out_dir: str | None = None, support=0.2) -> DataFrame:
-    """Baskets from the warehouse, exported; rules of lift at least 1 from itemsets at the
-    given support; the ten best rules are written as a report beside them."""
+    """Baskets from the warehouse (one per person row and vehicle row of its crash, with the
+    crash's state), exported; rules of lift at least 1 from itemsets at the given support; the
+    ten best rules are written as a report beside them."""
     work = out_dir or new_work_dir(spark, "mining")
-    baskets = export_baskets(bucketed_star(spark, folder, work), f"{work}/baskets")
+    baskets = export_baskets(bucketed_star(spark, folder, work), f"{work}/baskets", per_location_row=False)
     rules = _rules(baskets, support)
     rules.write.mode("overwrite").parquet(f"{work}/rules")
     stored = spark.read.parquet(f"{work}/rules")

@@ -52,7 +52,7 @@ tx AS (
                 WHEN v.heavy_rigid_truck_involvement IN ('Yes', '1') THEN 'Heavy Rigid Truck'
                 WHEN v.bus_involvement IN ('Yes', '1') THEN 'Bus' ELSE 'Other' END,
             'driver_age=' || d.age_group, 'gender=' || d.gender, 'state=' || l.state], lambda x: x IS NOT NULL) AS items
-    FROM dd d JOIN veh v ON v.crash_id = d.crash_id LEFT JOIN loc l ON l.crash_id = d.crash_id
+    FROM dd d JOIN veh v ON v.crash_id = d.crash_id LEFT JOIN (SELECT DISTINCT crash_id, state FROM loc) l ON l.crash_id = d.crash_id
 ),
 b AS (SELECT driver_id, list_sort(list_distinct(list_filter(coalesce(items, []::VARCHAR[]), lambda x: x IS NOT NULL))) AS s FROM tx),
 n AS (SELECT count(*) AS n FROM tx),
