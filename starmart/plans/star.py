@@ -269,9 +269,8 @@ class Star:
     # ------------------------------------------------------------ keyed fact
 
     @cached_property
-    def keyed_fact(self) -> DataFrame:
-        """One row per crash-type row with surrogate id, decoded year and state, time key,
-        person count, yearly totals and the LGA and population keys."""
+    def keyed_rows(self) -> DataFrame:
+        """The numbered fact rows with every column the keyed and star facts need."""
         base = self.crashes.groupBy("crash_id", "crash_type", "number_fatalities").agg(
             F.min("month").alias("month"),
             F.min("lga_name").alias("lga_name"),
@@ -313,9 +312,13 @@ class Star:
             "lga_id",
             "population_id",
         )
-        keyed = surrogate_key(rows, "fact_id", ["crash_id", "fatalities", "crash_type"])
-        self._keyed_extra = keyed
-        return keyed.select(
+        return surrogate_key(rows, "fact_id", ["crash_id", "fatalities", "crash_type"])
+
+    @cached_property
+    def keyed_fact(self) -> DataFrame:
+        """One row per crash-type row with surrogate id, decoded year and state, time key,
+        person count, yearly totals and the LGA and population keys."""
+        return self.keyed_rows.select(
             "fact_id", "crash_id", "year", "state", "time_id", "fatalities", "driver_count",
             "yearly_crash_count", "yearly_fatality_count", "crash_date", "lga_id", "population_id",
         )
@@ -323,9 +326,7 @@ class Star:
     @cached_property
     def star_fact(self) -> DataFrame:
         """The keyed fact with every dimension key of the star."""
-        self.keyed_fact
-        k = self._keyed_extra
-        return k.select(
+        return self.keyed_rows.select(
             "fact_id",
             "crash_id",
             "time_id",
