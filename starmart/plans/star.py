@@ -25,9 +25,9 @@ from starmart.sources import reports, tables
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
 
-def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
+def clean_crash_rows(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
     """Crash rows with a parseable year in the window (year as int), ``-9`` month and
-    fatality counts as NULL, exact repeats collapsed; hash-partitioned by ``crash_id``."""
+    fatality counts as NULL; repeats not yet collapsed, no shuffle."""
     cols = []
     for c in C.CRASH_COLUMNS:
         if c == "year":
@@ -36,8 +36,12 @@ def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_
             cols.append(F.when(F.col(c) != -9, F.col(c)).cast("int").alias(c))
         else:
             cols.append(F.col(c))
-    kept = raw.filter(in_year_window(F.col("year"), first, last)).select(*cols)
-    return kept.repartition("crash_id").distinct()
+    return raw.filter(in_year_window(F.col("year"), first, last)).select(*cols)
+
+
+def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
+    """Clean crash rows with exact repeats collapsed, hash-partitioned by ``crash_id``."""
+    return clean_crash_rows(raw, first, last).repartition("crash_id").distinct()
 
 
 def clean_crash_keys(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
@@ -103,6 +107,12 @@ class Star:
     def report_lines(self) -> DataFrame:
         return tables.report_lines(self.spark, self.folder)
 
+    @cached_property
+    def crash_rows_raw(self) -> DataFrame:
+        """Clean crash rows before repeats collapse: enough for distinct values of a few
+        columns (year-months, labels, names), which then need no crash-id shuffle."""
+        return clean_crash_rows(self.raw_crashes, self.first, self.last)
+
     @cached_property
     def crashes(self) -> DataFrame:
         return clean_crashes(self.raw_crashes, self.first, self.last)
@@ -179,7 +189,7 @@ class Star:
 
     @cached_property
     def season_dimension(self) -> DataFrame:
-        months = self.crashes.select("year", "month").where(cal.valid_month("month")).distinct()
+        months = self.crash_rows_raw.select("year", "month").where(cal.valid_month("month")).distinct()
         return months.select(
             cal.month_key("year", "month").alias("time_id"),
             "year",
@@ -238,7 +248,7 @@ class Star:
 
     @cached_property
     def population_dimension(self) -> DataFrame:
-        labels = self.crashes.select("remoteness_area").where(F.col("remoteness_area").isNotNull()).distinct()
+        labels = self.crash_rows_raw.select("remoteness_area").where(F.col("remoteness_area").isNotNull()).distinct()
         lookup = self.remoteness_lookup.withColumn("_order", F.col("state_order") * 100 + F.col("category_order"))
         matched = match_label(
             labels, "remoteness_area", lookup, "remoteness_area", "remoteness_category", "state", "population", "_order"
@@ -254,7 +264,7 @@ class Star:
     @cached_property
     def lga_dimension(self) -> DataFrame:
         names = (
-            self.crashes.select("lga_name")
+            self.crash_rows_raw.select("lga_name")
             .where(F.col("lga_name").isNotNull() & (F.col("lga_name") != "Unknown"))
             .distinct()
         )

@@ -125,6 +125,7 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
         list(pool.map(write, list(names)))
     star = Star(spark, folder)
     star.__dict__["crashes"] = spark.table(names["clean_crashes"])
+    star.__dict__["crash_rows_raw"] = star.__dict__["crashes"]
     star.__dict__["persons"] = spark.table(names["clean_persons"])
     star.__dict__["report_lines"] = src.report_lines
     return star
