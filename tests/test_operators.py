@@ -239,3 +239,24 @@ def test_project_and_canonical_date(spark):
     text = spark.createDataFrame([("2014-07-01",), ("junk",)], "date string")
     assert [r.date for r in canonical_date(text).collect()] == ["2014-07-01", None]
     assert canonical_date(df, "missing").columns == df.columns
+
+
+def test_join_dimension_falls_back_to_shuffle_join(spark):
+    from starmart.plans.star import join_dimension
+
+    fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, name string")
+    dim = spark.createDataFrame([("a", 10), ("b", 20)], "name string, key int")
+    small = sorted(map(tuple, join_dimension(fact, dim, "name").select("id", "key").collect()), key=repr)
+    large = join_dimension(fact, dim, "name", max_rows=0)
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
+    assert sorted(map(tuple, large.select("id", "key").collect()), key=repr) == small == sorted([(1, 10), (2, 20), (3, None)], key=repr)
+
+
+def test_lookups_on_empty_inputs(spark):
+    names = spark.createDataFrame([], "name string")
+    lookup = spark.createDataFrame([(1, "Alpha", 9.0)], "pos int, lname string, pop double")
+    assert match_contains(names, "name", lookup, "lname", "pop", "pos").count() == 0
+    some = spark.createDataFrame([("Alpha",)], "name string")
+    empty_lookup = spark.createDataFrame([], "pos int, lname string, pop double")
+    assert [r.pop for r in match_contains(some, "name", empty_lookup, "lname", "pop", "pos").collect()] == [None]
