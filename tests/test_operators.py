@@ -248,8 +248,9 @@ def test_join_dimension_falls_back_to_shuffle_join(spark):
     dim = spark.createDataFrame([("a", 10), ("b", 20)], "name string, key int")
     small = sorted(map(tuple, join_dimension(fact, dim, "name").select("id", "key").collect()), key=repr)
     large = join_dimension(fact, dim, "name", max_rows=0)
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
+    hinted = join_dimension(fact, dim, "name")
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
     assert sorted(map(tuple, large.select("id", "key").collect()), key=repr) == small == sorted([(1, 10), (2, 20), (3, None)], key=repr)
 
 
