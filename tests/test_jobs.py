@@ -158,3 +158,19 @@ def test_profiles_run(spark, sf0001):
     assert all(r.q25 <= r.q50 <= r.q75 for r in q)
     cat = profiling.categorical_distribution(spark, sf0001)
     assert cat.where(F.col("rank") > 10).count() == 0
+
+
+def test_extract_with_quoted_line_breaks(spark, scratch):
+    os.makedirs(f"{scratch}/ml", exist_ok=True)
+    # Made-up extract for the test: a quoted value spans two lines.
+    text = "\n".join([
+        "Made-up preamble", "", "second part", "fourth line",
+        'Crash ID,State,"LGA\nName"',
+        '20011000001,NSW,"Long free text\nover two lines"',
+        "20011000002,Vic,Plain",
+    ])
+    with open(f"{scratch}/ml/extract.csv", "w") as fh:
+        fh.write(text)
+    df = extracts.read_extract(spark, f"{scratch}/ml", {"crash_id": "bigint"}, multiline=True)
+    assert df.columns == ["crash_id", "state", "lga_name"]
+    assert sorted(map(tuple, df.collect())) == [(20011000001, "NSW", "Long free text\nover two lines"), (20011000002, "Vic", "Plain")]
