@@ -41,3 +41,24 @@ def test_every_sql_file_has_a_query():
 def test_matches_reference_sql(spark, sf001, name):
     ok, msg = same_rows(QUERIES[name](spark, sf001), sf001, all_sql()[name])
     assert ok, msg
+
+
+ODD_CHECKS = [
+    "driver_dimension", "population_dimension", "lga_dimension", "build_keyed_fact", "fatality_rate_by_state",
+    "fatality_rate_by_clean_season", "rollup_geography", "decode_crash_ids", "association_rules_low_support",
+    "mine_association_rules", "table_completeness", "missing_patterns",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
+    import os
+
+    # A copy of the tables with extra nulls, repeated rows and repeated keys, when present.
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    ok, msg = same_rows(QUERIES[name](spark, odd), odd, all_sql()[name])
+    assert ok, msg
