@@ -70,7 +70,11 @@ def frequent_itemsets(baskets: DataFrame, min_support=0.2, items_col: str = "ite
     if min_count > n:
         return baskets.sparkSession.createDataFrame([], schema)
     fp_support = min(1.0, max((min_count - 0.5) / n, 1e-12))
-    model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0).fit(data)
+    # FP-Growth mines with as many partitions as it is told; spread a thin input first.
+    parts = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    if data.rdd.getNumPartitions() < parts:
+        data = data.repartition(parts)
+    model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(data)
     sets = model.freqItemsets.where(F.col("freq") * s.denominator >= F.lit(n) * s.numerator)
     return sets.select(
         F.array_sort(F.col("items")).alias("items"),
