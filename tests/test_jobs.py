@@ -59,6 +59,9 @@ def test_build_warehouse_counts_match_tables(spark, sf0001, scratch):
     for name, df in star.dimension_tables().items():
         assert out[name] == df.count(), name
         assert os.path.isdir(f"{scratch}/wh/{name}")
+    assert os.path.isdir(f"{scratch}/wh/monthly_fact/year=2019")
+    one_year = spark.read.parquet(f"{scratch}/wh/monthly_fact").where(F.col("year") == 2019)
+    assert "PartitionFilters: [isnotnull(year" in one_year._jdf.queryExecution().executedPlan().toString()
 
 
 def test_repairs_are_idempotent(spark, sf0001, scratch):
