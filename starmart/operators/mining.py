@@ -41,12 +41,20 @@ def transactions(drivers: DataFrame, vehicles: DataFrame, locations: DataFrame,
     return joined.select("driver_id", "crash_id", items.alias("items"))
 
 
-def one_hot(baskets: DataFrame, items_col: str = "items", vocabulary: list[str] | None = None) -> DataFrame:
-    """One boolean column per item, in sorted order. Without a vocabulary the distinct items
-    are collected first, so use it only for bounded vocabularies."""
+MAX_VOCABULARY = 10_000
+
+
+def one_hot(baskets: DataFrame, items_col: str = "items", vocabulary: list[str] | None = None, keep: list[str] = (), max_items: int = MAX_VOCABULARY) -> DataFrame:
+    """One boolean column per item, in sorted order, plus the ``keep`` columns. Without a
+    vocabulary the distinct items are collected first; more than ``max_items`` of them is an
+    error, since each becomes a column."""
     if vocabulary is None:
-        vocabulary = sorted(r[0] for r in baskets.select(F.explode(basket_items(F.col(items_col)))).distinct().collect())
-    return baskets.select(*[F.array_contains(basket_items(F.col(items_col)), v).alias(v) for v in vocabulary])
+        found = baskets.select(F.explode(basket_items(F.col(items_col))).alias("i")).distinct().limit(max_items + 1).collect()
+        if len(found) > max_items:
+            raise ValueError(f"more than {max_items} distinct items; pass a vocabulary")
+        vocabulary = sorted(r[0] for r in found)
+    items = basket_items(F.col(items_col))
+    return baskets.select(*keep, *[F.array_contains(items, v).alias(v) for v in vocabulary])
 
 
 def _fraction(x) -> Fraction:

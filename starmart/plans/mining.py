@@ -64,3 +64,9 @@ def association_rules_low_support(spark: SparkSession, folder: str) -> DataFrame
 def top_rules(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` rules of highest lift at support 0.2."""
     return M.top_rules(_rules(tables.baskets(spark, folder), 0.2), k)
+
+
+def one_hot_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported baskets as a boolean item matrix: one column per distinct item, in sorted
+    order, with the basket and crash ids."""
+    return M.one_hot(tables.baskets(spark, folder), keep=["basket_id", "crash_id"])

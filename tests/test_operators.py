@@ -261,3 +261,16 @@ def test_lookups_on_empty_inputs(spark):
     some = spark.createDataFrame([("Alpha",)], "name string")
     empty_lookup = spark.createDataFrame([], "pos int, lname string, pop double")
     assert [r.pop for r in match_contains(some, "name", empty_lookup, "lname", "pop", "pos").collect()] == [None]
+
+
+def test_one_hot_matches_baskets(spark):
+    from starmart.operators.mining import one_hot
+
+    baskets = [(1, ["b", "a", "a"]), (2, None), (3, ["c", None]), (4, [])]
+    df = spark.createDataFrame(baskets, "basket_id long, items array<string>")
+    out = one_hot(df, keep=["basket_id"])
+    assert out.columns == ["basket_id", "a", "b", "c"]
+    got = {r.basket_id: (r.a, r.b, r.c) for r in out.collect()}
+    assert got == {1: (True, True, False), 2: (False, False, False), 3: (False, False, True), 4: (False, False, False)}
+    with pytest.raises(ValueError):
+        one_hot(df, max_items=2)
