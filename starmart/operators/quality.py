@@ -283,8 +283,12 @@ def generate_report(df: DataFrame, table_name: str, primary_key: str | None = No
             entry("null_percentage", per_100(F.col(f"null{i}"), F.col("__rows"))),
         ]
         if c in numeric:
-            entries += [entry("min", F.col(f"min{i}")), entry("max", F.col(f"max{i}")), entry("mean", F.col(f"mean{i}")),
-                        entry("median", F.col(f"med{i}")), entry("stddev", F.col(f"std{i}"))]
+            # Floating-point sums depend on the order rows are added in, so the mean and the
+            # standard deviation are reported to 12 significant digits.
+            entries += [entry("min", F.col(f"min{i}")), entry("max", F.col(f"max{i}")),
+                        entry("mean", F.when(F.col(f"mean{i}").isNotNull(), F.format_string("%.12g", F.col(f"mean{i}")))),
+                        entry("median", F.col(f"med{i}")),
+                        entry("stddev", F.when(F.col(f"std{i}").isNotNull(), F.format_string("%.12g", F.col(f"std{i}"))))]
     parts = [wide.select(F.inline(F.array(*entries)))]
     ranked = top_values_per_column(df, cols, top)
     names = spark.createDataFrame([(c,) for c in cols], "column_name string")

@@ -242,13 +242,30 @@ PROFILED_TABLES = {
 }
 
 
-def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+MONTHLY_FACT_COLUMNS = [
+    "crash_id", "state", "fatalities", "year", "month", "date", "monthly_crash_count", "monthly_fatality_count",
+    "season", "season_id",
+]
+
+
+def warehouse_quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Quality report of eight warehouse tables (season and LGA tables are not profiled):
     row counts, NULLs, duplicate keys and rows, types, distinct counts, numeric statistics
-    and top five values, in long form."""
-    s = Star(spark, folder)
-    tables_ = s.dimension_tables()
-    return Q.union_all([Q.generate_report(tables_[name], name, key) for name, key in PROFILED_TABLES.items()])
+    and top five values, in long form. The warehouse is built and stored first and the stored
+    tables are profiled, so each profiling pass reads a written table instead of rebuilding it."""
+    from starmart.plans.warehouse import bucketed_star, write_warehouse
+    from starmart.session import new_work_dir
+
+    work = out_dir or new_work_dir(spark, "quality-report")
+    write_warehouse(bucketed_star(spark, folder, work), work)
+    reports = []
+    for name, key in PROFILED_TABLES.items():
+        table = spark.read.parquet(f"{work}/{name}")
+        if name == "monthly_fact":
+            # Stored partitioned by year, which moves that column last; restore table order.
+            table = table.select(*MONTHLY_FACT_COLUMNS)
+        reports.append(Q.generate_report(table, name, key))
+    return Q.union_all(reports)
 
 
 __all__ = [

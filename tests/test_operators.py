@@ -274,3 +274,10 @@ def test_one_hot_matches_baskets(spark):
     assert got == {1: (True, True, False), 2: (False, False, False), 3: (False, False, True), 4: (False, False, False)}
     with pytest.raises(ValueError):
         one_hot(df, max_items=2)
+
+
+def test_report_statistics_of_empty_and_single_values(spark):
+    df = spark.createDataFrame([(1, None), (None, None)], "x long, y double")
+    rep = {(r.column_name, r.metric): r.value for r in Q.generate_report(df, "t").collect()}
+    assert float(rep[("x", "mean")]) == 1.0 and rep[("x", "stddev")] is None
+    assert rep[("y", "mean")] is None and rep[("y", "distinct_count")] == "0"
