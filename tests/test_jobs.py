@@ -177,3 +177,15 @@ def test_extract_with_quoted_line_breaks(spark, scratch):
     df = extracts.read_extract(spark, f"{scratch}/ml", {"crash_id": "bigint"}, multiline=True)
     assert df.columns == ["crash_id", "state", "lga_name"]
     assert sorted(map(tuple, df.collect())) == [(20011000001, "NSW", "Long free text\nover two lines"), (20011000002, "Vic", "Plain")]
+
+
+def test_stream_with_rocksdb_state(spark, sf0001, scratch):
+    raw = tables.crashes(spark, sf0001)
+    raw.repartition(2).write.parquet(f"{scratch}/src")
+    monthly_totals.run_monthly_totals(spark, f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/out", raw.schema, rocksdb=True)
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = sorted(map(tuple, monthly_totals.read_totals(spark, f"{scratch}/out").collect()))
+    fact = Star(spark, sf0001).monthly_fact.where(F.col("month").between(1, 12))
+    want = sorted(map(tuple, fact.groupBy("year", "month").agg(
+        F.count("*").alias("c"), F.coalesce(F.sum("fatalities"), F.lit(0)).alias("f")).collect()))
+    assert got == want
