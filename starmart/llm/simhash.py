@@ -47,9 +47,10 @@ def fingerprint(text: str, words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed number) of every document."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_arrow(rows, lambda b: (b.column("doc_id"), [fingerprint(t, words) for t in texts(b)]), "doc_id long, bits long")
+    """``doc_id``, ``tie`` (a hash of the text) and ``bits`` (the fingerprint, signed) of every document."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), F.col("text").cast("string"))
+    return map_arrow(rows, lambda b: (b.column("doc_id"), b.column("tie"), [fingerprint(t, words) for t in texts(b)]),
+                     "doc_id long, tie long, bits long")
 
 
 def _clump(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,9 +127,10 @@ def links(distinct: DataFrame, distance: int = 4, blocks: int = 6) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id``, the smallest id in its group, of every document.
+    """``doc_id``, ``tie``, ``bits``, ``component`` and ``component_id`` of every document.
 
-    A group holds all documents that are connected over fingerprints at most ``distance`` apart.
+    A component holds all documents that are connected over fingerprints at most ``distance`` apart;
+    ``component_id`` is the smallest id in it, ``component`` one of its fingerprints.
     """
     spark = docs.sparkSession
     marks = stored(spark, fingerprints(docs, words), "fingerprints")
@@ -137,4 +139,15 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, distance: int = 4, block
     named = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
     named = named.withColumn("component", F.coalesce("component", "bits"))
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return marks.join(named.join(firsts, "component").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    return marks.join(named.join(firsts, "component").drop("first"), "bits").select(
+        "doc_id", "tie", "bits", "component", "component_id")
+
+
+def representatives(docs: DataFrame, *, words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of each group is kept, the one of smallest id."""
+    groups = near_duplicates(docs, words=words, distance=distance, blocks=blocks)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "tie")).alias("_key"))
+    key = F.struct(F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text"))
+    keys = first.select(F.col("_key.col1").alias("_none"), F.col("_key.col2").alias("_id"), F.col("_key.tie").alias("_tie"))
+    rows = docs.withColumns({"_none": key["col1"], "_id": key["col2"], "_tie": key["col3"]})
+    return rows.join(keys, ["_none", "_id", "_tie"], "left_semi").dropDuplicates(["_none", "_id", "_tie"]).select(*docs.columns)

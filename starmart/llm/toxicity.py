@@ -127,19 +127,37 @@ class _Weights(dict):
         return w
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document."""
+def _scorer(docs: DataFrame, model: Model):
+    """A function from texts to scores, for use inside tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as many weights as the fit allows at most
     cache: dict[str, _Weights] = {}
 
-    def run(batch: pa.RecordBatch):
+    def scores(said: list[str]) -> np.ndarray:
         if "weights" not in cache:
             cache["weights"] = _Weights(shared.value)
         weights = cache["weights"]
-        total = [shared.value.bias + sum([weights[w] for w in set(WORDS.findall(t.lower()))]) for t in texts(batch)]
-        return batch.column("doc_id"), 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+        total = [shared.value.bias + sum([weights[w] for w in set(WORDS.findall(t.lower()))]) for t in said]
+        return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+
+    return scores
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every document."""
+    scores = _scorer(docs, model)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_arrow(rows, lambda b: (b.column("doc_id"), scores(texts(b))), "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose texts score below ``threshold``."""
+    scores = _scorer(docs, model)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(scores(texts(batch)) < threshold, pa.bool_()))
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, score double")
+    return docs.mapInArrow(run, docs.schema)
 
 
 def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None, *, positives: int = 6_000,
