@@ -12,19 +12,28 @@ from pyspark.sql.types import _parse_datatype_string
 from starmart.session import new_work_dir
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow schema of a DDL string."""
+    return to_arrow_schema(_parse_datatype_string(ddl))
+
+
+def record_batch(schema: pa.Schema, columns: Iterable) -> pa.RecordBatch:
+    """A batch from one sequence or Arrow array per field."""
+    arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
 def map_arrow(df: DataFrame, make: Callable[[pa.RecordBatch], Iterable], schema: str) -> DataFrame:
     """Run ``make`` on each Arrow batch of ``df``.
 
     ``make`` returns one sequence per column of ``schema`` (a DDL string), all of one length.
     """
-    kind = to_arrow_schema(_parse_datatype_string(schema))
+    kind = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                columns = [pa.array(c, type=f.type) if not isinstance(c, pa.Array) else c.cast(f.type)
-                           for c, f in zip(make(batch), kind, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, schema=kind)
+                yield record_batch(kind, make(batch))
 
     return df.mapInArrow(run, schema)
 

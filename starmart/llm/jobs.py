@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, mixing, pii, simhash, toxicity
+from starmart.llm import bpe, mixing, pii, quartiles, simhash, toxicity
 
 #: A text counts as toxic from this score on.
 TOXIC = 0.7
@@ -55,3 +55,8 @@ def surrogate_key(spark: SparkSession) -> str:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by target weights takes."""
     return mixing.taken(_table(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and a copy with its last half replaced, and compare them."""
+    return quartiles.edit_test(_table(spark, folder, "documents"))

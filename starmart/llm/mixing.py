@@ -92,7 +92,9 @@ def slots(goals: DataFrame, *, block: int = 64, per_shard: int = 1024, seed: int
     order = W.orderBy(F.col("source").asc_nulls_last())
     goals = goals.withColumn("ahead", F.sum("slots").over(order) - F.col("slots")).withColumn("all", F.sum("slots").over(W.partitionBy()))
     some = 10_000  # slots are counted out in two steps, so that one large source is made in many tasks
-    parts = goals.withColumn("part", F.explode(F.expr(f"sequence(0L, slots div {some})"))).repartition("source", "part")
+    parts = goals.withColumn("part", F.explode(F.expr(f"sequence(0L, slots div {some})")))
+    tasks = int(goals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts.repartition(tasks, "source", "part")
     many = parts.withColumn("n", F.explode(F.expr(f"sequence(part * {some}, part * {some} + {some - 1})"))).where("n < slots")
     name, passed = F.coalesce("source", F.lit("")), F.expr("n div blocks")
     many = many.withColumn("index", permuted(F.col("n") % F.col("blocks"), F.col("blocks"), name, passed, F.lit(seed)))
@@ -108,7 +110,7 @@ def _overlaps(placed: DataFrame, goals: DataFrame, block: int, seed: int) -> Dat
     cut = placed.where("size > 0").withColumn("index", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
     cut = cut.withColumn("first", F.greatest(F.col("index") * block - F.col("start"), F.lit(0)))
     cut = cut.withColumn("words", F.least((F.col("index") + 1) * block - F.col("start"), "size") - F.col("first"))
-    return cut.join(used, ["from", "none", "index"])
+    return cut.join(used.hint("merge"), ["from", "none", "index"])  # the few targets grow into many blocks
 
 
 def taken(docs: DataFrame, *, block: int = 64, seed: int = 7) -> DataFrame:
