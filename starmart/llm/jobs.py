@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, mixing, pii, quartiles, simhash, toxicity
+from starmart.llm import bpe, chunks, mixing, pii, quartiles, simhash, suffixes, toxicity
 
 #: A text counts as toxic from this score on.
 TOXIC = 0.7
@@ -60,3 +60,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and a copy with its last half replaced, and compare them."""
     return quartiles.edit_test(_table(spark, folder, "documents"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that have occurred before: sizes and a digest."""
+    return suffixes.without_repeats(_table(spark, folder, "documents"))
+
+
+def repeated_chunks_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without runs of content-defined chunks that have occurred before."""
+    return chunks.without_repeats(_table(spark, folder, "documents"))
