@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, chunks, mixing, pii, quartiles, simhash, suffixes, toxicity
+from starmart.llm import bpe, chunks, forest, katz, mixing, pii, quartiles, simhash, suffixes, toxicity
 
 #: A text counts as toxic from this score on.
 TOXIC = 0.7
@@ -70,3 +70,18 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_chunks_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without runs of content-defined chunks that have occurred before."""
     return chunks.without_repeats(_table(spark, folder, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth vector, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return forest.neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of the ids; the rest is marked held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    counted = katz.pairs(_table(spark, folder, "documents"))
+    model = katz.train(counted.where(~held_out))
+    return katz.score(counted, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
