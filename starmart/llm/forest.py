@@ -120,6 +120,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column
     picked = rows.orderBy(F.xxhash64("first", F.lit(seed)), "first").limit(sample).select("vector").toArrow()
     random = np.random.default_rng(seed)
     space = _matrix(picked.column(0)) if picked.num_rows else np.zeros((0, 1))
+    asked = asked.where(F.size("vector") == space.shape[1])
     forest = spark.sparkContext.broadcast([grow(space, leaf, random) for _ in range(trees)])  # bounded by the sample
     parts = rows.count() // sample + 1  # leaves of a large table are shared out over so many groups
 
