@@ -10,71 +10,6 @@ from starmart import constants as C
 from starmart.functions.text import in_year_window, parse_year
 
 
-def clean_missing_values(df: DataFrame, sentinel: int = -9, columns: list[str] | None = None, text: bool = False) -> DataFrame:
-    """Numeric ``sentinel`` values become NULL; with ``text=True`` the text form does too."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if columns is not None and f.name not in columns:
-            out.append(c)
-        elif isinstance(f.dataType, NumericType):
-            out.append(F.when(c != sentinel, c).alias(f.name))
-        elif text and isinstance(f.dataType, StringType):
-            out.append(F.when(c != str(sentinel), c).alias(f.name))
-        else:
-            out.append(c)
-    return df.select(*out)
-
-
-def null_sentinel(column: str, sentinel: int = -9) -> Column:
-    """One column with ``sentinel`` turned into NULL."""
-    c = F.col(column)
-    return F.when(c != sentinel, c).alias(column)
-
-
-def coerce_numeric(df: DataFrame, columns: list[str], to: str = "double") -> DataFrame:
-    """Parse as a number; failures (and NaN) become NULL."""
-    cols = []
-    for f in df.columns:
-        if f in columns:
-            v = F.col(f).cast("string").try_cast("double")
-            v = F.when(~F.isnan(v), v)
-            cols.append((v if to == "double" else v.try_cast(to)).alias(f))
-        else:
-            cols.append(F.col(f))
-    return df.select(*cols)
-
-
-def filter_year_window(df: DataFrame, column: str = "year", first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR, as_int: bool = True) -> DataFrame:
-    """Keep rows whose year text parses inside the inclusive window; the year becomes int."""
-    kept = df.filter(in_year_window(F.col(column), first, last))
-    if as_int:
-        kept = kept.withColumn(column, parse_year(F.col(column)).cast("int"))
-    return kept
-
-
-def filter_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Inclusive range; NULLs drop out."""
-    return df.filter(F.col(column).between(lo, hi))
-
-
-def drop_missing(df: DataFrame, columns: list[str], placeholders: list[str] = ("Unknown",)) -> DataFrame:
-    """Drop rows with NULL or a placeholder label in any of the columns."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull() & ~F.col(c).isin(list(placeholders))
-    return df.filter(cond)
-
-
-def fill_constant(df: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Fill NULLs of the named columns with constants."""
-    return df.na.fill(values)
-
-
-def rows_where(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.filter(predicate)
-
-
 def group_medians(df: DataFrame, value: str, group: str) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) per group, NULLs
     ignored, with the count of observed values."""

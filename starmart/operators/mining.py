@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart import constants as C
 from starmart.functions.measures import priority_label, to_items
+from starmart.operators.relational import surrogate_key
 
 
 def basket_items(items: Column) -> Column:
@@ -41,20 +42,26 @@ def transactions(drivers: DataFrame, vehicles: DataFrame, locations: DataFrame,
     return joined.select("driver_id", "crash_id", items.alias("items"))
 
 
-MAX_VOCABULARY = 10_000
+def item_numbers(baskets: DataFrame, items_col: str = "items") -> DataFrame:
+    """Every distinct item with its number in sorted order, from 1."""
+    found = baskets.select(F.explode(basket_items(F.col(items_col))).alias("item")).distinct()
+    return surrogate_key(found, "item_id", ["item"])
 
 
-def one_hot(baskets: DataFrame, items_col: str = "items", vocabulary: list[str] | None = None, keep: list[str] = (), max_items: int = MAX_VOCABULARY) -> DataFrame:
-    """One boolean column per item, in sorted order, plus the ``keep`` columns. Without a
-    vocabulary the distinct items are collected first; more than ``max_items`` of them is an
-    error, since each becomes a column."""
-    if vocabulary is None:
-        found = baskets.select(F.explode(basket_items(F.col(items_col))).alias("i")).distinct().limit(max_items + 1).collect()
-        if len(found) > max_items:
-            raise ValueError(f"more than {max_items} distinct items; pass a vocabulary")
-        vocabulary = sorted(r[0] for r in found)
-    items = basket_items(F.col(items_col))
-    return baskets.select(*keep, *[F.array_contains(items, v).alias(v) for v in vocabulary])
+def one_hot(baskets: DataFrame, numbers: DataFrame, key: str, items_col: str = "items", keep: list[str] = ()) -> DataFrame:
+    """The item matrix in sparse form: per basket the ascending ``item_ids`` it holds.
+
+    ``numbers`` comes from :func:`item_numbers`; ``key`` tells baskets apart. A dense row would
+    have one column per item, of which a basket fills a handful."""
+    cells = baskets.select(key, F.explode(basket_items(F.col(items_col))).alias("item")).join(numbers, "item")
+    rows = cells.groupBy(key).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    empty = F.array().cast("array<bigint>")
+    return baskets.join(rows, key, "left").select(key, *keep, F.coalesce("item_ids", empty).alias("item_ids"))
+
+
+def _wide(count: Column) -> Column:
+    """A count as a decimal, so that products of billions don't overflow."""
+    return count.cast("decimal(19,0)")
 
 
 def _fraction(x) -> Fraction:
@@ -78,12 +85,11 @@ def frequent_itemsets(baskets: DataFrame, min_support=0.2, items_col: str = "ite
     if min_count > n:
         return baskets.sparkSession.createDataFrame([], schema)
     fp_support = min(1.0, max((min_count - 0.5) / n, 1e-12))
-    # FP-Growth mines with as many partitions as it is told; spread a thin input first.
+    # FP-Growth mines with as many partitions as it is told; its input is spread over as many.
     parts = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    if data.rdd.getNumPartitions() < parts:
-        data = data.repartition(parts)
+    data = data.repartition(parts)
     model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(data)
-    sets = model.freqItemsets.where(F.col("freq") * s.denominator >= F.lit(n) * s.numerator)
+    sets = model.freqItemsets.where(_wide(F.col("freq")) * s.denominator >= _wide(F.lit(n)) * s.numerator)
     return sets.select(
         F.array_sort(F.col("items")).alias("items"),
         F.col("freq").cast("bigint").alias("freq"),
@@ -106,14 +112,13 @@ def association_rules(itemsets: DataFrame, n: int, min_lift=1.0, keep_counts: bo
     fa = itemsets.select(F.col("items").alias("antecedents"), F.col("freq").alias("f_a"))
     fc = itemsets.select(F.col("items").alias("consequents"), F.col("freq").alias("f_c"))
     joined = split.join(fa, "antecedents").join(fc, "consequents")
-    nn = F.lit(n).cast("decimal(38,0)")
-    keep = nn * F.col("f_s") * lift_floor.denominator >= F.col("f_a").cast("decimal(38,0)") * F.col("f_c") * lift_floor.numerator
+    keep = _wide(F.lit(n)) * _wide(F.col("f_s")) * lift_floor.denominator >= _wide(F.col("f_a")) * _wide(F.col("f_c")) * lift_floor.numerator
     rules = joined.where(keep).select(
         "antecedents",
         "consequents",
         (F.col("f_s") / F.lit(n)).alias("support"),
         (F.col("f_s") / F.col("f_a")).alias("confidence"),
-        ((F.lit(n) * F.col("f_s")).cast("double") / (F.col("f_a") * F.col("f_c")).cast("double")).alias("lift"),
+        ((_wide(F.lit(n)) * _wide(F.col("f_s"))).cast("double") / (_wide(F.col("f_a")) * _wide(F.col("f_c"))).cast("double")).alias("lift"),
         "f_s",
         "f_a",
         "f_c",
@@ -121,10 +126,18 @@ def association_rules(itemsets: DataFrame, n: int, min_lift=1.0, keep_counts: bo
     return rules if keep_counts else rules.drop("f_s", "f_a", "f_c")
 
 
-def top_rules(rules: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` rules of highest lift, ties by antecedents then consequents, ranked 1..k."""
-    order = [F.desc("lift"), F.asc("antecedents"), F.asc("consequents")]
-    top = rules.orderBy(*order).limit(k)
+def top_rules(rules: DataFrame, n: int, k: int = 10) -> DataFrame:
+    """The ``k`` rules of highest lift, ties by antecedents then consequents, ranked 1..k.
+
+    ``rules`` carry their counts over ``n`` baskets. Lifts are compared as exact fractions, by long
+    division: the whole part, then twice 17 decimal places of what is left."""
+    below = _wide(F.col("f_a")) * _wide(F.col("f_c"))
+    digits, left = [], _wide(F.lit(n)) * _wide(F.col("f_s"))
+    for _ in range(3):
+        digits.append((left - left % below) / below)
+        left = (left % below).cast("decimal(20,0)") * F.lit(10**17).cast("decimal(18,0)")
+    order = [*[F.desc(f"_digits{i}") for i in range(3)], F.asc("antecedents"), F.asc("consequents")]
+    top = rules.select("*", *[d.alias(f"_digits{i}") for i, d in enumerate(digits)]).orderBy(*order).limit(k)
     # At most k rows.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "antecedents", "consequents", "support", "confidence", "lift")

@@ -270,7 +270,7 @@ def generate_report(df: DataFrame, table_name: str, primary_key: str | None = No
         if c in numeric:
             d = col.cast("double")
             aggs += [F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}"), F.avg(d).alias(f"mean{i}"),
-                     F.median(d).alias(f"med{i}"), F.stddev_samp(d).alias(f"std{i}")]
+                     F.percentile_approx(d, 0.5, 10_000).alias(f"med{i}"), F.stddev_samp(d).alias(f"std{i}")]
     wide = df.agg(*aggs)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     entries = [F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("row_count").alias("metric"), F.col("__rows").cast("string").alias("value"))]
@@ -287,7 +287,7 @@ def generate_report(df: DataFrame, table_name: str, primary_key: str | None = No
             # standard deviation are reported to 12 significant digits.
             entries += [entry("min", F.col(f"min{i}")), entry("max", F.col(f"max{i}")),
                         entry("mean", F.when(F.col(f"mean{i}").isNotNull(), F.format_string("%.12g", F.col(f"mean{i}")))),
-                        entry("median", F.col(f"med{i}")),
+                        entry("approx_median", F.col(f"med{i}")),
                         entry("stddev", F.when(F.col(f"std{i}").isNotNull(), F.format_string("%.12g", F.col(f"std{i}"))))]
     parts = [wide.select(F.inline(F.array(*entries)))]
     ranked = top_values_per_column(df, cols, top)

@@ -11,32 +11,8 @@ from starmart.functions.measures import per_100
 from starmart.session import new_work_dir
 
 
-def _cols(cs) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cs]
-
-
 # ---------------------------------------------------------------- joins
 
-def keep_matching(child: DataFrame, parent: DataFrame, key: str | list[str]) -> DataFrame:
-    """Semi join: child rows whose key occurs in the parent."""
-    keys = [key] if isinstance(key, str) else key
-    return child.join(parent.select(*keys), keys, "left_semi")
-
-
-def enrich(df: DataFrame, lookup: DataFrame, on: str | list[str], broadcast: bool = False) -> DataFrame:
-    """Left equi-join on one or several keys; NULL keys never match."""
-    right = F.broadcast(lookup) if broadcast else lookup
-    return df.join(right, on, "left")
-
-
-def attach_totals(df: DataFrame, keys: list[str], aggs: list[Column], broadcast: bool = True) -> DataFrame:
-    """Put group totals on every row. The totals are aggregated first (partial aggregation
-    keeps hot groups cheap) and joined back; ``broadcast`` is for groups of bounded count."""
-    totals = df.groupBy(*keys).agg(*aggs)
-    right = F.broadcast(totals) if broadcast else totals
-    return df.join(right, keys, "left")
-
-
 def attach_child_count(parent: DataFrame, child: DataFrame, key: str, name: str, counted: str | None = None) -> DataFrame:
     """Number of child rows (non-NULL ``counted`` values) per parent key, 0 when none."""
     agg = F.count(counted) if counted else F.count(F.lit(1))
@@ -44,36 +20,6 @@ def attach_child_count(parent: DataFrame, child: DataFrame, key: str, name: str,
     return parent.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
 
 
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str | list[str]]]) -> DataFrame:
-    """Inner equi-joins of the fact with each dimension in turn."""
-    return reduce(lambda acc, d: acc.join(d[0], d[1], "inner"), dims, fact)
-
-
-def join_coarse_key(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, divisor: int = 100) -> DataFrame:
-    """Equi-join where the fact key equals the dimension key integer-divided by ``divisor``."""
-    coarse = F.call_function("div", F.col(dim_key), F.lit(divisor))
-    d = dim.withColumn("_coarse", coarse)
-    return fact.join(d, fact[fact_key] == d["_coarse"]).drop("_coarse")
-
-
-def join_key_prefix(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, n: int = 6) -> DataFrame:
-    """Equi-join where the fact key as text equals the first ``n`` characters of the dimension key."""
-    d = dim.withColumn("_prefix", F.substring(F.col(dim_key).cast("string"), 1, n))
-    return fact.join(d, fact[fact_key].cast("string") == d["_prefix"]).drop("_prefix")
-
-
-def join_ignore_case(left: DataFrame, left_col: str, right: DataFrame, right_col: str, how: str = "inner") -> DataFrame:
-    """Equi-join on lower-cased text."""
-    return left.join(right, F.lower(left[left_col]) == F.lower(right[right_col]), how)
-
-
-def lines_near(anchors: DataFrame, lines: DataFrame, anchor_col: str, span: int, keys: list[str] = ("file",)) -> DataFrame:
-    """Range join of each anchor line to it and the next ``span - 1`` lines, as an equi-join
-    on exploded line numbers."""
-    near = anchors.withColumn("line_no", F.explode(F.sequence(F.col(anchor_col), F.col(anchor_col) + span - 1)))
-    return near.join(lines, list(keys) + ["line_no"])
-
-
 # ---------------------------------------------------------------- aggregates
 
 def distinct(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -92,10 +38,6 @@ def monthly_totals(crashes: DataFrame, measure: str = "fatalities") -> DataFrame
     return period_totals(crashes, ["year", "month"], measure, "monthly_crash_count", "monthly_fatality_count")
 
 
-def yearly_totals(fact: DataFrame, measure: str = "fatalities") -> DataFrame:
-    return period_totals(fact, ["year"], measure, "yearly_crash_count", "yearly_fatality_count")
-
-
 def rate_by(df: DataFrame, keys: list, measure: str = "number_fatalities") -> DataFrame:
     """The standard measures per group: rows, summed measure and deaths per 100 rows."""
     return df.groupBy(*keys).agg(
@@ -117,14 +59,10 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keys and windows
 
-SMALL_KEY_ROWS = 200_000
-
-
-def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None = None, small_rows: int = SMALL_KEY_ROWS) -> DataFrame:
+def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None = None) -> DataFrame:
     """Consecutive ids 1..N in the given order, with no global window over a large input.
 
-    The input is written once to the checkpoint folder. When it has at most ``small_rows``
-    rows (checked on the written table) one ordered window numbers them. Otherwise rows are
+    The input is written once to the checkpoint folder. Rows are
     range-partitioned and sorted on the order; each row's position in its
     partition comes from ``monotonically_increasing_id``. The tagged rows are written once
     as a table in the checkpoint folder (so a recomputation cannot move a row, and the
@@ -139,10 +77,6 @@ def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None
     df.write.mode("overwrite").parquet(f"{base}/{name}_input")
     source = spark.read.parquet(f"{base}/{name}_input")
     orders = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    if source.limit(small_rows + 1).count() <= small_rows:
-        # Checked to be small: one ordered window over at most small_rows rows.
-        numbered = source.withColumn(name, F.row_number().over(Window.orderBy(*orders)).cast("bigint"))
-        return numbered.select(name, *[F.col(c) for c in source.columns])
     (
         source.repartitionByRange(*orders)
         .sortWithinPartitions(*orders)
@@ -185,21 +119,6 @@ def top_values(df: DataFrame, col: str, k: int, count_name: str = "count") -> Da
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(col))).cast("int"))
 
 
-def most_frequent(df: DataFrame, col: str) -> DataFrame:
-    return top_values(df, col, 1)
-
-
-def sample_rows(df: DataFrame, order_by: list, n: int = 5) -> DataFrame:
-    """A few rows in a fixed order (a report sample, not a cap on results)."""
-    return df.orderBy(*order_by).limit(n)
-
-
-def smallest_values(df: DataFrame, col: str, n: int = 5) -> Column:
-    """Scalar subquery: the ``n`` smallest distinct non-NULL values as a sorted array."""
-    top = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(n)
-    return top.select(F.sort_array(F.collect_list(col))).scalar()
-
-
 def flags_to_rows(df: DataFrame, flags: list[tuple[str, str]], label: str, yes: str = "Yes") -> DataFrame:
     """One output row per (row, flag that is exactly ``yes``), labelled; the same as a
     ``UNION ALL`` of one filtered branch per flag, in a single pass."""

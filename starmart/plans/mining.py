@@ -27,10 +27,10 @@ def build_transactions(spark: SparkSession, folder: str, out_dir: str | None = N
     return export_baskets(bucketed_star(spark, folder, work), f"{work}/baskets")
 
 
-def _rules(baskets: DataFrame, support) -> DataFrame:
+def _rules(baskets: DataFrame, support, keep_counts: bool = False) -> tuple[DataFrame, int]:
     n = baskets.count()
     sets = M.frequent_itemsets(baskets, support, n=n)
-    return M.association_rules(sets, n, 1.0)
+    return M.association_rules(sets, n, 1.0, keep_counts), n
 
 
 def mine_association_rules(spark: SparkSession, folder: str, out_dir: str | None = None, support=0.2) -> DataFrame:
@@ -39,11 +39,11 @@ def mine_association_rules(spark: SparkSession, folder: str, out_dir: str | None
     ten best rules are written as a report beside them."""
     work = out_dir or new_work_dir(spark, "mining")
     baskets = export_baskets(bucketed_star(spark, folder, work), f"{work}/baskets", per_location_row=False)
-    rules = _rules(baskets, support)
+    rules, n = _rules(baskets, support, keep_counts=True)
     rules.write.mode("overwrite").parquet(f"{work}/rules")
     stored = spark.read.parquet(f"{work}/rules")
-    M.top_rules(stored, 10).write.mode("overwrite").parquet(f"{work}/top_rules")
-    return stored
+    M.top_rules(stored, n, 10).write.mode("overwrite").parquet(f"{work}/top_rules")
+    return stored.drop("f_s", "f_a", "f_c")
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, support=0.2) -> DataFrame:
@@ -53,7 +53,7 @@ def frequent_itemsets(spark: SparkSession, folder: str, support=0.2) -> DataFram
 
 def association_rules(spark: SparkSession, folder: str, support=0.2) -> DataFrame:
     """Every rule with lift at least 1 from itemsets of at least ``support``."""
-    return _rules(tables.baskets(spark, folder), support).orderBy("antecedents", "consequents")
+    return _rules(tables.baskets(spark, folder), support)[0].orderBy("antecedents", "consequents")
 
 
 def association_rules_low_support(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +63,11 @@ def association_rules_low_support(spark: SparkSession, folder: str) -> DataFrame
 
 def top_rules(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` rules of highest lift at support 0.2."""
-    return M.top_rules(_rules(tables.baskets(spark, folder), 0.2), k)
+    return M.top_rules(*_rules(tables.baskets(spark, folder), 0.2, keep_counts=True), k)
 
 
 def one_hot_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported baskets as a boolean item matrix: one column per distinct item, in sorted
-    order, with the basket and crash ids."""
-    return M.one_hot(tables.baskets(spark, folder), keep=["basket_id", "crash_id"])
+    """The exported baskets as a sparse item matrix: the numbers of the items in each basket, with
+    items numbered in sorted order."""
+    baskets = tables.baskets(spark, folder)
+    return M.one_hot(baskets, M.item_numbers(baskets), "basket_id", keep=["crash_id"])

@@ -93,22 +93,14 @@ def missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return Q.missing_patterns(tables.crashes(spark, folder)).orderBy(F.desc("rows"), "null_columns")
 
 
-def approx_distinct_profile(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct counts for every column of both extracts (HyperLogLog++, one
-    pass). Columns whose estimate is below ``exact_below`` are then counted exactly, which
-    is cheap for them, so small vocabularies are reported without error."""
+def approx_distinct_profile(spark: SparkSession, folder: str, entries: int = 14) -> DataFrame:
+    """Approximate distinct counts for every column of both extracts, from one pass of theta
+    sketches. A sketch keeps up to 2**``entries`` hashes, and is exact below that many values."""
     frames = []
     for name, df in _raw(spark, folder, (tables.CRASHES, tables.PERSONS)).items():
-        cols = df.columns
-        approx = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"a{i}") for i, c in enumerate(cols)]).first()
-        small = [c for i, c in enumerate(cols) if approx[i] < exact_below]
-        exact = {}
-        if small:
-            longf = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in small])))
-            counts = longf.where(F.col("v").isNotNull()).distinct().groupBy("c").count()
-            exact = {r[0]: r[1] for r in counts.collect()}
-        rows = [(name, c, int(exact.get(c, 0) if c in small else approx[i])) for i, c in enumerate(cols)]
-        frames.append(spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint"))
+        counts = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c).cast("string"), entries)).alias(c) for c in df.columns])
+        row = F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("approx_distinct")) for c in df.columns])
+        frames.append(counts.select(F.inline(row)).select(F.lit(name).alias("table_name"), "column_name", "approx_distinct"))
     return Q.union_all(frames)
 
 
@@ -217,7 +209,7 @@ def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
         )
     ).scalar()
     return spark.range(1).select(
-        totals["rows"].cast("bigint").alias("fact_rows"),
+        F.coalesce(totals["rows"], F.lit(0)).cast("bigint").alias("fact_rows"),
         fact.select(F.count_distinct("crash_id")).scalar().cast("bigint").alias("distinct_crashes"),
         s.driver_rows.select(F.count(F.lit(1))).scalar().cast("bigint").alias("driver_rows"),
         F.coalesce(top_states, F.array().cast("array<string>")).alias("top_states"),

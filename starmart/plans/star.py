@@ -22,8 +22,6 @@ from starmart.operators.lookup import match_contains, match_label
 from starmart.operators.relational import attach_child_count, surrogate_key
 from starmart.sources import reports, tables
 
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 
 def clean_crash_rows(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
     """Crash rows with a parseable year in the window (year as int), ``-9`` month and
@@ -66,13 +64,6 @@ def clean_persons(raw: DataFrame, crashes: DataFrame, first: int = C.FIRST_YEAR,
     return kept.join(crashes.select("crash_id"), "crash_id", "left_semi").select(*C.PERSON_COLUMNS)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Join a dimension, broadcasting it only after checking that it has at most
-    ``max_rows`` rows; a larger one takes a shuffle join (skewed keys are split by AQE)."""
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
-
-
 class Star:
     """Lazily built warehouse over the tables of ``folder``."""
 
@@ -305,8 +296,8 @@ class Star:
         rows = rows.join(F.broadcast(yearly), "year", "left")
         lga = self.lga_dimension.select("lga_name", "lga_id")
         pop = self.population_dimension.select("remoteness_area", "population_id")
-        rows = join_dimension(rows, lga, "lga_name")
-        rows = join_dimension(rows, pop, "remoteness_area")
+        rows = rows.join(lga, "lga_name", "left")
+        rows = rows.join(pop, "remoteness_area", "left")
         rows = rows.select(
             "crash_id",
             "year",

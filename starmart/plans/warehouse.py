@@ -9,9 +9,11 @@ that write do so in a fresh folder below the session's checkpoint folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import constants as C
-from starmart.operators.quality import check_contract
+from starmart.operators import olap
+from starmart.operators.quality import check_contract, completeness, referential_integrity, union_all
 from starmart.plans.star import Star, clean_crashes, clean_persons
 from starmart.session import new_work_dir
 from starmart.sources import extracts, sinks, tables
@@ -22,7 +24,8 @@ from starmart.sources import extracts, sinks, tables
 def ingest_crash_extract(spark: SparkSession, csv_path: str, out_path: str, skip_rows: int = 4) -> DataFrame:
     """Read preamble CSV crash extracts, keep crashes dated 2001-2023 with ``-9`` counts as
     NULL and exact repeats collapsed, write them as a table and return the written table."""
-    raw = extracts.read_extract(spark, csv_path, C.CRASH_TYPES, key="crash_id", skip_rows=skip_rows, columns=C.CRASH_COLUMNS)
+    raw = extracts.read_extract(spark, csv_path, C.CRASH_TYPES, key="crash_id", skip_rows=skip_rows, columns=C.CRASH_COLUMNS,
+                                optional=[flag for flag, _ in C.VEHICLE_PRIORITY])
     sinks.write_table(clean_crashes(raw), out_path)
     return spark.read.parquet(out_path)
 
@@ -113,7 +116,6 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
 
     def write(label: str) -> None:
         df = src.crashes if label == "clean_crashes" else src.persons
-        spark.sql(f"DROP TABLE IF EXISTS {names[label]}")
         df.write.mode("overwrite").option("path", f"{work}/{label}").bucketBy(n, "crash_id").saveAsTable(names[label])
 
     # The two writes are independent jobs (persons are matched on raw crash keys).
@@ -124,9 +126,12 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(write, list(names)))
     star = Star(spark, folder)
-    star.__dict__["crashes"] = spark.table(names["clean_crashes"])
+    stored = {label: spark.table(name) for label, name in names.items()}
+    for name in names.values():  # the files stay; only the catalogue entries of this run go
+        spark.sql(f"DROP TABLE {name}")
+    star.__dict__["crashes"] = stored["clean_crashes"]
     star.__dict__["crash_rows_raw"] = star.__dict__["crashes"]
-    star.__dict__["persons"] = spark.table(names["clean_persons"])
+    star.__dict__["persons"] = stored["clean_persons"]
     star.__dict__["report_lines"] = src.report_lines
     return star
 
@@ -137,6 +142,13 @@ WAREHOUSE_TABLES = [
 ]
 
 
+def write_star_table(df: DataFrame, path: str, name: str) -> None:
+    """Write one warehouse table. Facts get a folder per year, so year slices read only theirs;
+    rows are brought together by year first, so that a year has few files."""
+    fact = name in ("monthly_fact", "fact_table")
+    sinks.write_table(df.hint("rebalance", "year") if fact else df, path, partition_by=["year"] if fact else None)
+
+
 def write_warehouse(star: Star, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Write (overwrite) the ten warehouse tables under ``out_dir`` and list row counts.
     The LGA table is written only when the LGA report yields rows.
@@ -153,8 +165,7 @@ def write_warehouse(star: Star, out_dir: str, parallel_jobs: int = 4) -> DataFra
             return name, 0
         path = f"{out_dir.rstrip('/')}/{name}"
         # Each table is built in its own thread; keyed tables write their keys on first use.
-        # The fact is partitioned by year so year slices read only their folders.
-        sinks.write_table(getattr(star, name), path, partition_by=["year"] if name == "monthly_fact" else None)
+        write_star_table(getattr(star, name), path, name)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
@@ -179,11 +190,42 @@ def build_keyed_fact(spark: SparkSession, folder: str, out_dir: str | None = Non
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(lambda name: getattr(star, name), ["lga_dimension", "population_dimension"]))
     fact = star.keyed_fact
-    # Partitioned by crash year so year slices read only their folders.
-    sinks.write_table(fact, path, partition_by=["year"])
+    write_star_table(fact, path, "fact_table")
     return spark.read.parquet(path).select(*fact.columns)
 
 
+def stored_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """Build and write the named warehouse tables; return them as read back."""
+    work = new_work_dir(spark, "tables")
+    star, out = bucketed_star(spark, folder, work), {}
+    for name in names:
+        write_star_table(getattr(star, name), f"{work}/{name}", name)
+        out[name] = spark.read.parquet(f"{work}/{name}")
+    return out
+
+
+def year_slice_from_stored_fact(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
+    """One year of the stored monthly fact by state; only that year's folder is read."""
+    fact = stored_tables(spark, folder, ["monthly_fact"])["monthly_fact"]
+    return olap.slice_(fact, "year", year, ["state"])
+
+
+def warehouse_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of NULL cells per stored warehouse table, and the columns that have any."""
+    names = ["location_dimension", "vehicle_dimension", "road_condition_dimension", "driver_dimension",
+             "time_dimension", "crash_type_dimension", "monthly_fact"]
+    return union_all([completeness(df, name) for name, df in stored_tables(spark, folder, names).items()])
+
+
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes of the stored monthly fact that a per-crash dimension lacks, one row per dimension."""
+    keys = {"location_dimension": "location_id", "vehicle_dimension": "vehicle_id", "time_dimension": "crash_id", "crash_type_dimension": "crash_type_id"}
+    stored = stored_tables(spark, folder, ["monthly_fact", *keys])
+    checks = [referential_integrity(stored[name].select(F.col(key).alias("crash_id")), stored["monthly_fact"], "crash_id", name) for name, key in keys.items()]
+    return union_all(checks).select(
+        F.col("child_table").alias("dimension"), F.col("parent_keys").alias("dimension_keys"), F.col("child_keys").alias("fact_keys"), "orphan_keys", "sample_orphans")
+
+
 STAR_FOREIGN_KEYS = [
     ("time_id", "season_dimension", "time_id"),
     ("season_id", "season_dimension", "season_id"),
@@ -201,7 +243,7 @@ def register_star_schema(spark: SparkSession, folder: str, out_dir: str | None =
     primary key and each foreign key; one row per constraint with its violation count."""
     work = out_dir or new_work_dir(spark, "star")
     star = bucketed_star(spark, folder, work)
-    dims = {name: star.dimension_tables()[name] for name in {t for _, t, _ in STAR_FOREIGN_KEYS}}
+    dims = star.dimension_tables()
     fact = sinks.register_star(spark, star.star_fact, fact_name, f"{work}/{fact_name}", dims)
     fks = [(col, spark.table(dim), dim, key) for col, dim, key in STAR_FOREIGN_KEYS]
     result = check_contract(fact, "fact_id", fks, fact_name)
@@ -224,5 +266,6 @@ __all__ = [
     "build_keyed_fact", "build_warehouse", "crash_type_dimension", "driver_dimension", "ingest_crash_extract",
     "ingest_fatality_extract", "lga_dimension", "location_dimension", "monthly_fact", "population_dimension",
     "register_star_schema", "road_condition_dimension", "scrape_lga_report", "scrape_remoteness_report",
-    "season_dimension", "time_dimension", "vehicle_dimension",
+    "season_dimension", "time_dimension", "vehicle_dimension", "warehouse_completeness",
+    "warehouse_integrity", "year_slice_from_stored_fact",
 ]

@@ -1,9 +1,9 @@
 """CSV extracts as the warehouse receives them: a few preamble lines, then a header in
 source spelling, then records.
 
-The header is taken from a bounded read of the first file only; the records are read by
-Spark's CSV source as all-string columns, and preamble and header lines are dropped by
-requiring the key column to be a whole number. Nothing is skipped by record position, so
+Each file has its own header, so columns may stand in another order or be absent in some. The
+records are read by Spark's CSV source as all-string columns, and preamble and header lines are
+dropped by requiring the key column to be a whole number. Quotes inside quoted values are doubled. Nothing is skipped by record position, so
 the read splits freely across files and blocks.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +36,15 @@ def normalize_names(names: list[str], aliases: dict[str, str] | None = None) ->
     return out
 
 
-def read_header(spark: SparkSession, path: str, skip_rows: int = 4, max_lines: int = 64) -> list[str]:
-    """Header fields of the first file under ``path``, after ``skip_rows`` preamble lines.
+def read_header(spark: SparkSession, file: str, skip_rows: int = 4, max_lines: int = 64) -> list[str]:
+    """Normalised header names of one file, after ``skip_rows`` preamble lines.
 
-    Only the first ``skip_rows + max_lines`` lines of one file are read; the header may
-    contain quoted fields with line breaks.
+    Only the first ``skip_rows + max_lines`` lines are read; the header may contain quoted fields
+    with line breaks.
     """
-    files = sorted(spark.read.text(path).inputFiles())
-    if not files:
-        raise FileNotFoundError(path)
-    head = spark.read.text(files[0]).limit(skip_rows + max_lines).collect()
+    head = spark.read.text(file).limit(skip_rows + max_lines).collect()
     text = "\n".join(r.value for r in head[skip_rows:])
-    reader = csv.reader(io.StringIO(text))
-    return next(reader)
+    return normalize_names(clean_column_names(next(csv.reader(io.StringIO(text)))))
 
 
 def conform(names: list[str], required: list[str], optional: list[str] = ()) -> list[str]:
@@ -65,31 +62,40 @@ def read_extract(
     key: str = "crash_id",
     skip_rows: int = 4,
     columns: list[str] | None = None,
+    optional: list[str] = (),
     multiline: bool = False,
 ) -> DataFrame:
     """Read preamble CSV extracts into typed, normalised columns.
 
     ``types`` gives the target type of each non-string column (``try_cast``, so junk
-    becomes NULL). Rows whose ``key`` is not a whole number are preamble or header lines
-    and are dropped. ``multiline`` is needed only when quoted values contain line breaks.
+    becomes NULL). A column of ``columns`` that a file lacks is an error, unless it is one of
+    ``optional``; then it is NULL there. Rows whose ``key`` is not a whole number are preamble or
+    header lines and are dropped. ``multiline`` is needed only when quoted values contain line breaks.
     """
-    header = read_header(spark, path, skip_rows)
-    names = normalize_names(clean_column_names(header))
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", str(multiline).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    wanted = columns or names
-    keep = raw.filter(F.col(key).rlike(r"^[0-9]+$"))
-    return keep.select(
-        *[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in wanted]
-    )
+    files = sorted(spark.read.text(path).inputFiles())
+    if not files:
+        raise FileNotFoundError(path)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        by_header.setdefault(tuple(read_header(spark, file, skip_rows)), []).append(file)
+    wanted = columns or list(dict.fromkeys(n for names in by_header for n in names))
+    parts = []
+    for names, group in by_header.items():
+        present = conform(list(names), [c for c in wanted if columns and c not in optional], wanted)
+        raw = (
+            spark.read.schema(StructType([StructField(n, StringType(), True) for n in names]))
+            .option("header", "false")
+            .option("escape", '"')
+            .option("multiLine", str(multiline).lower())
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "PERMISSIVE")
+            .csv(group)
+        )
+        values = {c: F.col(c) if c in present else F.lit(None).cast("string") for c in wanted}
+        parts.append(raw.filter(F.col(key).rlike(r"^[0-9]+$")).select(
+            *[(v.try_cast(types[c]) if c in types else v).alias(c) for c, v in values.items()]))
+    return reduce(DataFrame.union, parts)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

@@ -64,7 +64,7 @@ def extract_after_header(
     fields = F.from_csv(
         F.col("line"),
         "f1 STRING, f2 STRING, f3 STRING",
-        {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"},
+        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"},
     )
     parsed = body.select("line_no", fields.alias("f"))
     code, name, pop = strip(F.col("f.f1")), strip(F.col("f.f2")), F.col("f.f3")

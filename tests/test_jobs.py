@@ -189,3 +189,19 @@ def test_stream_with_rocksdb_state(spark, sf0001, scratch):
     want = sorted(map(tuple, fact.groupBy("year", "month").agg(
         F.count("*").alias("c"), F.coalesce(F.sum("fatalities"), F.lit(0)).alias("f")).collect()))
     assert got == want
+
+
+def test_stored_warehouse_answers_and_checks(spark, sf0001):
+    from starmart.plans import analytics, warehouse
+
+    before = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+    stored = warehouse.year_slice_from_stored_fact(spark, sf0001)
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, analytics.slice_year_by_state(spark, sf0001).collect()), key=repr)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "= 2019" in plan
+    assert [r.orphan_keys for r in warehouse.warehouse_integrity(spark, sf0001).collect()] == [0] * 4
+    share = {r.table_name: r for r in warehouse.warehouse_completeness(spark, sf0001).collect()}
+    assert len(share) == 7 and all(r.null_cells <= r.cells for r in share.values())
+    warehouse.register_star_schema(spark, sf0001)
+    assert {t.name for t in spark.catalog.listTables() if not t.isTemporary} == before
+    assert spark.table("driver_dimension").count() > 0 and spark.table("time_dimension").count() > 0

@@ -67,10 +67,9 @@ def test_match_label_tiers(spark):
 import pytest
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_surrogate_key_is_dense_and_ordered(spark, small_rows):
+def test_surrogate_key_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(i % 7, None if i % 5 == 0 else str(i)) for i in range(500)], "k int, s string").repartition(9)
-    keyed = surrogate_key(df, "id", ["k", "s"], small_rows=small_rows).collect()
+    keyed = surrogate_key(df, "id", ["k", "s"]).collect()
     ids = sorted(r.id for r in keyed)
     assert ids == list(range(1, 501))
     ordered = sorted(keyed, key=lambda r: r.id)
@@ -211,7 +210,7 @@ def test_rules_brute_force_on_exported_baskets(spark, sf001):
         got_sets = frequent_itemsets(df, 1 / support_den)
         got = {(tuple(r.antecedents), tuple(r.consequents)) for r in association_rules(got_sets, n).collect()}
         assert got == want
-    top = top_rules(association_rules(frequent_itemsets(df, 0.2), n), 10).collect()
+    top = top_rules(association_rules(frequent_itemsets(df, 0.2), n, keep_counts=True), n, 10).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     lifts = [r.lift for r in top]
     assert lifts == sorted(lifts, reverse=True)
@@ -223,7 +222,7 @@ def test_generate_report(spark):
     assert rep[(None, "row_count")] == "4"
     assert rep[(None, "duplicate_rows")] == "1" and rep[("k", "duplicate_keys")] == "1"
     assert rep[("s", "null_count")] == "1" and rep[("s", "distinct_count")] == "2"
-    assert rep[("s", "top_1")] == "a (2)" and rep[("x", "median")] == "2.0"
+    assert rep[("s", "top_1")] == "a (2)" and rep[("x", "approx_median")] == "2.0"
     assert rep[("k", "type")] == "bigint" and rep[("x", "null_percentage")] == "25.0"
 
 
@@ -241,19 +240,6 @@ def test_project_and_canonical_date(spark):
     assert canonical_date(df, "missing").columns == df.columns
 
 
-def test_join_dimension_falls_back_to_shuffle_join(spark):
-    from starmart.plans.star import join_dimension
-
-    fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, name string")
-    dim = spark.createDataFrame([("a", 10), ("b", 20)], "name string, key int")
-    small = sorted(map(tuple, join_dimension(fact, dim, "name").select("id", "key").collect()), key=repr)
-    large = join_dimension(fact, dim, "name", max_rows=0)
-    hinted = join_dimension(fact, dim, "name")
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
-    assert sorted(map(tuple, large.select("id", "key").collect()), key=repr) == small == sorted([(1, 10), (2, 20), (3, None)], key=repr)
-
-
 def test_lookups_on_empty_inputs(spark):
     names = spark.createDataFrame([], "name string")
     lookup = spark.createDataFrame([(1, "Alpha", 9.0)], "pos int, lname string, pop double")
@@ -264,16 +250,41 @@ def test_lookups_on_empty_inputs(spark):
 
 
 def test_one_hot_matches_baskets(spark):
-    from starmart.operators.mining import one_hot
+    from starmart.operators.mining import item_numbers, one_hot
 
     baskets = [(1, ["b", "a", "a"]), (2, None), (3, ["c", None]), (4, [])]
     df = spark.createDataFrame(baskets, "basket_id long, items array<string>")
-    out = one_hot(df, keep=["basket_id"])
-    assert out.columns == ["basket_id", "a", "b", "c"]
-    got = {r.basket_id: (r.a, r.b, r.c) for r in out.collect()}
-    assert got == {1: (True, True, False), 2: (False, False, False), 3: (False, False, True), 4: (False, False, False)}
+    numbers = item_numbers(df)
+    assert {r.item: r.item_id for r in numbers.collect()} == {"a": 1, "b": 2, "c": 3}
+    assert {r.basket_id: r.item_ids for r in one_hot(df, numbers, "basket_id").collect()} == {1: [1, 2], 2: [], 3: [3], 4: []}
+
+
+def test_rules_of_billions_of_baskets(spark):
+    from starmart.operators.mining import association_rules, top_rules
+
+    big = 4_000_000_000
+    sets = spark.createDataFrame([(["a"], big), (["b"], big), (["c"], big - 1), (["a", "b"], big - 5), (["a", "c"], big - 6)], "items array<string>, freq long")
+    n = 5_000_000_000
+    rules = association_rules(sets, n, 1.0, keep_counts=True)
+    assert rules.count() == 4
+    # both lifts round to nearly the same double: n(f-5)/f^2 against n(f-6)/(f(f-1))
+    best = [(r.antecedents, r.consequents) for r in top_rules(rules, n, 4).collect()]
+    assert best == [(["a"], ["b"]), (["b"], ["a"]), (["a"], ["c"]), (["c"], ["a"])]
+
+
+def test_extracts_with_doubled_quotes_other_orders_and_absent_flags(spark, scratch):
+    from starmart.sources.extracts import read_extract
+
+    top = "t\n\n\n\n"
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as f:
+        f.write(top + 'Crash ID,State,National LGA Name 2021,Bus Involvement\n1,NSW,"Smith ""Big"", North",Yes\n2,Vic,"ends in \\",No\n')
+    with open(f"{scratch}/b.csv", "w", encoding="utf-8") as f:
+        f.write(top + "Crash ID,National LGA Name 2021,State\n3,West,Qld\n")
+    columns = ["crash_id", "state", "lga_name", "bus_involvement"]
+    rows = read_extract(spark, scratch, {"crash_id": "bigint"}, columns=columns, optional=["bus_involvement"]).orderBy("crash_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "NSW", 'Smith "Big", North', "Yes"), (2, "Vic", "ends in \\", "No"), (3, "Qld", "West", None)]
     with pytest.raises(ValueError):
-        one_hot(df, max_items=2)
+        read_extract(spark, scratch, {}, columns=columns)
 
 
 def test_report_statistics_of_empty_and_single_values(spark):
