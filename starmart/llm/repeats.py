@@ -88,9 +88,10 @@ def cut_out(docs: DataFrame, spans: DataFrame, *, least: int, shortest_copy: int
     copies = rows.select("tie", "doc_id").distinct().join(same, "tie").where(place() != F.col("first"))
     marks = ranges.withColumn("copy", F.lit(False)).unionByName(copies.select("doc_id", "tie", F.lit(True).alias("copy")), True)
     marks = marks.groupBy("doc_id", "tie").agg(F.first("starts", True).alias("starts"), F.first("ends", True).alias("ends"), F.max("copy").alias("copy"))
-    marks = marks.select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), "starts", "ends", "copy")
-    placed = rows.repartition("doc_id", "tie")
-    both = placed.join(marks, placed["doc_id"].eqNullSafe(marks["_id"]) & (placed["tie"] == marks["_tie"]), "left").drop("_id", "_tie")
+    # keys without NULL, so that the texts are moved once, for join and order alike
+    key = {"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_tie": F.col("tie")}
+    marks = marks.withColumns(key).drop("doc_id", "tie")
+    both = rows.withColumns(key).repartition(*key).join(marks, [*key], "left")
     kind = arrow_schema(FIELDS + ", text string" * with_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,4 +117,4 @@ def cut_out(docs: DataFrame, spans: DataFrame, *, least: int, shortest_copy: int
             if out:
                 yield record_batch(kind, zip(*out))
 
-    return both.sortWithinPartitions("doc_id", "tie").mapInArrow(run, FIELDS + ", text string" * with_text)
+    return both.sortWithinPartitions(*key).drop(*key).mapInArrow(run, FIELDS + ", text string" * with_text)

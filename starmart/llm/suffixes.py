@@ -17,6 +17,7 @@ text that has occurred before is removed if it has at least ``length`` bytes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -185,6 +186,22 @@ def repeated_strings(segment: list[bytes], anchor: list[int], first: list[tuple]
     return out
 
 
+def _with_company(some: list[dict], length: int) -> list[dict]:
+    """The segments that can share a string with another one of their anchor.
+
+    A string that holds the anchor goes on for half of the rest on one side at least, so two
+    segments without an equal half on either side have nothing in common.
+    """
+    half = (length - RUN + 1) // 2
+    sides = []
+    for r in some:
+        data, at = r["data"], r["at"]
+        left, right = data[max(0, at - half): at], data[at + RUN: at + RUN + half]
+        sides.append([(r["anchor"], side, part) for side, part in enumerate((left, right)) if len(part) == half])
+    seen = Counter(s for pair in sides for s in pair)
+    return [r for r, pair in zip(some, sides) if any(seen[s] > 1 for s in pair)]
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte ranges (``doc_id``, ``tie``, ``start``, ``end``) of strings that have occurred before."""
     spark, rows = docs.sparkSession, keyed(docs)
@@ -202,24 +219,33 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             data = text.encode("utf-8", "surrogatepass")
             parts = segments(data, length)
             near = may_repeat(bitmap.value, parts[0])
-            out += [(doc_id, tie, a, b, at, data[b: b + n + length - 1]) for a, b, n, at in zip(*(x[near].tolist() for x in parts))]
-        return list(zip(*out)) or [[]] * 6
-
-    found = stored(spark, map_arrow(rows, hits, "doc_id long, tie long, anchor long, start int, at int, data binary"), "segments")
+            own: set[bytes] = set()
+            for a, b, n, at in zip(*(x[near].tolist() for x in parts)):
+                part = data[b: b + n + length - 1]
+                digest = xxhash.xxh3_128_digest(part)
+                again = digest in own  # repeats within one text are settled here
+                own.add(digest)
+                out.append((doc_id, tie, a, b, b + len(part), at, None if again else digest, None if again else part))
+        return list(zip(*out)) or [[]] * 8
+
+    found = stored(spark, map_arrow(rows, hits, "doc_id long, tie long, anchor long, start int, end int, at int, digest binary, data binary"), "segments")
     # equal segments are merged: all but the first are repeats as a whole
-    merged = found.groupBy("anchor", "at", "data").agg(F.min(place("tie", "start")).alias("first"), F.count("*").alias("n"))
+    merged = found.where("digest IS NOT NULL").groupBy("anchor", "at", "digest").agg(
+        F.min(place("tie", "start")).alias("first"), F.any_value("data").alias("data"), F.count("*").alias("n"))
     merged = stored(spark, merged, "distinct-segments")
-    later = found.join(merged.where("n > 1").select("anchor", "at", "data", "first"), ["anchor", "at", "data"])
-    later = later.where(place("tie", "start") != F.col("first")).select("doc_id", "tie", "start", (F.col("start") + F.length("data")).alias("end"))
-    crowd = merged.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1")
-    rest = merged.join(crowd, "anchor").select("anchor", "at", "data", "first.*", "segments")
-    few = rest.where(F.col("segments") <= CROWDED).repartition("anchor").sortWithinPartitions("anchor")
+    firsts = merged.where("n > 1").select("digest", "first")
+    later = found.select("doc_id", "tie", "start", "end", "digest").join(firsts, "digest").where(place("tie", "start") != F.col("first"))
+    later = found.where("digest IS NULL").select("doc_id", "tie", "start", "end").union(later.select("doc_id", "tie", "start", "end"))
+    distinct = merged.select("anchor", "at", "data", "first.*")
+    crowded = merged.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")  # few, if any
+    few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     kind = arrow_schema("doc_id long, tie long, start int, end int")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
         def solve(some: list[dict]) -> pa.RecordBatch:
+            some = _with_company(some, length)
             numbers: dict[int, int] = {}
             anchor = [numbers.setdefault(r["anchor"], len(numbers)) for r in some]
             first = [(r["none"], r["doc_id"] or 0, r["tie"], r["start"], r["at"]) for r in some]
@@ -244,7 +270,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         return list(zip(*out)) or [[]] * 5
 
     # an anchor with thousands of different surroundings is spread out by string instead of held in one task
-    many = map_arrow(rest.where(F.col("segments") > CROWDED).select("none", "doc_id", "tie", "start", "data"), _strings,
+    many = map_arrow(distinct.join(crowded, "anchor", "left_semi").select("none", "doc_id", "tie", "start", "data"), _strings,
                      "none boolean, doc_id long, tie long, start int, digest binary")
     ahead = many.groupBy("digest").agg(F.min(place("tie", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     spread = many.join(ahead, "digest").where(place("tie", "start") != F.col("first")).select("doc_id", "tie", "start", (F.col("start") + length).alias("end"))
