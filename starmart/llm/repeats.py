@@ -31,22 +31,27 @@ def place(*more: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id"), *more)
 
 
-def repeated_keys(keys: DataFrame) -> np.ndarray:
-    """A bitmap in which every ``key`` found in two different texts, or marked ``twice``, has its bit set.
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap in which the bit of every ``key`` is set.
 
-    Other keys may share a bit. The bitmap has a fixed size, so in a corpus with more repeated keys
-    than bits it lets more through, and what follows gets slower but finds the same.
+    Other keys may share a bit. The bitmap has a fixed size, so with more keys than bits it lets more
+    through, and what follows gets slower but finds the same.
     """
-    many = keys.groupBy("key").agg(F.min("tie").alias("low"), F.max("tie").alias("high"), F.max("twice").alias("twice"))
     bit = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    many = many.where("low <> high OR twice").select(F.shiftright(bit, 15).alias("page"), F.expr(f"key & {(1 << 15) - 1}").alias("bit"))
-    pages = many.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = keys.select(F.shiftright(bit, 15).alias("page"), F.expr(f"key & {(1 << 15) - 1}").alias("bit"))
+    pages = bits.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
     out = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
     for page, bits in pages.toLocalIterator():
         out[page] = np.frombuffer(bits, dtype=np.uint8)
     return out.reshape(-1)
 
 
+def repeated_keys(keys: DataFrame) -> np.ndarray:
+    """The bitmap of every ``key`` found in two different texts (``tie``), or marked ``twice``."""
+    many = keys.groupBy("key").agg(F.min("tie").alias("low"), F.max("tie").alias("high"), F.max("twice").alias("twice"))
+    return bitmap(many.where("low <> high OR twice").select("key"))
+
+
 def may_repeat(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the keys have their bit set."""
     bit = keys.astype(np.int64) & ((1 << FILTER_BITS) - 1)

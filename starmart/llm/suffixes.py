@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import arrow_schema, map_arrow, record_batch, stored
-from starmart.llm.repeats import cut_out, keyed, may_repeat, place, repeated_keys, twice
+from starmart.llm.repeats import bitmap, cut_out, keyed, may_repeat, place, repeated_keys, twice
 
 #: Bytes of an anchor.
 RUN = 40
@@ -39,6 +39,8 @@ PIECE = 1 << 20
 #: The longest strings that can be looked for.
 CONTEXT = 10_000
 ODD = 0x9E3779B97F4A7C15
+#: The part of a hash that is enough to tell which anchors may repeat.
+BRIEF = (1 << 40) - 1
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -203,41 +205,62 @@ def _with_company(some: list[dict], length: int) -> list[dict]:
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Byte ranges (``doc_id``, ``tie``, ``start``, ``end``) of strings that have occurred before."""
+    """Byte ranges (``doc_id``, ``tie``, ``start``, ``end``) of strings that have occurred before.
+
+    The texts are read three times, so that bytes travel only where they must be compared: for the
+    anchors that repeat, for digests of the segments around these, and for the bytes of the first of
+    equal segments where the segments of one anchor differ.
+    """
     spark, rows = docs.sparkSession, keyed(docs)
+    share = spark.sparkContext.broadcast
 
     def keys(batch: pa.RecordBatch):
         found = [segments(t.encode("utf-8", "surrogatepass"), length)[0] for t in batch.column("text").to_pylist()]
         ties = np.repeat(batch.column("tie").to_numpy(), [len(f) for f in found])
-        return np.concatenate(found), ties, np.concatenate([twice(f) for f in found])
+        return np.concatenate(found) & BRIEF, ties & BRIEF, np.concatenate([twice(f) for f in found])
 
-    bitmap = spark.sparkContext.broadcast(repeated_keys(map_arrow(rows, keys, "key long, tie long, twice boolean")))
+    repeated = share(repeated_keys(map_arrow(rows, keys, "key long, tie long, twice boolean")))
 
     def hits(batch: pa.RecordBatch):
         out: list[tuple] = []
         for doc_id, tie, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tie", "text"))):
             data = text.encode("utf-8", "surrogatepass")
             parts = segments(data, length)
-            near = may_repeat(bitmap.value, parts[0])
-            own: set[bytes] = set()
+            near = may_repeat(repeated.value, parts[0])
+            own: set[tuple[int, int]] = set()
             for a, b, n, at in zip(*(x[near].tolist() for x in parts)):
-                part = data[b: b + n + length - 1]
-                digest = xxhash.xxh3_128_digest(part)
-                again = digest in own  # repeats within one text are settled here
-                own.add(digest)
-                out.append((doc_id, tie, a, b, b + len(part), at, None if again else digest, None if again else part))
-        return list(zip(*out)) or [[]] * 8
-
-    found = stored(spark, map_arrow(rows, hits, "doc_id long, tie long, anchor long, start int, end int, at int, digest binary, data binary"), "segments")
-    # equal segments are merged: all but the first are repeats as a whole
-    merged = found.where("digest IS NOT NULL").groupBy("anchor", "at", "digest").agg(
-        F.min(place("tie", "start")).alias("first"), F.any_value("data").alias("data"), F.count("*").alias("n"))
+                end = b + n + length - 1
+                digest = xxhash.xxh3_64_intdigest(data[b:end], at) - (1 << 63)
+                again = (a, digest) in own  # repeats within one text are settled here
+                own.add((a, digest))
+                out.append((doc_id, tie, a, None if again else digest, b, end))
+        return list(zip(*out)) or [[]] * 6
+
+    found = stored(spark, map_arrow(rows, hits, "doc_id long, tie long, anchor long, digest long, start int, end int"), "segments")
+    # of equal segments all but the first are repeats as a whole
+    merged = found.where("digest IS NOT NULL").groupBy("anchor", "digest").agg(F.min(place("tie", "start")).alias("first"), F.count("*").alias("n"))
     merged = stored(spark, merged, "distinct-segments")
-    firsts = merged.where("n > 1").select("digest", "first")
-    later = found.select("doc_id", "tie", "start", "end", "digest").join(firsts, "digest").where(place("tie", "start") != F.col("first"))
+    firsts = merged.where("n > 1").select("anchor", "digest", "first")
+    later = found.join(firsts, ["anchor", "digest"]).where(place("tie", "start") != F.col("first"))
     later = found.where("digest IS NULL").select("doc_id", "tie", "start", "end").union(later.select("doc_id", "tie", "start", "end"))
-    distinct = merged.select("anchor", "at", "data", "first.*")
-    crowded = merged.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")  # few, if any
+
+    differing = stored(spark, merged.groupBy("anchor").count().where("count > 1"), "differing-anchors")
+    mixed = share(bitmap(differing.select(F.col("anchor").alias("key"))))
+    origin = F.xxhash64("doc_id", "tie").bitwiseAND(BRIEF)
+    first = share(bitmap(merged.select("first.*").select((origin + F.col("start")).alias("key"))))
+
+    def surroundings(batch: pa.RecordBatch):
+        out: list[tuple] = []
+        for doc_id, tie, origin, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tie", "origin", "text"))):
+            data = text.encode("utf-8", "surrogatepass")
+            parts = segments(data, length)
+            near = may_repeat(mixed.value, parts[0]) & may_repeat(first.value, parts[1] + origin)
+            out += [(doc_id is None, doc_id, tie, a, at, b, data[b: b + n + length - 1]) for a, b, n, at in zip(*(x[near].tolist() for x in parts))]
+        return list(zip(*out)) or [[]] * 7
+
+    distinct = map_arrow(rows.withColumn("origin", origin), surroundings, "none boolean, doc_id long, tie long, anchor long, at int, start int, data binary")
+    distinct = stored(spark, distinct, "surroundings")
+    crowded = differing.where(F.col("count") > CROWDED).select("anchor")  # few, if any
     few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     kind = arrow_schema("doc_id long, tie long, start int, end int")
 
