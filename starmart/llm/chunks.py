@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import map_arrow
+from starmart.llm.batches import map_arrow, stored
 from starmart.llm.repeats import cut_out, keyed, may_repeat, place, repeated_keys, twice
 
 #: A random number for each byte value.
@@ -76,8 +76,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
                 out += [(ids[row], ties[row], starts[i], ends[i], digests[i]) for i in np.flatnonzero(near).tolist()]
         return list(zip(*out)) or [[]] * 5
 
-    found = map_arrow(rows, hits, "doc_id long, tie long, start int, end int, digest binary")
+    found = stored(docs.sparkSession, map_arrow(rows, hits, "doc_id long, tie long, start int, end int, digest binary"), "chunks")
     firsts = found.groupBy("digest").agg(F.min(place("tie", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored(docs.sparkSession, firsts, "first-chunks")  # on its own, so that Spark can split the rows of a very common chunk
     return found.join(firsts, "digest").where(place("tie", "start") != F.col("first")).select("doc_id", "tie", "start", "end")
 
 
