@@ -204,6 +204,22 @@ def _with_company(some: list[dict], length: int) -> list[dict]:
     return [r for r, pair in zip(some, sides) if any(seen[s] > 1 for s in pair)]
 
 
+def _one_each(found: DataFrame) -> DataFrame:
+    """The first of each group of equal segments in ``found``.
+
+    The filters that ``found`` has passed let more copies through the larger a corpus is, and rows
+    that repeat id and text share their places. Only digests are compared, and as long as few
+    segments come more than once, the bytes aren't moved for it.
+    """
+    spark, same = found.sparkSession, ["anchor", "digest"]
+    rows = found.withColumn("digest", F.xxhash64("data", "at"))
+    many = stored(spark, rows.groupBy(*same).count().where("count > 1").select(*same), "equal-segments")
+    rows = rows.select(*same, place("tie", "start", "row").alias("spot"))
+    firsts = stored(spark, rows.join(many, same).groupBy(*same).agg(F.min("spot").alias("first")), "first-segments")
+    later = stored(spark, rows.join(firsts, same).where("spot.row <> first.row").select("spot.row"), "later-segments")
+    return found.join(later, "row", "left_anti").drop("row")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte ranges (``doc_id``, ``tie``, ``start``, ``end``) of strings that have occurred before.
 
@@ -259,7 +275,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         return list(zip(*out)) or [[]] * 7
 
     distinct = map_arrow(rows.withColumn("origin", origin), surroundings, "none boolean, doc_id long, tie long, anchor long, at int, start int, data binary")
-    distinct = stored(spark, distinct, "surroundings")
+    distinct = _one_each(stored(spark, distinct.withColumn("row", F.monotonically_increasing_id()), "surroundings"))
     crowded = differing.where(F.col("count") > CROWDED).select("anchor")  # few, if any
     few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     kind = arrow_schema("doc_id long, tie long, start int, end int")

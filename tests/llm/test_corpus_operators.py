@@ -47,6 +47,26 @@ def test_repeated_strings_are_removed_to_the_byte(spark, monkeypatch, crowded):
     assert found == without_repeats(rows, 100)
 
 
+def test_copies_of_a_segment_are_sorted_once_even_if_the_filter_is_full(spark, monkeypatch):
+    rng = random.Random(12)
+    def own(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+    passage, around = own(150), [(own(60), own(60)) for _ in range(3)]
+    rows = [(i, own(50) + a + passage + b) for i in range(200) for a, b in [around[i % 3]]]
+    real = suffixes.repeated_strings
+
+    def checked(segment, anchor, first, length):
+        assert len({(s, a, f[-1]) for s, a, f in zip(segment, anchor, first)}) == len(segment), "copies are sorted together"
+        return real(segment, anchor, first, length)
+
+    monkeypatch.setattr(suffixes, "repeated_strings", checked)
+    monkeypatch.setattr(suffixes, "bitmap", lambda keys: np.full(1 << 24, 255, dtype=np.uint8))
+    same = [(None, own(30) + around[0][0] + passage + own(40))] * 100
+    docs = spark.createDataFrame(rows + same, TEXTS).repartition(4)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in suffixes.without_repeats(docs).where("doc_id IS NOT NULL").collect()}
+    assert found == without_repeats(rows, 100)
+
+
 def test_equal_rows_and_rows_without_id(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(None, text), (6, text), (6, text), (7, text)], TEXTS)
