@@ -130,7 +130,8 @@ def taken(docs: DataFrame, *, block: int = 64, seed: int = 7) -> DataFrame:
 def mixture(docs: DataFrame, *, block: int = 64, seed: int = 7) -> DataFrame:
     """The mix as documents with the columns of ``docs``: a document taken twice comes as two rows.
 
-    Where only some blocks of a document come once more, that row holds the words of those blocks.
+    Where only some blocks of a document are taken, each run of neighbouring blocks is a row, so that
+    no text joins words that stood apart.
     Rows that repeat both id and text count as one document.
     """
     spark = docs.sparkSession
@@ -144,8 +145,13 @@ def mixture(docs: DataFrame, *, block: int = 64, seed: int = 7) -> DataFrame:
     rows = texts.dropDuplicates(["_key"]).join(parts, texts["_key"].eqNullSafe(parts["_key"]))
     rows = rows.withColumn("_pass", F.explode(F.expr("sequence(1L, array_max(_parts.times))")))
     rows = rows.withColumn("_now", F.expr("filter(_parts, p -> p.times >= _pass)"))
+    # blocks that follow one another in the text stay together, others become rows of their own
+    starts = "filter(_now, (p, i) -> coalesce(get(_now, i - 1).first + get(_now, i - 1).words < p.first, true))"
+    ends = "filter(_now, (p, i) -> coalesce(get(_now, i + 1).first > p.first + p.words, true))"
+    rows = rows.withColumn("_runs", F.expr(f"zip_with({starts}, {ends}, (a, b) -> struct(a.first AS first, b.first + b.words - a.first AS words))"))
     words = F.regexp_extract_all("text", F.lit(f"([^{BLANK}]+[{BLANK}]*)"), F.lit(1))
-    some = F.array_join(F.flatten(F.transform("_now", lambda p: F.slice(F.col("_words"), (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    whole = F.expr("aggregate(_now, 0L, (n, p) -> n + p.words) = _size")
+    whole = F.expr("_runs[0].words = _size")
     rows = rows.withColumn("_words", F.when(whole, F.array().cast("array<string>")).otherwise(words))
-    return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(some)).select(*docs.columns)
+    some = F.transform("_runs", lambda r: F.array_join(F.slice("_words", (r["first"] + 1).cast("int"), r["words"].cast("int")), ""))
+    rows = rows.withColumn("_text", F.explode(F.when(whole, F.array("text")).otherwise(some)))
+    return rows.withColumn("text", F.col("_text")).select(*docs.columns)

@@ -172,6 +172,19 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixing.taken(docs.limit(0)).count() == mixing.mixture(docs.limit(0)).count() == 0
 
 
+def test_texts_of_the_mix_are_unbroken_and_add_up(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"{i}:{n}" for n in range(rng.randint(0, 400))), "hot" if i % 8 else "rare") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = {}
+    for r in mixing.mixture(docs, block=16).collect():
+        at = [int(w.split(":")[1]) for w in r.text.split()]
+        assert at == list(range(at[0], at[0] + len(at))) and r.text.split()[0].startswith(f"{r.doc_id}:")
+        words[r.doc_id] = words.get(r.doc_id, 0) + len(at)
+    taken = {r.doc_id: r.taken for r in mixing.taken(docs, block=16).collect() if r.taken}
+    assert words == taken and any(0 < n < len(rows[i][1].split()) for i, n in taken.items())
+
+
 def test_permutation_maps_one_to_one(spark):
     from pyspark.sql import functions as F
 
