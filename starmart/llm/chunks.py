@@ -1,9 +1,11 @@
 """Remove repeated passages found by content-defined chunks.
 
-A gear hash rolls over the bytes of a text; a chunk ends where the hash meets a pattern. The hash
-depends on the last few bytes only, so an insertion moves no later border and equal passages fall
-into equal chunks wherever they stand. A chunk whose digest has occurred before (smaller id, or
-earlier in the text) is a repeat; runs of repeats of some length are removed.
+A gear hash rolls over the bytes of a text; a border lies where the hash meets a pattern. The hash
+depends on the last few bytes only, so an insertion moves no later border and equal passages have
+equal borders wherever they stand. A chunk starts at every border and ends at the first one that is
+``CHUNK`` bytes away or more: borders are close, so that even short passages hold some, while chunks
+overlap and stay long enough to tell passages from common phrases. A chunk whose digest has occurred
+before (smaller id, or earlier in the text) is a repeat; runs of repeats of some length are removed.
 
 Only chunks that may repeat are ever compared as rows. Defined results: NULL and empty texts have no
 chunks and stay; a whole text that has occurred before is removed, unless it is very short.
@@ -23,17 +25,20 @@ from starmart.llm.repeats import cut_out, keyed, may_repeat, place, repeated_key
 #: A random number for each byte value.
 GEAR = np.random.default_rng(20_011).integers(0, 1 << 64, 256, dtype=np.uint64)
 
+#: Bytes of a chunk at least.
+CHUNK = 48
 
-def borders(data: bytes, least: int = 32, mean: int = 24, most: int = 512) -> list[int]:
-    """Ends of the chunks of ``data``: ``least`` bytes or more each, ``mean`` beyond that on average."""
+
+def borders(data: bytes, least: int = 12, mean: int = 12, most: int = 512) -> list[int]:
+    """Borders in ``data`` and its end: ``least`` bytes apart or more, ``mean`` beyond that on average."""
     if not data:
         return []
     rolled = GEAR[np.frombuffer(data, dtype=np.uint8)]
-    for step in (1, 2, 4, 8, 16):  # each doubling adds the bytes before, shifted: 32 bytes in all
+    for step in (1, 2, 4, 8):  # each doubling adds the bytes before, shifted: 16 bytes in all
         older = np.zeros_like(rolled)
         older[step:] = rolled[:-step] << np.uint64(step)
         rolled = rolled + older
-    ends = np.flatnonzero((rolled & np.uint64(0xFFFFFFFF)) < np.uint64((1 << 32) // mean)) + 1
+    ends = np.flatnonzero((rolled & np.uint64(0xFFFF)) < np.uint64((1 << 16) // mean)) + 1
     out, last = [], 0
     for end in [*ends.tolist(), len(data)]:
         while end - last > most:
@@ -45,12 +50,20 @@ def borders(data: bytes, least: int = 32, mean: int = 24, most: int = 512) -> li
     return out
 
 
+def spans(data: bytes) -> tuple[list[int], list[int]]:
+    """Starts and ends of the chunks of ``data``; a shorter text is one chunk."""
+    ends = np.array(borders(data), dtype=np.int64)
+    starts = np.append(0, ends[:-1])[: len(ends)]
+    starts = starts[(starts == 0) | (starts + CHUNK <= len(data))]
+    to = np.minimum(np.searchsorted(ends, starts + CHUNK), len(ends) - 1)
+    return starts.tolist(), ends[to].tolist()
+
+
 def _chunks(batch: pa.RecordBatch):
     """Document, start, end and digest of each chunk of a batch."""
     for row, text in enumerate(batch.column("text").to_pylist()):
         data = text.encode("utf-8", "surrogatepass")
-        ends = borders(data)
-        starts = [0, *ends[:-1]]
+        starts, ends = spans(data)
         yield row, starts, ends, [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts, ends)]
 
 

@@ -86,6 +86,17 @@ def test_chunks_find_a_shared_passage_wherever_it_stands(spark):
     assert gone[1] == gone[3] == gone[4] == gone[5] == 0 and 0.5 * len(passage) < gone[2] <= len(passage)
 
 
+def test_short_repeated_passages_are_found(spark):
+    rng = random.Random(4)
+    def own(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 6))) for _ in range(n))
+    passages = [own(51) for _ in range(300)]
+    rows = [(i, f"{own(30)} {p} {own(20)}") for i, p in enumerate(passages)] + [(1000 + i, f"{own(17)} {p} {own(40)}") for i, p in enumerate(passages)]
+    gone = {r.doc_id: r.n_removed for r in chunks.without_repeats(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert not any(gone[i] for i in range(300)) and all(gone[1000 + i] <= len(p) + 2 for i, p in enumerate(passages))
+    assert sum(gone[1000 + i] > 0 for i in range(300)) >= 297
+
+
 def test_near_duplicates_are_the_components_of_close_fingerprints(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
