@@ -1,9 +1,10 @@
 """Replace personal data and secrets in texts by surrogates.
 
-E-mail addresses, phone numbers, card and account numbers, IP addresses, access tokens and names that
-follow a title are found by pattern. Each gets a surrogate of its own type, drawn from a keyed hash:
+E-mail addresses, phone numbers in international and national form, card, account (IBAN) and social
+security numbers, IP addresses of both versions, access tokens and names that follow a title are found
+by pattern. Each gets a surrogate of its own type, drawn from a keyed hash:
 digits stay digits and letters stay letters of their script and case, punctuation stays in place, a
-card number that passes its checksum still does, and a given name keeps the gender of its title. One
+card or account number that passes its checksum still does, and a given name keeps the gender of its title. One
 value gets one surrogate wherever it occurs and however it is spaced, so references stay intact; two
 values never share one, and no surrogate is another value found in the texts: what collides is drawn
 again. All steps are DataFrame expressions; only the distinct values are ever compared.
@@ -24,11 +25,19 @@ MALE, FEMALE = "Mr|Herr|Señor|Monsieur|Signor|г-н", "Mrs|Ms|Miss|Frau|Señora
 NAME = rf"(?:{MALE}|{FEMALE})\b\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}])(?!\.\d)"
+HEXTET = "[0-9A-Fa-f]{1,4}"
+ADDRESS6 = rf"(?=[A-Fa-f:]*\d)(?:(?:{HEXTET}:){{7}}{HEXTET}|(?:{HEXTET}:){{1,7}}(?::{HEXTET}){{1,6}}|(?:{HEXTET}:){{1,7}}:)(?![\p{{L}}\p{{N}}])(?![:.][\p{{L}}\p{{N}}])"
 TOKEN = r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|ghp|xox[bp])[-_][A-Za-z0-9_-]{20,}|AKIA[0-9A-Z]{16})(?![\p{L}\p{N}])"
+#: In one piece, or in groups of four; only the first groups may be letters alone, as words can follow.
+ACCOUNT = r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=(?:[A-Z]{4} )?[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]*\d)[A-Z0-9]{1,3})?)(?![\p{L}\p{N}])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
 PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{L}\p{N}])"
+SOCIAL = r"\d{3}(?:-\d{2}-| \d{2} )\d{4}(?![\p{L}\p{N}])(?!-\d)"
+#: With a trunk code of 0 and nine digits or more; dates are left alone.
+NATIONAL = (r"(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=\(?0(?:[ ./)-]{0,2}\d){8})"
+            r"(?:\(0\d{1,4}\) ?\d{2,8}|0\d{1,4}[ ./-]\d{2,8}|0\d{8,10})(?:[ ./-]\d{2,8}){0,4}(?![\p{L}\p{N}])")
 #: Everything that is replaced. A find starts a word, so long runs of letters are tried once each.
-FOUND = rf"(?<![\p{{L}}\p{{N}}._%+-])(?:{EMAIL}|{ADDRESS}|{TOKEN}|{CARD}|{PHONE}|{NAME})"
+FOUND = rf"(?<![\p{{L}}\p{{N}}._%+-])(?:{EMAIL}|{ADDRESS}|{ADDRESS6}|{TOKEN}|{ACCOUNT}|{CARD}|{SOCIAL}|{PHONE}|{NATIONAL}|{NAME})"
 
 #: Characters that replace one another.
 CLASSES = [
@@ -36,6 +45,7 @@ CLASSES = [
     "àáâãäåæçèéêëìíîïðñòóôõö", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖ", "αβγδεζηθικλμνξοπρ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡ",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 ]
+CAPITALS = ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 #: Given names by gender and script.
 GIVEN = {
     ("male", False): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karim", "Louis", "Marco", "Nils", "Oscar", "Pablo"],
@@ -80,14 +90,24 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(numbered, F.lit(0), one) % 10
 
 
+def _rest97(account: Column) -> Column:
+    """A number modulo 97, its letters read as 10 to 35."""
+    def one(rest: Column, c: Column) -> Column:
+        return F.when(c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(account, ""), F.lit(0), one)
+
+
 def _kinds(found: DataFrame) -> DataFrame:
     """``found`` with the type of each value and its canonical form, equal for all its spellings."""
     v = F.col("value")
     kind = (F.when(v.contains("@"), "email").when(v.rlike(f"^(?:{NAME})$"), "name").when(v.rlike(f"^(?:{ADDRESS})$"), "address")
-            .when(v.rlike(f"^(?:{TOKEN})$"), "token").when(v.rlike(f"^(?:{CARD})$"), "card").otherwise("phone"))
+            .when(v.rlike(f"^(?:{ADDRESS6})$"), "address6").when(v.rlike(f"^(?:{TOKEN})$"), "token").when(v.rlike(f"^(?:{ACCOUNT})$"), "account")
+            .when(v.rlike(f"^(?:{CARD})$"), "card").when(v.rlike(f"^(?:{SOCIAL})$"), "social").otherwise("phone"))
     digits = F.regexp_replace(v, "[^0-9]", "")
     male = v.rlike(rf"^(?:{MALE})\b")
-    canonical = (F.when(F.col("kind") == "email", F.lower(v)).when(F.col("kind").isin("card", "phone"), digits)
+    canonical = (F.when(F.col("kind").isin("email", "address6"), F.lower(v)).when(F.col("kind").isin("card", "phone", "social"), digits)
+                 .when(F.col("kind") == "account", F.replace(v, F.lit(" "), F.lit("")))
                  .when(F.col("kind") == "name", F.concat(F.when(male, "male ").otherwise("female "), F.regexp_replace(v, r"^\S+ ", ""))).otherwise(v))
     return found.withColumn("kind", kind).withColumn("canonical", canonical)
 
@@ -107,6 +127,10 @@ def _surrogate(key: str) -> Column:
     checked = F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0")))) % 10).cast("string"))
     card = F.when(_luhn(value) == 0, checked).otherwise(digits)
     phone = F.concat(F.substring(value, 1, 1), _scrambled(F.expr("substring(canonical, 2)"), stream))  # a country or trunk code stays
+    country, own = F.substring(value, 1, 2), _scrambled(F.expr("substring(canonical, 5)"), stream, CAPITALS)
+    check = F.lpad((98 - _rest97(F.concat(own, country, F.lit("00")))).cast("string"), 2, "0")
+    account = F.concat(country, check, own)
+    address6 = _scrambled(value, stream, ["0123456789", "abcdef"])
     words = F.split(value, " ")
     family = F.element_at(words, -1)
     single = F.size(words) == 2
@@ -120,6 +144,7 @@ def _surrogate(key: str) -> Column:
              .when(value.rlike("^[0-9A-F]+$"), _scrambled(value, stream, ["0123456789ABCDEF"])).otherwise(digits))
     kind = F.col("kind")
     made = (F.when(kind == "email", email).when(kind == "address", address).when(kind == "card", card).when(kind == "phone", phone)
+            .when(kind == "account", account).when(kind == "address6", address6).when(kind == "social", digits)
             .when(kind == "name", name).otherwise(token))
     # where nearly all values of a form are taken, later attempts are longer
     return F.concat(made, F.when(F.col("attempt") > 8, again).otherwise(""))
@@ -144,9 +169,9 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
         drawn = stored(spark, drawn.select("kind", "canonical", "attempt", "new"), "pii-drawn")
     # back into the spelling found: digits go where digits were, letters take the case of what they replace
     v, new = F.col("value"), F.col("new")
-    digits = F.transform(F.split(v, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new, F.length(F.regexp_replace(F.substring(v, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c))
+    digits = F.transform(F.split(v, ""), lambda c, i: F.when(c.rlike("[0-9A-Z]"), F.substring(new, F.length(F.regexp_replace(F.substring(v, F.lit(1), i + 1), "[^0-9A-Z]", "")), F.lit(1))).otherwise(c))
     cased = F.transform(F.split(v, ""), lambda c, i: F.when(c != F.lower(c), F.upper(F.substring(new, i + 1, F.lit(1)))).otherwise(F.substring(new, i + 1, F.lit(1))))
-    spelt = (F.when((F.col("attempt") > 8) | F.col("kind").isin("token", "address"), new).when(F.col("kind") == "email", F.array_join(cased, ""))
+    spelt = (F.when((F.col("attempt") > 8) | F.col("kind").isin("token", "address"), new).when(F.col("kind").isin("email", "address6"), F.array_join(cased, ""))
              .when(F.col("kind") == "name", F.concat(F.regexp_extract(v, r"^(\S+ )", 1), new)).otherwise(F.array_join(digits, "")))
     return forms.join(drawn, ["kind", "canonical"]).select("value", "kind", spelt.alias("surrogate"))
 

@@ -164,6 +164,26 @@ def test_surrogates_keep_type_format_and_references(spark):
     assert pii.anonymized(docs.limit(0), key="k").count() == 0
 
 
+@pytest.mark.parametrize("form", [
+    "0171 2345678", "06 12 34 56 78", "(030) 1234567", "01712345678", "123-45-6789", "2001:db8:0:1:1:1:1:1", "2001:DB8::8a2e:370",
+    "fe80::12ab", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"])
+def test_forms_of_personal_data(spark, form):
+    """The numbers and addresses are made up or published examples."""
+    row = pii.anonymized(spark.createDataFrame([(1, f"It is {form}, OK.")], TEXTS), key="k").first()
+    new = row.text[6:-5]
+    assert row.n_replaced == 1 and row.text == f"It is {new}, OK." and new != form
+    assert [re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", x)) for x in (new, form)] == [re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", form))] * 2
+    if form[:2] in ("DE", "GB"):
+        account = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_dates_times_and_code_are_no_personal_data(spark):
+    text = "On 01.02.2024 12:30:45 or 05/06/2024 10:00, std::vector and a::b, 0.123456789, ISBN 0-306-4, room 0123."
+    row = pii.anonymized(spark.createDataFrame([(1, text)], TEXTS), key="k").first()
+    assert (row.text, row.n_replaced) == (text, 0)
+
+
 def test_mix_meets_targets_and_limits(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(["w"] * rng.randint(0, 300)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
