@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, chunks, forest, katz, mixing, pii, quartiles, simhash, suffixes, toxicity
+from starmart.llm import bpe, centroids, chunks, forest, katz, mixing, pii, quality, quartiles, simhash, suffixes, toxicity
 
 #: A text counts as toxic from this score on.
 TOXIC = 0.7
+#: A text counts as good from this score on.
+GOOD = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,17 @@ def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = katz.train(counted.where(~held_out))
     return katz.score(counted, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after five rounds of moving 40 centroids, in whole numbers."""
+    return centroids.clusters(_table(spark, folder, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the ids; the rest is marked held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = quality.train(docs, _table(spark, folder, "labels"), learn=~held_out)
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
