@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import strip
+
 
 def substrings(text: Column, max_len: Column | None = None) -> Column:
     """Distinct substrings of ``text`` (the empty string included), at most ``max_len`` long.
@@ -109,3 +111,20 @@ def match_label(
     cands = by_area.unionByName(by_parts)
     best = cands.groupBy("_label").agg(F.min_by("_value", F.struct("t", "o")).alias(out_col))
     return labels.join(best, labels[label_col] == best["_label"], "left").drop("_label")
+
+
+def match_spelling(names: DataFrame, name: str, lookup: DataFrame, lookup_name: str, values: list[str]) -> DataFrame:
+    """Every name with ``matches``, the number of lookup rows that spell it alike, and the ``values`` of that
+    row if there is just one, else NULL.
+
+    Spellings are alike when they are equal without outer white space and in lower case. The lookup is
+    aggregated by spelling before it is joined, so no name is multiplied.
+    """
+    def key(c: str) -> Column:
+        return F.lower(strip(c)).alias("_key")
+
+    rows = lookup.select(key(lookup_name), F.struct(*values).alias("_row"))
+    known = rows.groupBy("_key").agg(F.count("*").alias("matches"), F.min("_row").alias("_row"))
+    found = names.withColumn("_key", key(name)).join(known, "_key", "left")
+    single = F.when(F.col("matches") == 1, F.col("_row"))
+    return found.select(*names.columns, F.coalesce("matches", F.lit(0)).alias("matches"), *[single[v].alias(v) for v in values])

@@ -62,37 +62,22 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 def surrogate_key(df: DataFrame, name: str, order_by: list, work_dir: str | None = None) -> DataFrame:
     """Consecutive ids 1..N in the given order, with no global window over a large input.
 
-    The input is written once to the checkpoint folder. Rows are
-    range-partitioned and sorted on the order; each row's position in its
-    partition comes from ``monotonically_increasing_id``. The tagged rows are written once
-    as a table in the checkpoint folder (so a recomputation cannot move a row, and the
-    input is computed only once), partition sizes are summed into offsets over a table with
-    one row per partition, and offset plus position gives the id.
+    Rows are range-partitioned and sorted on the order, and written once below the checkpoint folder. A
+    row's id is its position in its Parquet file, which the reader supplies, plus the number of rows in
+    the files before it. The files stay as they are, so a recomputation can't move a row.
     """
     spark = df.sparkSession
-    base = work_dir or new_work_dir(spark, "keys")
-    path = f"{base}/{name}"
-    # Range partitioning samples its input in a separate job; materialise the input once
-    # so that job and the write do not both recompute the upstream plan.
-    df.write.mode("overwrite").parquet(f"{base}/{name}_input")
-    source = spark.read.parquet(f"{base}/{name}_input")
+    path = f"{work_dir or new_work_dir(spark, 'keys')}/{name}"
     orders = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    (
-        source.repartitionByRange(*orders)
-        .sortWithinPartitions(*orders)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-    tagged = spark.read.parquet(path)
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    # One row per partition.
-    keyed = tagged.join(F.broadcast(offsets), "_pid")
-    ident = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias(name)
-    return keyed.select(ident, *[F.col(c) for c in source.columns])
+    df.repartitionByRange(*orders).sortWithinPartitions(*orders).write.parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # A file name starts with the number of the partition that wrote it, then of the file within it.
+    before = Window.orderBy(F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int"), F.regexp_extract("_file", r"-c(\d+)", 1).cast("int")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per file.
+    keyed = rows.join(F.broadcast(offsets), "_file")
+    return keyed.select((F.col("_offset") + F.col("_row") + 1).cast("bigint").alias(name), *[F.col(c) for c in df.columns])
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Star-schema queries and cube navigation over the warehouse of a table folder.
 
 Each public function takes ``(spark, folder)`` and returns a DataFrame. The crash grain is
-the crash-type row; it pairs with the per-crash dimensions on ``crash_id``, and all of
-them share one hash partitioning of the clean crashes, so a query is one big shuffle
-followed by a partially aggregated group-by.
+the crash-type row. It pairs with the dimension rows of its crash inside the crash's record
+(see :mod:`starmart.plans.records`), so a query scans the crash table once, shuffles it once by
+crash id, and ends with a partially aggregated group-by.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import constants as C
 from starmart.functions import calendar as cal
-from starmart.functions.measures import decode_year, holiday_status, per_100k, priority_label
+from starmart.functions.measures import per_100k, priority_label
 from starmart.operators import olap
-from starmart.operators.relational import flags_to_rows, rate_by
+from starmart.operators.relational import rate_by
+from starmart.plans import warehouse
+from starmart.plans.records import GROUPS, answer, answers, crash_records, paired, questions, stored_records
 from starmart.plans.star import Star
 from starmart.sources import tables
 
@@ -24,93 +25,77 @@ def _rate_order(df: DataFrame, keys: list[str], by: str = "fatality_rate_per_100
     return df.orderBy(F.desc_nulls_last(by), *[F.asc_nulls_first(k) for k in keys])
 
 
-def _locations(star: Star) -> DataFrame:
-    return star.location_dimension.withColumnRenamed("location_id", "crash_id")
-
-
-def _vehicles(star: Star) -> DataFrame:
-    return star.vehicle_dimension.withColumnRenamed("vehicle_id", "crash_id")
-
-
 # ---------------------------------------------------------------- the eight star queries
 
 def fatality_rate_by_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     """Measures per involved vehicle type; a crash counts in every group it flags."""
-    s = Star(spark, folder)
-    pairs = s.crash_rows.join(_vehicles(s), "crash_id")
-    rows = flags_to_rows(pairs, [(label, col) for label, col in C.VEHICLE_GROUPS], "vehicle_type")
-    return _rate_order(rate_by(rows, ["vehicle_type"]), ["vehicle_type"])
+    return _rate_order(answer(crash_records(Star(spark, folder)), "fatality_rate_by_vehicle"), ["vehicle_type"])
 
 
 def fatality_rate_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Measures by age group and gender; a crash counts once in each group it touches."""
-    s = Star(spark, folder)
-    rows = s.crash_rows.join(s.person_groups, "crash_id")
-    return _rate_order(rate_by(rows, ["age_group", "gender"]), ["age_group", "gender"])
+    out = answer(crash_records(Star(spark, folder), persons=True), "fatality_rate_by_demographics")
+    return _rate_order(out, ["age_group", "gender"])
 
 
 def fatality_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Measures by the state of the crash location."""
-    s = Star(spark, folder)
-    rows = s.crash_rows.join(_locations(s).select("crash_id", "state"), "crash_id")
-    return _rate_order(rate_by(rows, ["state"]), ["state"])
+    return _rate_order(answer(crash_records(Star(spark, folder)), "fatality_rate_by_state"), ["state"])
 
 
 def fatalities_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Measures by time of day and weekday/weekend, each crash with its own time rows."""
-    s = Star(spark, folder)
-    rows = s.crash_rows.join(s.time_dimension.select("crash_id", "time_of_day", "day_of_week"), "crash_id")
-    return _rate_order(rate_by(rows, ["time_of_day", "day_of_week"]), ["time_of_day", "day_of_week"], "total_fatalities")
+    out = answer(crash_records(Star(spark, folder)), "fatalities_by_time_of_day")
+    return _rate_order(out, ["time_of_day", "day_of_week"], "total_fatalities")
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct crashes and summed fatalities per decoded crash year, oldest first."""
-    s = Star(spark, folder)
-    rows = s.crash_rows.select("crash_id", "number_fatalities", decode_year(F.col("crash_id")).alias("year"))
-    out = rows.groupBy("year").agg(
-        F.count_distinct("crash_id").alias("total_crashes"),
-        F.sum("number_fatalities").cast("bigint").alias("total_fatalities"),
-    )
-    return out.orderBy("year")
+    return answer(crash_records(Star(spark, folder)), "yearly_trend").drop("fatality_rate_per_100").orderBy("year")
 
 
 def fatalities_by_holiday(spark: SparkSession, folder: str) -> DataFrame:
     """Holiday periods (Christmas or Easter) against other days."""
-    s = Star(spark, folder)
-    rows = s.crash_rows.join(s.time_dimension.select("crash_id", "christmas_period", "easter_period"), "crash_id")
-    rows = rows.withColumn("holiday_status", holiday_status(F.col("christmas_period"), F.col("easter_period")))
-    return _rate_order(rate_by(rows, ["holiday_status"]), ["holiday_status"], "total_fatalities")
-
-
-def season_state_demographics_rows(s: Star) -> DataFrame:
-    """Crash rows joined to their season (by clean month), location and person groups."""
-    months = s.crashes.select("crash_id", cal.month_key("year", "month").alias("time_id")).distinct()
-    # Season rows are one per year-month of the window.
-    seasons = F.broadcast(s.season_dimension.select("time_id", "season"))
-    return (
-        s.crash_rows.join(months, "crash_id")
-        .join(_locations(s).select("crash_id", "state"), "crash_id")
-        .join(s.person_groups, "crash_id")
-        .join(seasons, "time_id")
-    )
+    out = answer(crash_records(Star(spark, folder)), "fatalities_by_holiday")
+    return _rate_order(out, ["holiday_status"], "total_fatalities")
+
+
+SEASON_GROUPS = ["season", "state", "age_group", "gender"]
 
 
 def fatality_rate_by_season_state_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures by season, state, age group and gender across four joined tables."""
-    keys = ["season", "state", "age_group", "gender"]
-    out = rate_by(season_state_demographics_rows(Star(spark, folder)), keys)
-    return _rate_order(out, keys)
+    """Measures by season, state, age group and gender; a crash counts in every group it touches."""
+    out = answer(crash_records(Star(spark, folder), persons=True), "fatality_rate_by_season_state_demographics")
+    return _rate_order(out, SEASON_GROUPS)
+
+
+def season_list(names: DataFrame) -> DataFrame:
+    """The seasons that a list names, in lower case, each once."""
+    return names.select(F.lower("season").alias("_season")).where("_season IS NOT NULL").distinct()
 
 
 def fatality_rate_by_clean_season(spark: SparkSession, folder: str, season_names: DataFrame | None = None) -> DataFrame:
     """The season/state/demographic measures for seasons named in a supplied list, matched
     without regard to case; the list filters the (small) aggregated result."""
-    keys = ["season", "state", "age_group", "gender"]
     names = season_names if season_names is not None else tables.season_names(spark, folder)
-    wanted = names.select(F.lower("season").alias("_season")).where(F.col("_season").isNotNull()).distinct()
-    out = rate_by(season_state_demographics_rows(Star(spark, folder)), keys)
-    kept = out.join(wanted, F.lower(out["season"]) == wanted["_season"], "left_semi")
-    return _rate_order(kept, keys)
+    out = answer(crash_records(Star(spark, folder), persons=True), "fatality_rate_by_season_state_demographics")
+    return _rate_order(out.join(season_list(names), F.lower("season") == F.col("_season"), "left_semi"), SEASON_GROUPS)
+
+
+def star_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the star once, then answer all eight star questions from the stored tables in one report.
+
+    Each stored table is read once: all questions are answered in one pass over the crash records. The
+    question by listed seasons repeats groups of the one by all seasons.
+    """
+    path = warehouse.store_star(spark, folder, out_dir)
+    found = answers(stored_records(warehouse.open_star(spark, path)), list(questions()))
+    listed = F.broadcast(season_list(tables.season_names(spark, folder)))  # no more rows than there are spellings of the seasons
+    by_season = F.col("question") == "fatality_rate_by_season_state_demographics"
+    names = F.array_compact(F.array("question", F.when(by_season & F.col("_season").isNotNull(), "fatality_rate_by_clean_season")))
+    report = found.join(listed, F.lower("season") == F.col("_season"), "left").withColumn("question", F.explode(names))
+    return report.select("question", *GROUPS, "total_crashes", "total_fatalities", "fatality_rate_per_100").orderBy(
+        "question", *[F.asc_nulls_first(c) for c in GROUPS])
 
 
 # ---------------------------------------------------------------- cube navigation
@@ -137,7 +122,7 @@ def rollup_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _location_pairs(s: Star) -> DataFrame:
-    return s.crash_rows.join(_locations(s), "crash_id")
+    return paired(crash_records(s), "crash_rows", "locations")
 
 
 def rollup_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,11 +139,10 @@ def drill_down_state_to_sa4(spark: SparkSession, folder: str, state: str = "NSW"
 
 def cube_state_crash_type_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Measures for every subset of state, crash type and time of day."""
-    s = Star(spark, folder)
-    rows = (
-        s.crash_rows.join(_locations(s).select("crash_id", "state"), "crash_id")
-        .join(s.time_dimension.select("crash_id", "time_of_day"), "crash_id")
-    )
+    records = crash_records(Star(spark, folder)).select(
+        "crash_rows", F.transform("locations", lambda p: F.struct(p["state"].alias("state"))).alias("states"),
+        F.transform("times", lambda t: F.struct(t["time_of_day"].alias("time_of_day"))).alias("times"))
+    rows = paired(records, "crash_rows", "states", "times")
     out = olap.cube(rows, ["state", "crash_type", "time_of_day"], "number_fatalities")
     return out.orderBy("grouping_mask", F.asc_nulls_first("state"), F.asc_nulls_first("crash_type"), F.asc_nulls_first("time_of_day"))
 
@@ -233,9 +217,7 @@ def first_month_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def fatality_rate_by_road_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Measures by posted speed limit text and national road type, each crash row paired
     with the road-condition rows of its own crash."""
-    s = Star(spark, folder)
-    roads = s.road_condition_dimension.withColumnRenamed("road_condition_id", "crash_id")
-    rows = s.crash_rows.join(roads, "crash_id")
+    rows = paired(crash_records(Star(spark, folder)), "crash_rows", "roads")
     return _rate_order(rate_by(rows, ["speed_limit", "road_type"]), ["speed_limit", "road_type"])
 
 

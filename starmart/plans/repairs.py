@@ -11,9 +11,10 @@ from starmart import constants as C
 from starmart.functions.text import CLOCK_PATTERN, repair_clock
 from starmart.operators import quality as Q
 from starmart.operators.clean import canonical_date, impute_group_median
+from starmart.operators.lookup import match_spelling
 from starmart.plans.star import Star
 from starmart.session import new_work_dir
-from starmart.sources import sinks
+from starmart.sources import reports, sinks, tables
 
 
 def impute_ages(df: DataFrame) -> DataFrame:
@@ -83,3 +84,14 @@ def repair_location_names(spark: SparkSession, folder: str, out_dir: str | None
     }
     sinks.write_quality_results(reports, f"{work}/reports")
     return sinks.repair_table(spark, path, fill_location_names, backup)
+
+
+def conform_lga_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Match every spelling of an LGA name in the crash records to its official area, so that the crashes of
+    one area can be counted together. Areas are compared without a bracketed ending such as `` (C)``."""
+    crashes, areas = tables.crashes(spark, folder), reports.lga_report(tables.report_lines(spark, folder))
+    names = crashes.where("lga_name IS NOT NULL").groupBy("lga_name").agg(F.count("*").alias("crash_rows"))
+    areas = areas.select(
+        F.regexp_replace("lga_name", r"\([^(]*\)\z", "").alias("area"), "lga_code", F.col("lga_name").alias("official_name"),
+        F.col("lga_population").alias("population"))
+    return match_spelling(names, "lga_name", areas, "area", ["lga_code", "official_name", "population"])

@@ -104,6 +104,12 @@ class Star:
         columns (year-months, labels, names), which then need no crash-id shuffle."""
         return clean_crash_rows(self.raw_crashes, self.first, self.last)
 
+    @cached_property
+    def person_rows_raw(self) -> DataFrame:
+        """Age group and gender of the persons dated in the window, whether or not their crash is known."""
+        rows = self.raw_persons.filter(in_year_window(F.col("year"), self.first, self.last))
+        return rows.select("crash_id", "age_group", "gender")
+
     @cached_property
     def crashes(self) -> DataFrame:
         return clean_crashes(self.raw_crashes, self.first, self.last)
@@ -230,75 +236,70 @@ class Star:
     def driver_dimension(self) -> DataFrame:
         return surrogate_key(self.driver_rows, "driver_id", ["crash_id", "road_user", "gender", "age", "age_group"])
 
-    @cached_property
-    def person_groups(self) -> DataFrame:
-        """Distinct (crash_id, age_group, gender) of the driver rows."""
-        return self.driver_rows.select("crash_id", "age_group", "gender").distinct()
-
     # ------------------------------------------------------------ small dimensions
 
     @cached_property
-    def population_dimension(self) -> DataFrame:
+    def population_rows(self) -> DataFrame:
+        """Remoteness labels with their population, before numbering."""
         labels = self.crash_rows_raw.select("remoteness_area").where(F.col("remoteness_area").isNotNull()).distinct()
         lookup = self.remoteness_lookup.withColumn("_order", F.col("state_order") * 100 + F.col("category_order"))
         matched = match_label(
             labels, "remoteness_area", lookup, "remoteness_area", "remoteness_category", "state", "population", "_order"
         )
-        rows = matched.select(
+        return matched.select(
             "remoteness_area",
             first_token(F.col("remoteness_area")).alias("state"),
             F.col("population").cast("double").alias("population"),
             provenance(F.col("population")).alias("data_source"),
         )
-        return surrogate_key(rows, "population_id", ["remoteness_area"])
 
     @cached_property
-    def lga_dimension(self) -> DataFrame:
+    def population_dimension(self) -> DataFrame:
+        return surrogate_key(self.population_rows, "population_id", ["remoteness_area"])
+
+    @cached_property
+    def lga_rows(self) -> DataFrame:
+        """LGA names with their population, before numbering."""
         names = (
             self.crash_rows_raw.select("lga_name")
             .where(F.col("lga_name").isNotNull() & (F.col("lga_name") != "Unknown"))
             .distinct()
         )
         matched = match_contains(names, "lga_name", self.lga_lookup, "lga_name", "lga_population", "line_no", out_col="population")
-        rows = matched.select(
+        return matched.select(
             "lga_name",
             F.col("population").cast("double").alias("population"),
             provenance(F.col("population")).alias("data_source"),
         )
-        return surrogate_key(rows, "lga_id", ["lga_name"])
+
+    @cached_property
+    def lga_dimension(self) -> DataFrame:
+        return surrogate_key(self.lga_rows, "lga_id", ["lga_name"])
 
     # ------------------------------------------------------------ keyed fact
 
     @cached_property
     def keyed_rows(self) -> DataFrame:
-        """The numbered fact rows with every column the keyed and star facts need."""
+        """The fact rows with every column the keyed and star facts need. Rows are numbered while they
+        are narrow; what is looked up for them is joined afterwards, so it is written only with the fact."""
         base = self.crashes.groupBy("crash_id", "crash_type", "number_fatalities").agg(
             F.min("month").alias("month"),
             F.min("lga_name").alias("lga_name"),
             F.min("remoteness_area").alias("remoteness_area"),
         )
-        rows = base.select(
-            "crash_id",
-            "crash_type",
-            F.col("number_fatalities").alias("fatalities"),
-            decode_year(F.col("crash_id")).alias("year"),
-            decode_state(F.col("crash_id")).alias("state"),
-            "month",
-            "lga_name",
-            "remoteness_area",
-        )
-        rows = attach_child_count(rows, self.driver_rows, "crash_id", "driver_count")
+        numbered = surrogate_key(base.withColumnRenamed("number_fatalities", "fatalities"), "fact_id", ["crash_id", "fatalities", "crash_type"])
+        rows = numbered.withColumns({"year": decode_year(F.col("crash_id")), "state": decode_state(F.col("crash_id"))})
         yearly = rows.groupBy("year").agg(
             F.count(F.lit(1)).alias("yearly_crash_count"),
             F.coalesce(F.sum("fatalities"), F.lit(0)).cast("bigint").alias("yearly_fatality_count"),
         )
+        rows = attach_child_count(rows, self.driver_rows, "crash_id", "driver_count")
         # One row per crash year.
         rows = rows.join(F.broadcast(yearly), "year", "left")
-        lga = self.lga_dimension.select("lga_name", "lga_id")
-        pop = self.population_dimension.select("remoteness_area", "population_id")
-        rows = rows.join(lga, "lga_name", "left")
-        rows = rows.join(pop, "remoteness_area", "left")
-        rows = rows.select(
+        rows = rows.join(self.lga_dimension.select("lga_name", "lga_id"), "lga_name", "left")
+        rows = rows.join(self.population_dimension.select("remoteness_area", "population_id"), "remoteness_area", "left")
+        return rows.select(
+            "fact_id",
             "crash_id",
             "year",
             "state",
@@ -313,7 +314,6 @@ class Star:
             "lga_id",
             "population_id",
         )
-        return surrogate_key(rows, "fact_id", ["crash_id", "fatalities", "crash_type"])
 
     @cached_property
     def keyed_fact(self) -> DataFrame:

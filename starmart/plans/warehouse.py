@@ -21,19 +21,23 @@ from starmart.sources import extracts, sinks, tables
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_crash_extract(spark: SparkSession, csv_path: str, out_path: str, skip_rows: int = 4) -> DataFrame:
+def ingest_crash_extract(spark: SparkSession, csv_path: str, out_path: str, skip_rows: int = 4, multiline: bool = True) -> DataFrame:
     """Read preamble CSV crash extracts, keep crashes dated 2001-2023 with ``-9`` counts as
-    NULL and exact repeats collapsed, write them as a table and return the written table."""
+    NULL and exact repeats collapsed, write them as a table and return the written table.
+
+    Files may have their columns in any order and lack involvement columns, which are NULL then; a file
+    that lacks another column is refused. Turn ``multiline`` off for large files without line breaks
+    in their values, so that each is split among tasks."""
     raw = extracts.read_extract(spark, csv_path, C.CRASH_TYPES, key="crash_id", skip_rows=skip_rows, columns=C.CRASH_COLUMNS,
-                                optional=[flag for flag, _ in C.VEHICLE_PRIORITY])
+                                optional=[flag for flag, _ in C.VEHICLE_PRIORITY], multiline=multiline)
     sinks.write_table(clean_crashes(raw), out_path)
     return spark.read.parquet(out_path)
 
 
-def ingest_fatality_extract(spark: SparkSession, csv_path: str, crashes: DataFrame, out_path: str, skip_rows: int = 4) -> DataFrame:
+def ingest_fatality_extract(spark: SparkSession, csv_path: str, crashes: DataFrame, out_path: str, skip_rows: int = 4, multiline: bool = True) -> DataFrame:
     """Read the preamble CSV person extract, keep 2001-2023 persons of clean crashes
     (repeats kept, ``-9`` ages NULL), write them as a table and return it."""
-    raw = extracts.read_extract(spark, csv_path, C.PERSON_TYPES, key="crash_id", skip_rows=skip_rows, columns=C.PERSON_COLUMNS)
+    raw = extracts.read_extract(spark, csv_path, C.PERSON_TYPES, key="crash_id", skip_rows=skip_rows, columns=C.PERSON_COLUMNS, multiline=multiline)
     sinks.write_table(clean_persons(raw, crashes), out_path)
     return spark.read.parquet(out_path)
 
@@ -102,17 +106,17 @@ def scrape_remoteness_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- builds
 
-def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | None = None) -> Star:
+def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | None = None, persons: bool = True) -> Star:
     """Write clean crashes and persons once, bucketed by ``crash_id``, and return a
     warehouse over them: every dimension then reads co-located buckets without a shuffle,
-    and the lineage back to the raw extracts is cut."""
+    and the lineage back to the raw extracts is cut. Without ``persons``, only crashes are read."""
     src = Star(spark, folder)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     import uuid
 
     # Unique per run, so the tables dropped and created here are always this run's own.
     tag = uuid.uuid4().hex[:16]
-    names = {label: f"{label}_{tag}" for label in ("clean_crashes", "clean_persons")}
+    names = {label: f"{label}_{tag}" for label in ("clean_crashes", *["clean_persons"] * persons)}
 
     def write(label: str) -> None:
         df = src.crashes if label == "clean_crashes" else src.persons
@@ -131,8 +135,8 @@ def bucketed_star(spark: SparkSession, folder: str, work: str, buckets: int | No
         spark.sql(f"DROP TABLE {name}")
     star.__dict__["crashes"] = stored["clean_crashes"]
     star.__dict__["crash_rows_raw"] = star.__dict__["crashes"]
-    star.__dict__["persons"] = stored["clean_persons"]
-    star.__dict__["report_lines"] = src.report_lines
+    if persons:
+        star.__dict__["persons"] = star.__dict__["person_rows_raw"] = stored["clean_persons"]
     return star
 
 
@@ -194,14 +198,62 @@ def build_keyed_fact(spark: SparkSession, folder: str, out_dir: str | None = Non
     return spark.read.parquet(path).select(*fact.columns)
 
 
-def stored_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    """Build and write the named warehouse tables; return them as read back."""
+STAR_TABLES = ["fact_table", *[name for name in WAREHOUSE_TABLES if name != "monthly_fact"]]
+
+
+def store_star(spark: SparkSession, folder: str, out_dir: str | None = None, parallel_jobs: int = 4) -> str:
+    """Write the keyed fact and its nine dimensions, each once; return the folder that holds them.
+
+    The LGA and population dimensions are built first, since the fact refers to their ids."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    work = out_dir or new_work_dir(spark, "star")
+    star = bucketed_star(spark, folder, work)
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(lambda name: getattr(star, name), ["lga_dimension", "population_dimension"]))
+        list(pool.map(lambda name: write_star_table(star.keyed_fact if name == "fact_table" else getattr(star, name), f"{work}/{name}", name), STAR_TABLES))
+    return work
+
+
+def open_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables of a stored star, by name."""
+    return {name: spark.read.parquet(f"{path}/{name}") for name in STAR_TABLES}
+
+
+def stored_tables(spark: SparkSession, folder: str, names: list[str], parallel_jobs: int = 4) -> dict[str, DataFrame]:
+    """Build and write the named warehouse tables; return them as read back, columns in their order."""
+    from concurrent.futures import ThreadPoolExecutor
+
     work = new_work_dir(spark, "tables")
-    star, out = bucketed_star(spark, folder, work), {}
-    for name in names:
-        write_star_table(getattr(star, name), f"{work}/{name}", name)
-        out[name] = spark.read.parquet(f"{work}/{name}")
-    return out
+    star = bucketed_star(spark, folder, work, persons="driver_dimension" in names)
+
+    def store(name: str) -> DataFrame:
+        table = getattr(star, name)
+        write_star_table(table, f"{work}/{name}", name)
+        return spark.read.parquet(f"{work}/{name}").select(*table.columns)
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        return dict(zip(names, pool.map(store, names)))
+
+
+def export_csv(tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write each table as headed CSV files below ``path``, read them back and compare.
+
+    One row per table: its columns, the rows read back, and ``changed_rows``, the rows (repeats counted)
+    that don't come back with all values equal; 0 for a faithful export."""
+    checks = []
+    for name, table in tables.items():
+        sinks.write_table(table, f"{path}/{name}", fmt="csv")
+        back = extracts.read_table(table.sparkSession, f"{path}/{name}", "csv", table.schema)
+        checks.append(table.sparkSession.range(1).select(
+            F.lit(name).alias("table_name"), F.array(*map(F.lit, back.columns)).alias("column_names"),
+            back.select(F.count("*")).scalar().alias("row_count"), table.exceptAll(back).select(F.count("*")).scalar().alias("changed_rows")))
+    return union_all(checks)
+
+
+def export_warehouse_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export every warehouse table as a headed CSV file set and prove that it reads back unchanged."""
+    return export_csv(stored_tables(spark, folder, WAREHOUSE_TABLES), out_dir or new_work_dir(spark, "csv"))
 
 
 def year_slice_from_stored_fact(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
@@ -252,16 +304,6 @@ def register_star_schema(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def register_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Register the raw input tables as views under their names."""
-    out = {}
-    for name in (tables.CRASHES, tables.PERSONS, tables.BASKETS, tables.REPORT_LINES, tables.SEASON_NAMES):
-        df = tables.table(spark, folder, name)
-        df.createOrReplaceTempView(name)
-        out[name] = df
-    return out
-
-
 __all__ = [
     "build_keyed_fact", "build_warehouse", "crash_type_dimension", "driver_dimension", "ingest_crash_extract",
     "ingest_fatality_extract", "lga_dimension", "location_dimension", "monthly_fact", "population_dimension",

@@ -3,14 +3,16 @@ source spelling, then records.
 
 Each file has its own header, so columns may stand in another order or be absent in some. The
 records are read by Spark's CSV source as all-string columns, and preamble and header lines are
-dropped by requiring the key column to be a whole number. Quotes inside quoted values are doubled. Nothing is skipped by record position, so
-the read splits freely across files and blocks.
+dropped by requiring the key column to be a whole number. Quotes inside quoted values are doubled.
+NULL (nothing between two commas) and empty text (a pair of quotes) stay apart.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart import constants as C
 from starmart.functions.text import normalize_header
+from starmart.sources.sinks import CSV
 
 
 def clean_column_names(names: list[str]) -> list[str]:
@@ -55,6 +58,20 @@ def conform(names: list[str], required: list[str], optional: list[str] = ()) ->
     return [c for c in list(required) + list(optional) if c in names]
 
 
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, multiline: bool = True, header: bool = True) -> DataFrame:
+    """CSV files with exactly the columns of ``schema``, in that order; a ``header`` must agree with it.
+
+    Spark's reader takes quoted empty text for whatever ``emptyValue`` says. That is a mark drawn anew
+    for each read, which no file can hold, so empty text can be told from NULL. With ``multiline``,
+    values may hold line breaks, but a file is read by one task.
+    """
+    mark = uuid.uuid4().hex
+    reader = spark.read.schema(schema).options(**CSV).option("header", header).option("emptyValue", mark)
+    rows = reader.option("enforceSchema", not header).option("multiLine", multiline).option("mode", "PERMISSIVE").csv(paths)
+    return rows.select(*[F.when(F.col(f"`{f.name}`") == mark, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                         if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in schema])
+
+
 def read_extract(
     spark: SparkSession,
     path: str,
@@ -63,35 +80,28 @@ def read_extract(
     skip_rows: int = 4,
     columns: list[str] | None = None,
     optional: list[str] = (),
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read preamble CSV extracts into typed, normalised columns.
 
     ``types`` gives the target type of each non-string column (``try_cast``, so junk
     becomes NULL). A column of ``columns`` that a file lacks is an error, unless it is one of
     ``optional``; then it is NULL there. Rows whose ``key`` is not a whole number are preamble or
-    header lines and are dropped. ``multiline`` is needed only when quoted values contain line breaks.
+    header lines and are dropped. Without ``multiline``, values can't hold line breaks, but large
+    files are split among tasks.
     """
     files = sorted(spark.read.text(path).inputFiles())
     if not files:
         raise FileNotFoundError(path)
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        by_header.setdefault(tuple(read_header(spark, file, skip_rows)), []).append(file)
+    with ThreadPoolExecutor(max_workers=16) as pool:  # one short job per file, side by side
+        for file, names in zip(files, pool.map(lambda f: tuple(read_header(spark, f, skip_rows)), files)):
+            by_header.setdefault(names, []).append(file)
     wanted = columns or list(dict.fromkeys(n for names in by_header for n in names))
     parts = []
     for names, group in by_header.items():
         present = conform(list(names), [c for c in wanted if columns and c not in optional], wanted)
-        raw = (
-            spark.read.schema(StructType([StructField(n, StringType(), True) for n in names]))
-            .option("header", "false")
-            .option("escape", '"')
-            .option("multiLine", str(multiline).lower())
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE")
-            .csv(group)
-        )
+        raw = read_csv(spark, group, StructType([StructField(n, StringType(), True) for n in names]), multiline, header=False)
         values = {c: F.col(c) if c in present else F.lit(None).cast("string") for c in wanted}
         parts.append(raw.filter(F.col(key).rlike(r"^[0-9]+$")).select(
             *[(v.try_cast(types[c]) if c in types else v).alias(c) for c, v in values.items()]))
@@ -99,9 +109,5 @@ def read_extract(
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """A stored table: parquet by default, or headed CSV with a schema."""
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    """A stored table: parquet by default, or headed CSV of the given ``schema``."""
+    return spark.read.parquet(path) if fmt == "parquet" else read_csv(spark, path, schema)

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: How CSV is written and read: quotes inside a value are doubled, backslashes are plain, white space is kept,
+#: a line ends with a newline only, NULL is nothing and empty text is a pair of quotes.
+CSV = {"header": "true", "escape": '"', "lineSep": "\n", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool = False, partition_by: list[str] | None = None) -> bool:
     """Overwrite a table at ``path``; CSV gets a header. With ``skip_empty`` an empty table
     is not written. Returns whether it was written."""
@@ -17,12 +22,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(**CSV).option("emptyValue", '""').csv(path)
     else:
         writer.format(fmt).save(path)
     return True
 
 
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions of a stored table that ``df`` has rows for; the files of others stay.
+
+    Each is replaced as a whole, so writing the same rows again changes nothing."""
+    df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def repair_table(spark: SparkSession, path: str, fn: Callable[[DataFrame], DataFrame], backup_path: str, fmt: str = "parquet") -> DataFrame:
     """Keep the prior version of a table as a snapshot, then replace the table with ``fn``
     applied to the snapshot. Reading the snapshot (not the target) makes the overwrite safe."""

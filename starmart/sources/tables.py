@@ -9,6 +9,7 @@ PERSONS = "fatality_extract"
 BASKETS = "baskets"
 REPORT_LINES = "report_lines"
 SEASON_NAMES = "season_names"
+DELIVERIES = "person_deliveries"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

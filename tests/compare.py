@@ -7,7 +7,7 @@ import decimal
 import math
 from pathlib import Path
 
-TABLES = ["crash_extract", "fatality_extract", "baskets", "report_lines", "season_names"]
+TABLES = ["crash_extract", "fatality_extract", "person_deliveries", "baskets", "report_lines", "season_names"]
 
 
 def _norm(v):
