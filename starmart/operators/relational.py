@@ -22,9 +22,6 @@ def attach_child_count(parent: DataFrame, child: DataFrame, key: str, name: str,
 
 # ---------------------------------------------------------------- aggregates
 
-def distinct(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    return (df.select(*cols) if cols else df).distinct()
-
 
 def period_totals(df: DataFrame, keys: list[str], measure: str, count_name: str, sum_name: str) -> DataFrame:
     """Rows and summed measure (NULLs as 0) per period."""
@@ -34,10 +31,6 @@ def period_totals(df: DataFrame, keys: list[str], measure: str, count_name: str,
     )
 
 
-def monthly_totals(crashes: DataFrame, measure: str = "fatalities") -> DataFrame:
-    return period_totals(crashes, ["year", "month"], measure, "monthly_crash_count", "monthly_fatality_count")
-
-
 def rate_by(df: DataFrame, keys: list, measure: str = "number_fatalities") -> DataFrame:
     """The standard measures per group: rows, summed measure and deaths per 100 rows."""
     return df.groupBy(*keys).agg(
@@ -46,12 +39,6 @@ def rate_by(df: DataFrame, keys: list, measure: str = "number_fatalities") -> Da
     ).withColumn("fatality_rate_per_100", per_100(F.col("total_fatalities"), F.col("total_crashes")))
 
 
-def count_distinct(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
-    """Exact distinct count, NULLs excluded."""
-    agg = F.count_distinct(col).alias(f"distinct_{col}")
-    return df.groupBy(*by).agg(agg) if by else df.agg(agg)
-
-
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Frequency of each non-NULL value."""
     return df.where(F.col(col).isNotNull()).groupBy(col).count()
@@ -92,9 +79,6 @@ def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFr
 
 # ---------------------------------------------------------------- order, limits, sets
 
-def sort(df: DataFrame, keys: list) -> DataFrame:
-    return df.orderBy(*keys)
-
 
 def top_values(df: DataFrame, col: str, k: int, count_name: str = "count") -> DataFrame:
     """The ``k`` most frequent non-NULL values, ties by value; with their rank."""
@@ -111,12 +95,6 @@ def flags_to_rows(df: DataFrame, flags: list[tuple[str, str]], label: str, yes:
     return df.withColumn(label, F.explode(hits))
 
 
-def orphan_keys(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL child keys absent from the parent."""
-    keys = child.select(key).where(F.col(key).isNotNull()).distinct()
-    return keys.join(parent.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-
-
 def project(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
     """Select, rename and reorder in one step: a list keeps those columns in that order, a
     dict maps source column to output name."""

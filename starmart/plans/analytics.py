@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar as cal
-from starmart.functions.measures import per_100k, priority_label
+from starmart.functions.measures import decode_year, per_100k, priority_label
 from starmart.operators import olap
 from starmart.operators.relational import rate_by
 from starmart.plans import warehouse
@@ -51,7 +51,10 @@ def fatalities_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct crashes and summed fatalities per decoded crash year, oldest first."""
-    return answer(crash_records(Star(spark, folder)), "yearly_trend").drop("fatality_rate_per_100").orderBy("year")
+    rows = Star(spark, folder).crash_rows.groupBy("crash_id").agg(F.sum("number_fatalities").alias("deaths"))
+    out = rows.groupBy(decode_year(F.col("crash_id")).alias("year")).agg(
+        F.count("*").alias("total_crashes"), F.sum("deaths").cast("bigint").alias("total_fatalities"))
+    return out.orderBy("year")
 
 
 def fatalities_by_holiday(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,13 @@ def top_rules(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def one_hot_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported baskets as a sparse item matrix: the numbers of the items in each basket, with
-    items numbered in sorted order."""
+    """The exported baskets as a sparse item matrix: the numbers of the items in each basket, as
+    ``basket_item_numbers`` gives them."""
     baskets = tables.baskets(spark, folder)
     return M.one_hot(baskets, M.item_numbers(baskets), "basket_id", keep=["crash_id"])
+
+
+def basket_item_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of the exported baskets with its number, in sorted order from 1: the columns of
+    the item matrix by name."""
+    return M.item_numbers(tables.baskets(spark, folder)).select("item_id", "item")

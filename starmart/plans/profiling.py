@@ -12,6 +12,7 @@ from starmart.operators import quality as Q
 from starmart.operators.clean import group_medians
 from starmart.operators.relational import top_values
 from starmart.plans.star import Star
+from starmart.session import new_work_dir
 from starmart.sources import tables
 
 RAW_TABLES = (tables.CRASHES, tables.PERSONS, tables.BASKETS)
@@ -186,13 +187,16 @@ def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: fact and driver counts, top states, busiest year and month, failed checks.
 
     The fact rows are reduced once to counts per (decoded year, decoded state, month), a
-    table bounded by the calendar and the state codes; every figure but the distinct
-    crash count is read off that small table."""
+    table bounded by the calendar and the state codes. It is stored, and every figure but the
+    distinct crash count is read off it."""
     s = Star(spark, folder)
     fact = s.crashes.groupBy("crash_id", "crash_type", "number_fatalities").agg(F.min("month").alias("month"))
     small = fact.groupBy(
         decode_year(F.col("crash_id")).alias("year"), decode_state(F.col("crash_id")).alias("state"), "month"
     ).agg(F.count(F.lit(1)).alias("n"))
+    path = new_work_dir(spark, "fact-counts")
+    small.write.parquet(path)
+    small = spark.read.parquet(path)
     by_state = small.where(F.col("state").isNotNull()).groupBy("state").agg(F.sum("n").alias("n"))
     top3 = by_state.orderBy(F.desc("n"), "state").limit(3)
     top_states = top3.select(
@@ -246,7 +250,6 @@ def warehouse_quality_report(spark: SparkSession, folder: str, out_dir: str | No
     and top five values, in long form. The warehouse is built and stored first and the stored
     tables are profiled, so each profiling pass reads a written table instead of rebuilding it."""
     from starmart.plans.warehouse import bucketed_star, write_warehouse
-    from starmart.session import new_work_dir
 
     work = out_dir or new_work_dir(spark, "quality-report")
     write_warehouse(bucketed_star(spark, folder, work), work)

@@ -30,7 +30,8 @@ def gathered(parts: list[DataFrame], sets: list[str]) -> DataFrame:
     Adds ``crashes``, the number of crash rows, and ``deaths``, their sum, NULL if no row states any.
     Ids without a crash row (persons of unknown crashes) are left out.
     """
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # nearly every crash has one row, so combining before the shuffle would cost more than it saves
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition("crash_id")
     records = rows.groupBy("crash_id").agg(*[F.collect_set(c).alias(c) for c in sets]).where(F.size("crash_rows") > 0)
     deaths = F.aggregate("crash_rows", F.lit(None).cast("bigint"), lambda sum_, row: F.coalesce(sum_ + row["number_fatalities"], sum_, row["number_fatalities"].cast("bigint")))
     return records.select("*", F.size("crash_rows").cast("bigint").alias("crashes"), deaths.alias("deaths"))

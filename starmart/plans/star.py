@@ -19,7 +19,7 @@ from starmart.functions.measures import decode_state, decode_year, provenance
 from starmart.functions.text import first_token, in_year_window, normalize_time, parse_year
 from starmart.operators.clean import impute_group_median
 from starmart.operators.lookup import match_contains, match_label
-from starmart.operators.relational import attach_child_count, surrogate_key
+from starmart.operators.relational import attach_child_count, period_totals, surrogate_key
 from starmart.sources import reports, tables
 
 
@@ -205,10 +205,7 @@ class Star:
         rows = self.crashes.select(
             "crash_id", "state", F.col("number_fatalities").alias("fatalities"), "year", "month"
         ).distinct()
-        totals = rows.groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("monthly_crash_count"),
-            F.coalesce(F.sum("fatalities"), F.lit(0)).cast("bigint").alias("monthly_fatality_count"),
-        )
+        totals = period_totals(rows, ["year", "month"], "fatalities", "monthly_crash_count", "monthly_fatality_count")
         # One row per year-month of the 23-year window.
         joined = rows.join(F.broadcast(totals), ["year", "month"], "left")
         return joined.select(
@@ -289,10 +286,7 @@ class Star:
         )
         numbered = surrogate_key(base.withColumnRenamed("number_fatalities", "fatalities"), "fact_id", ["crash_id", "fatalities", "crash_type"])
         rows = numbered.withColumns({"year": decode_year(F.col("crash_id")), "state": decode_state(F.col("crash_id"))})
-        yearly = rows.groupBy("year").agg(
-            F.count(F.lit(1)).alias("yearly_crash_count"),
-            F.coalesce(F.sum("fatalities"), F.lit(0)).cast("bigint").alias("yearly_fatality_count"),
-        )
+        yearly = period_totals(rows, ["year"], "fatalities", "yearly_crash_count", "yearly_fatality_count")
         rows = attach_child_count(rows, self.driver_rows, "crash_id", "driver_count")
         # One row per crash year.
         rows = rows.join(F.broadcast(yearly), "year", "left")

@@ -292,3 +292,13 @@ def test_report_statistics_of_empty_and_single_values(spark):
     rep = {(r.column_name, r.metric): r.value for r in Q.generate_report(df, "t").collect()}
     assert float(rep[("x", "mean")]) == 1.0 and rep[("x", "stddev")] is None
     assert rep[("y", "mean")] is None and rep[("y", "distinct_count")] == "0"
+
+
+def test_item_numbers_name_the_columns_of_the_matrix(spark, sf0001):
+    from starmart.plans import mining
+    from starmart.sources import tables
+
+    names = {r.item_id: r.item for r in mining.basket_item_numbers(spark, sf0001).collect()}
+    assert sorted(names) == list(range(1, len(names) + 1)) and list(names[i] for i in sorted(names)) == sorted(names.values())
+    items = {r.basket_id: set(r["items"] or []) - {None} for r in tables.baskets(spark, sf0001).collect()}
+    assert {r.basket_id: {names[i] for i in r.item_ids} for r in mining.one_hot_baskets(spark, sf0001).collect()} == items

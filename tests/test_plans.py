@@ -39,5 +39,12 @@ def test_dice_pushes_state_filter_and_prunes_columns(spark, sf0001):
 
 
 def test_state_query_reads_only_needed_columns(spark, sf0001):
-    text = analytics.fatality_rate_by_state(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "time_of_day" not in text and "speed_limit" not in text
+    plan = analytics.fatality_rate_by_state(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and not [line for line in scans if "time_of_day" in line or "speed_limit" in line]
+
+
+@pytest.mark.parametrize("query", LAZY_QUERIES[:8] + [analytics.cube_state_crash_type_time_of_day, analytics.rollup_geography], ids=lambda q: q.__name__)
+def test_star_queries_scan_the_crash_table_once(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation [" in line and "heavy_rigid_truck_involvement" in line]) == 1

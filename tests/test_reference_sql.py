@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import analytics, mining, profiling, repairs, warehouse
+from starmart.plans import analytics, mining, persons, profiling, repairs, warehouse
 from starmart.plans.reference_sql import all_sql
 from tests.compare import same_rows
 
@@ -27,7 +27,9 @@ QUERIES = {
         "frequent_itemsets", "association_rules", "association_rules_low_support", "top_rules", "build_transactions",
         "mine_association_rules")},
     **{n: getattr(repairs, n) for n in (
-        "repair_driver_ages", "age_repair_audit", "repair_time_values", "date_validity", "repair_location_names")},
+        "repair_driver_ages", "age_repair_audit", "repair_time_values", "date_validity", "repair_location_names", "conform_lga_names")},
+    **{n: getattr(persons, n) for n in (
+        "merge_person_deliveries", "person_history", "reconcile_fatality_counts", "settle_crash_versions")},
     **{n: getattr(warehouse, n) for n in ("build_warehouse", "register_star_schema")},
     "warehouse_summary": profiling.warehouse_summary,
 }
@@ -46,7 +48,8 @@ def test_matches_reference_sql(spark, sf001, name):
 ODD_CHECKS = [
     "driver_dimension", "population_dimension", "lga_dimension", "build_keyed_fact", "fatality_rate_by_state",
     "fatality_rate_by_clean_season", "rollup_geography", "decode_crash_ids", "association_rules_low_support",
-    "mine_association_rules", "table_completeness", "missing_patterns",
+    "mine_association_rules", "table_completeness", "missing_patterns", "merge_person_deliveries", "person_history",
+    "reconcile_fatality_counts", "settle_crash_versions", "conform_lga_names",
 ]
 
 
