@@ -157,21 +157,33 @@ class Encoder:
         self.vocabulary = Vocabulary(file_text)
         self.words: dict[str, list[int]] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.said: dict[str, tuple[int, str, str]] = {}
 
     def stretches(self, batch: list[str]) -> list[list[str]]:
         """Each text cut at white space, every stretch known afterwards."""
         cut = [[s for s in BLANKS.split(t) if s] if SEPARATORS.search(t) else t.split() for t in batch]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.words.clear()
-        known, words = self.known, self.words
-        new = {s: self.vocabulary.split(s) for s in set().union(*cut) if s not in known}
+        if len(self.known) > REMEMBERED:  # what is used again is taken over, so only rare stretches are forgotten
+            self.earlier, self.known, self.words, self.said = self.known, {}, {}, {}
+        known, words, earlier = self.known, self.words, self.earlier
+        unknown = [s for s in set().union(*cut) if s not in known]
+        known.update({s: earlier[s] for s in unknown if s in earlier})
+        new = {s: self.vocabulary.split(s) for s in unknown if s not in known}
         todo = list({w for parts in new.values() for w in parts if isinstance(w, str) and w not in words})
         words.update(zip(todo, self.vocabulary.encode_words(todo) if todo else []))
         for s, parts in new.items():
             known[s] = tuple(i for w in parts for i in (words[w] if isinstance(w, str) else (w,)))
         return cut
 
+    def spoken(self, stretches: list[str]) -> list[tuple[int, str, str]]:
+        """For each known stretch: how many tokens it has, their ids and the tokens themselves, joined by blanks."""
+        said, known, name = self.said, self.known, self.vocabulary.tokens
+        for s in stretches:
+            if s not in said:
+                ids = known[s]
+                said[s] = len(ids), " ".join(map(str, ids)), " ".join([name[i] for i in ids])
+        return [said[s] for s in stretches]
+
 
 _ENCODERS: dict[str, Encoder] = {}
 
@@ -244,14 +256,10 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def digests(batch: pa.RecordBatch):
         encoder = _encoder(tables.value)
-        name = encoder.vocabulary.tokens
         counts, of_ids, of_text = [], [], []
         for part in _slices(texts(batch)):
-            cut = encoder.stretches(part)
-            said = {s: (len(ids), " ".join(map(str, ids)), " ".join([name[i] for i in ids]))
-                    for s in set().union(*cut) for ids in (encoder.known[s],)}
-            for stretches in cut:
-                rows = [said[s] for s in stretches]
+            for stretches in encoder.stretches(part):
+                rows = encoder.spoken(stretches)
                 counts.append(sum([r[0] for r in rows]))
                 of_ids.append(hashlib.sha256(" ".join([r[1] for r in rows]).encode()).hexdigest())
                 of_text.append(hashlib.sha256(" ".join([r[2] for r in rows]).encode()).hexdigest())

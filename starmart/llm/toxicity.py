@@ -65,11 +65,11 @@ def examples(docs: DataFrame, toxic: DataFrame, positives: int, unlabelled: int)
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, *, steps: int = 400,
-        rate: float = 0.05, shrink: float = 0.02, least: int = 3, most: int = 50_000) -> Model:
+        rate: float = 0.05, shrink: float = 0.02, least: int = 3) -> Model:
     """Minimise the non-negative positive-unlabelled risk of a linear model by gradient steps.
 
     Features are those in at least ``least`` toxic texts that are more frequent among toxic than
-    among unlabelled texts, at most ``most``; ``shrink`` is the weight of the absolute-value penalty.
+    among unlabelled texts; ``shrink`` is the weight of the absolute-value penalty.
     """
     if not positive or not unlabelled or not prior:
         return Model(np.zeros(0, np.int64), np.zeros(0), -50.0)
@@ -78,9 +78,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         return np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=SPACE)
 
     p, u = frequency(positive), frequency(unlabelled)
-    lift = p / len(positive) - u / len(unlabelled)
     chosen = np.flatnonzero((p >= min(least, max(1, len(positive) // 10))) & (p * len(unlabelled) > 2 * u * len(positive)))
-    chosen = np.sort(chosen[np.argsort(-lift[chosen], kind="stable")][:most])
     at = np.full(SPACE, -1, dtype=np.int64)
     at[chosen] = np.arange(len(chosen))
 
@@ -114,29 +112,33 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return Model(chosen[kept], weights[kept], bias)
 
 
-class _Weights(dict):
-    """The weight of each word, worked out when first asked for."""
+class _Known(dict):
+    """The features of each word that have a weight, worked out when first asked for."""
 
-    def __init__(self, model: Model) -> None:
-        self.known = dict(zip(model.features.tolist(), model.weights.tolist()))
+    def __init__(self, weights: dict[int, float]) -> None:
+        self.weights = weights
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) > REMEMBERED:
             self.clear()
-        self[word] = w = sum([self.known.get(f, 0.0) for f in set(features(word))])
-        return w
+        self[word] = found = tuple([f for f in features(word) if f in self.weights])
+        return found
 
 
 def _scorer(docs: DataFrame, model: Model):
-    """A function from texts to scores, for use inside tasks."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # as many weights as the fit allows at most
-    cache: dict[str, _Weights] = {}
+    """A function from texts to scores, for use inside tasks.
+
+    As in training, a feature counts once in a text, however many of its words share it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a weight for each hashed feature at most
+    cache: dict[str, _Known] = {}
 
     def scores(said: list[str]) -> np.ndarray:
-        if "weights" not in cache:
-            cache["weights"] = _Weights(shared.value)
-        weights = cache["weights"]
-        total = [shared.value.bias + sum([weights[w] for w in set(WORDS.findall(t.lower()))]) for t in said]
+        if "known" not in cache:
+            cache["known"] = _Known(dict(zip(shared.value.features.tolist(), shared.value.weights.tolist())))
+        known, weights = cache["known"], cache["known"].weights
+        found = [set().union(*[known[w] for w in set(WORDS.findall(t.lower()))]) for t in said]
+        total = [shared.value.bias + sum([weights[f] for f in sorted(fs)]) for fs in found]
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
     return scores

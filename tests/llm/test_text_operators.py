@@ -99,3 +99,20 @@ def test_every_backoff_distribution_adds_up_to_one(spark):
     assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(1, 7), (2, 5), (2, 5), (3, 1), (4, 1)]
     assert len({r.score for r in rows if r.doc_id == 2}) == 1
     assert katz.score(counted.limit(0), katz.train(counted.limit(0))).count() == 0
+
+
+def test_toxicity_scores_are_those_of_the_trained_function(spark):
+    rng = random.Random(8)
+    stems = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(30)]
+    words = [s + e for s in stems for e in ("", "en", "er", "ung")]  # words that share beginnings
+    rows = [(i, " ".join(rng.choices(words[:24] if i % 5 == 0 else words[20:], k=rng.randint(0, 80)))) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    weight = dict(zip(model.features.tolist(), model.weights.tolist()))
+    got = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    for i, text in [*rows, (900, ""), (901, "")]:
+        total = model.bias + sum(weight.get(f, 0.0) for f in toxicity.text_features(text).tolist())
+        assert abs(got[i] - 1 / (1 + np.exp(-total))) < 1e-9
+    kept = {r.doc_id for r in toxicity.without_toxic(docs, model, 0.7).collect()}
+    assert kept == {i for i, s in got.items() if s < 0.7} and 900 in kept and len(kept) < len(got)
