@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import analytics, mining, persons, profiling, repairs, warehouse
+from starmart.plans import accounts, analytics, mining, persons, profiling, repairs, warehouse
 from starmart.plans.reference_sql import all_sql
 from tests.compare import same_rows
 
@@ -32,6 +32,7 @@ QUERIES = {
         "merge_person_deliveries", "person_history", "reconcile_fatality_counts", "settle_crash_versions")},
     **{n: getattr(warehouse, n) for n in ("build_warehouse", "register_star_schema")},
     "warehouse_summary": profiling.warehouse_summary,
+    "rejected_rows": accounts.rejected_rows,
 }
 
 
@@ -49,7 +50,7 @@ ODD_CHECKS = [
     "driver_dimension", "population_dimension", "lga_dimension", "build_keyed_fact", "fatality_rate_by_state",
     "fatality_rate_by_clean_season", "rollup_geography", "decode_crash_ids", "association_rules_low_support",
     "mine_association_rules", "table_completeness", "missing_patterns", "merge_person_deliveries", "person_history",
-    "reconcile_fatality_counts", "settle_crash_versions", "conform_lga_names",
+    "reconcile_fatality_counts", "settle_crash_versions", "conform_lga_names", "rejected_rows",
 ]
 
 
