@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from starmart import constants as C
-from starmart.functions.text import in_year_window, parse_year
 
 
 def group_medians(df: DataFrame, value: str, group: str) -> DataFrame:
