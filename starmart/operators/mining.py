@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from starmart import constants as C
 from starmart.functions.measures import priority_label, to_items
 from starmart.operators.relational import surrogate_key
+from starmart.session import new_work_dir
+from starmart.sources.sinks import write_table
 
 
 def basket_items(items: Column) -> Column:
@@ -141,3 +143,33 @@ def top_rules(rules: DataFrame, n: int, k: int = 10) -> DataFrame:
     # At most k rows.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "antecedents", "consequents", "support", "confidence", "lift")
+
+
+def raising_patterns(baskets: DataFrame, flag: str, min_support=0.01, items_col: str = "items") -> DataFrame:
+    """Item sets that raise the share of flagged baskets above that of each of their proper subsets,
+    the empty set (all baskets) included, and lie in at least ``min_support`` of the baskets.
+
+    Returns ``items`` (sorted ascending), ``n`` and ``flagged`` (baskets holding them all), ``share``
+    of flagged ones and its ``lift`` over that of all baskets.
+
+    A set with an above-average share that lies in a part of all baskets lies in at least the same
+    part of the flagged ones, and so do its subsets. So both counts come from itemsets frequent in
+    their own kind of basket, and what is compared afterwards grows with the number of frequent
+    sets, not with the baskets. Without flagged baskets there is no pattern."""
+    data = baskets.select(basket_items(F.col(items_col)).alias("items"), F.coalesce(flag, F.lit(False)).alias("hit"))
+    n, hits = data.agg(F.count("*"), F.count_if("hit")).first()
+    every = frequent_itemsets(data, min_support, n=n).select("items", F.col("freq").alias("n"))
+    hit = frequent_itemsets(data.where("hit"), min_support, n=hits).select("items", F.col("freq").alias("flagged"))
+    sets = every.join(hit, "items").where(_wide(F.col("flagged")) * _wide(F.lit(n)) > _wide(F.col("n")) * _wide(F.lit(hits)))
+    # mined once, read twice below
+    path = new_work_dir(baskets.sparkSession, "frequent-sets")
+    write_table(sets, path)
+    sets = baskets.sparkSession.read.parquet(path)
+
+    masks = sets.where(F.size("items") >= 2).select("*", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("_mask"))
+    parts = masks.select("items", "n", "flagged", F.filter("items", lambda x, i: F.getbit(F.col("_mask"), i) == 1).alias("part"))
+    smaller = sets.select(F.col("items").alias("part"), F.col("n").alias("part_n"), F.col("flagged").alias("part_flagged"))
+    matched = parts.join(smaller, "part").where(_wide(F.col("part_flagged")) * _wide(F.col("n")) >= _wide(F.col("flagged")) * _wide(F.col("part_n")))
+    share = F.col("flagged") / F.col("n")
+    return sets.join(matched.select("items"), "items", "left_anti").select(
+        "items", "n", "flagged", share.alias("share"), (share / F.lit(hits / n if hits else 1.0)).alias("lift"))

@@ -1,13 +1,15 @@
 """Operators on small hand-made tables with their edge cases."""
 
 import itertools
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from starmart.operators import quality as Q
 from starmart.operators.clean import impute_group_median
 from starmart.operators.lookup import match_contains, match_label, substrings
-from starmart.operators.mining import association_rules, frequent_itemsets, top_rules
+from starmart.operators.mining import association_rules, frequent_itemsets, raising_patterns, top_rules
 from starmart.operators.relational import first_per_key, flags_to_rows, surrogate_key
 from starmart.sources import reports
 
@@ -302,3 +304,18 @@ def test_item_numbers_name_the_columns_of_the_matrix(spark, sf0001):
     assert sorted(names) == list(range(1, len(names) + 1)) and list(names[i] for i in sorted(names)) == sorted(names.values())
     items = {r.basket_id: set(r["items"] or []) - {None} for r in tables.baskets(spark, sf0001).collect()}
     assert {r.basket_id: {names[i] for i in r.item_ids} for r in mining.one_hot_baskets(spark, sf0001).collect()} == items
+
+
+def test_raising_patterns_beat_every_part(spark):
+    rng = random.Random(3)
+    rows = [([x for x in (rng.choice("ab"), rng.choice("cde"), rng.choice(["f", "g", None]), "always") if x or rng.random() < 0.5], rng.random() < 0.2) for _ in range(400)]
+    rows += [(["a", "c", "f"], True)] * 30 + [(None, True), ([], None), (["a", "a"], False)]
+    sets = [(frozenset(x for x in items or [] if x), bool(hit)) for items, hit in rows]
+    every = {frozenset(c) for items, _ in sets for k in range(len(items) + 1) for c in itertools.combinations(items, k)}
+    counts = {s: (sum(s <= items for items, _ in sets), sum(hit for items, hit in sets if s <= items)) for s in every}
+    share = {s: Fraction(hits, n) for s, (n, hits) in counts.items()}
+    want = {tuple(sorted(s)): counts[s] for s in every if s and counts[s][0] * 20 >= len(rows) and all(share[s] > share[t] for t in every if t < s)}
+    baskets = spark.createDataFrame(rows, "items array<string>, hit boolean")
+    got = raising_patterns(baskets, "hit", 0.05).collect()
+    assert {tuple(r["items"]): (r.n, r.flagged) for r in got} == want and len(got) == len(want) > 3
+    assert raising_patterns(baskets.where("NOT hit"), "hit").count() == raising_patterns(baskets.limit(0), "hit").count() == 0

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import accounts, analytics, mining, persons, profiling, repairs, warehouse
+from starmart.plans import accounts, analytics, mining, persons, profiling, repairs, severity, warehouse
 from starmart.plans.reference_sql import all_sql
 from tests.compare import same_rows
 
@@ -33,6 +33,7 @@ QUERIES = {
     **{n: getattr(warehouse, n) for n in ("build_warehouse", "register_star_schema")},
     "warehouse_summary": profiling.warehouse_summary,
     "rejected_rows": accounts.rejected_rows,
+    "severity_patterns": severity.severity_patterns,
 }
 
 
@@ -51,6 +52,7 @@ ODD_CHECKS = [
     "fatality_rate_by_clean_season", "rollup_geography", "decode_crash_ids", "association_rules_low_support",
     "mine_association_rules", "table_completeness", "missing_patterns", "merge_person_deliveries", "person_history",
     "reconcile_fatality_counts", "settle_crash_versions", "conform_lga_names", "rejected_rows",
+    "severity_patterns",
 ]
 
 
