@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
@@ -48,6 +49,11 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """The rows of ``docs`` as a struct ``row`` beside further columns, whose names then can't clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[value.alias(name) for name, value in columns.items()])
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The strings of a column, NULL as the empty string."""
     return [t or "" for t in batch.column(column).to_pylist()]

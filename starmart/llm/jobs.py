@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,11 @@ def anonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates are drawn from: ``spark.starmart.surrogateKey``, or a fixed one."""
-    return spark.conf.get("spark.starmart.surrogateKey", "surrogates")
+    """The secret that surrogates are drawn from: ``spark.starmart.surrogateKey``.
+
+    Where it isn't set, each call draws a new one, so surrogates can't be traced back but differ between runs.
+    """
+    return spark.conf.get("spark.starmart.surrogateKey", None) or secrets.token_hex(16)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

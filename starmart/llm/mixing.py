@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import stored
+from starmart.llm.batches import packed, stored
 
 BLANK = r"\x20\x09-\x0D"
 #: Documents whose sizes are summed up in one window.
@@ -138,20 +138,19 @@ def mixture(docs: DataFrame, *, block: int = 64, seed: int = 7) -> DataFrame:
     sizes = stored(spark, sized(docs).dropDuplicates(["doc_id", "tie"]), "sizes")
     goals = stored(spark, targets(sizes), "targets")
     parts = _overlaps(_placed(sizes), goals, block, seed).groupBy("doc_id", "tie", "size").agg(
-        F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("_parts"))
-    parts = parts.select(F.struct("doc_id", "tie").alias("_key"), "_parts", F.col("size").alias("_size"))
-    texts = docs.withColumn("_key", F.struct(F.col("doc_id").cast("long").alias("doc_id"),
-                                             F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("tie")))
-    rows = texts.dropDuplicates(["_key"]).join(parts, texts["_key"].eqNullSafe(parts["_key"]))
-    rows = rows.withColumn("_pass", F.explode(F.expr("sequence(1L, array_max(_parts.times))")))
-    rows = rows.withColumn("_now", F.expr("filter(_parts, p -> p.times >= _pass)"))
+        F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("parts"))
+    parts = parts.select(F.struct("doc_id", "tie").alias("mixed"), "parts", "size")
+    texts = packed(docs, key=F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("tie")))
+    rows = texts.dropDuplicates(["key"]).join(parts, F.col("key").eqNullSafe(F.col("mixed")))
+    rows = rows.withColumn("pass", F.explode(F.expr("sequence(1L, array_max(parts.times))")))
+    rows = rows.withColumn("now", F.expr("filter(parts, p -> p.times >= pass)"))
     # blocks that follow one another in the text stay together, others become rows of their own
-    starts = "filter(_now, (p, i) -> coalesce(get(_now, i - 1).first + get(_now, i - 1).words < p.first, true))"
-    ends = "filter(_now, (p, i) -> coalesce(get(_now, i + 1).first > p.first + p.words, true))"
-    rows = rows.withColumn("_runs", F.expr(f"zip_with({starts}, {ends}, (a, b) -> struct(a.first AS first, b.first + b.words - a.first AS words))"))
-    words = F.regexp_extract_all("text", F.lit(f"([^{BLANK}]+[{BLANK}]*)"), F.lit(1))
-    whole = F.expr("_runs[0].words = _size")
-    rows = rows.withColumn("_words", F.when(whole, F.array().cast("array<string>")).otherwise(words))
-    some = F.transform("_runs", lambda r: F.array_join(F.slice("_words", (r["first"] + 1).cast("int"), r["words"].cast("int")), ""))
-    rows = rows.withColumn("_text", F.explode(F.when(whole, F.array("text")).otherwise(some)))
-    return rows.withColumn("text", F.col("_text")).select(*docs.columns)
+    starts = "filter(now, (p, i) -> coalesce(get(now, i - 1).first + get(now, i - 1).words < p.first, true))"
+    ends = "filter(now, (p, i) -> coalesce(get(now, i + 1).first > p.first + p.words, true))"
+    rows = rows.withColumn("runs", F.expr(f"zip_with({starts}, {ends}, (a, b) -> struct(a.first AS first, b.first + b.words - a.first AS words))"))
+    words = F.regexp_extract_all("row.text", F.lit(f"([^{BLANK}]+[{BLANK}]*)"), F.lit(1))
+    whole = F.expr("runs[0].words = size")
+    rows = rows.withColumn("words", F.when(whole, F.array().cast("array<string>")).otherwise(words))
+    some = F.transform("runs", lambda r: F.array_join(F.slice("words", (r["first"] + 1).cast("int"), r["words"].cast("int")), ""))
+    rows = rows.withColumn("text", F.explode(F.when(whole, F.array("row.text")).otherwise(some)))
+    return rows.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

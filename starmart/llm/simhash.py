@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import map_arrow, stored, texts
+from starmart.llm.batches import map_arrow, packed, stored, texts
 from starmart.llm.components import components, forest, local_labels
 
 #: Files up to this length are compared by shifting the sorted column against itself.
@@ -147,7 +147,6 @@ def representatives(docs: DataFrame, *, words: int = 4, distance: int = 4, block
     """The rows of ``docs`` that stay when one document of each group is kept, the one of smallest id."""
     groups = near_duplicates(docs, words=words, distance=distance, blocks=blocks)
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "tie")).alias("_key"))
-    key = F.struct(F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text"))
-    keys = first.select(F.col("_key.col1").alias("_none"), F.col("_key.col2").alias("_id"), F.col("_key.tie").alias("_tie"))
-    rows = docs.withColumns({"_none": key["col1"], "_id": key["col2"], "_tie": key["col3"]})
-    return rows.join(keys, ["_none", "_id", "_tie"], "left_semi").dropDuplicates(["_none", "_id", "_tie"]).select(*docs.columns)
+    keys = first.select(F.col("_key.col1").alias("none"), F.col("_key.col2").alias("id"), F.col("_key.tie").alias("tie"))
+    rows = packed(docs, none=F.col("doc_id").isNull(), id=F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), tie=F.xxhash64("text"))
+    return rows.join(keys, ["none", "id", "tie"], "left_semi").dropDuplicates(["none", "id", "tie"]).select("row.*")

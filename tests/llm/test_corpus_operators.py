@@ -222,3 +222,39 @@ def test_permutation_maps_one_to_one(spark):
     for n in (1, 2, 7, 1000):
         got = [r[0] for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit("k"))).collect()]
         assert sorted(got) == list(range(n))
+
+
+def test_names_keep_their_families_and_never_take_real_ones(spark):
+    """All persons and numbers are made up for this test."""
+    short = [c + v for c in "BCDFGHJKLMNPRSTVWZ" for v in "aeiou"]
+    rows = [(1, "Mr John Smith came. Mr Smith sat."), (2, "Mrs Smith left."), (3, "John Smith, Dr Jane Doe and Prof. Ada Byron; Mary O'Brien"), (4, "Dr. Doe")]
+    docs = spark.createDataFrame(rows + [(10 + i, f"Mr {name}") for i, name in enumerate(short)], TEXTS)
+    new = {r.doc_id: r.text for r in pii.anonymized(docs, key="k").collect()}
+    first = re.fullmatch(r"Mr (\w+) (\w+) came\. Mr (\w+) sat\.", new[1])
+    third = re.fullmatch(r"(\w+) (\w+), Dr (\w+) (\w+) and Prof\. (\w+) (\w+); (\w+) (\w'\w+)", new[3])
+    family = new[2].split()[1]
+    assert first[2] == first[3] == third[2] == family != "Smith" and third[1] == first[1] != "John" and new[4] == f"Dr. {third[4]}"
+    assert third[3] in pii.GIVEN["female", False] and not {"Jane", "Doe", "Ada", "Byron", "Mary", "O'Brien"} & set(third.groups())
+    families = [new[10 + i].split()[1] for i in range(len(short))]
+    assert len({*families, family}) == len(short) + 1 and not set(families) & set(short)
+
+
+@pytest.mark.parametrize(("before", "form"), [
+    ("tel ", "555-0134"), ("Passport no. ", "C01234567"), ("lives at ", "12 Old Mill Road"), ("born ", "1980-02-29"), ("date of birth: ", "31.12.1979"), ("born on ", "12/31/1979")])
+def test_what_only_its_surroundings_tell(spark, before, form):
+    """The numbers, dates and addresses are made up."""
+    row = pii.anonymized(spark.createDataFrame([(1, f"{before}{form}, OK.")], TEXTS), key="k").first()
+    new = row.text[len(before): -5]
+    assert row.n_replaced == 1 and row.text == f"{before}{new}, OK." and new != form
+    assert re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", new)) == re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", form))
+
+
+def test_columns_of_any_name_pass_through(spark):
+    """The address is made up."""
+    names = ["_a", "_b", "_new", "_id", "_none", "_tie", "_key", "_size", "_text", "row", "a", "b", "new", "tie", "key", "parts", "size"]
+    rows = [(i, f"Mail x{i}@example.com " + "word " * 40, "s", *range(len(names))) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    for done in (pii.anonymized(docs, key="k").drop("n_replaced"), simhash.representatives(docs), mixing.mixture(docs)):
+        assert done.columns == docs.columns
+        found = done.collect()
+        assert found and all([r[n] for n in names] == list(range(len(names))) for r in found)
