@@ -158,13 +158,20 @@ def _given(stream: Column) -> Column:
     return out
 
 
-def _surrogate(key: str) -> Column:
-    """A surrogate for ``canonical`` of type ``kind``; another one for each ``attempt``."""
+def _drawn(values: DataFrame, key: str) -> DataFrame:
+    """``values`` with a surrogate ``new`` for ``canonical`` of type ``kind``; another one for each ``attempt``."""
     secret, value, again = F.lit(key), F.col("canonical"), F.col("attempt").cast("string")
-    stream = _stream(secret, F.col("kind"), value, again)
+    label = F.regexp_replace(F.substring_index(value, "@", -1), r"\.[^.]*$", "")
+    # columns of their own, as every character draws from them
+    values = values.withColumns({"stream": _stream(secret, F.col("kind"), value, again), "label": label})
+    values = values.withColumn("host", F.when(F.col("kind") == "email", _stream(secret, F.lit("host"), F.col("label"))))
+    return values.withColumn("new", _surrogate(secret)).drop("stream", "label", "host")
+
+
+def _surrogate(secret: Column) -> Column:
+    value, again, stream = F.col("canonical"), F.col("attempt").cast("string"), F.col("stream")
     host = F.substring_index(value, "@", -1)  # one host stays one host
-    label = F.regexp_replace(host, r"\.[^.]*$", "")
-    email = F.concat(_scrambled(F.substring_index(value, "@", 1), stream), F.lit("@"), _scrambled(label, _stream(secret, F.lit("host"), label)),
+    email = F.concat(_scrambled(F.substring_index(value, "@", 1), stream), F.lit("@"), _scrambled(F.col("label"), F.col("host")),
                      F.regexp_extract(host, r"(\.[^.]*)$", 1))
     address = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (_draw(stream, i) % F.when(i == 0, 223).otherwise(256) + F.when(i == 0, 1).otherwise(0)).cast("string")), ".")
     digits = _scrambled(value, stream)
@@ -201,7 +208,7 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
     spark = found.sparkSession
     forms = stored(spark, _kinds(found.select("value").distinct()), "pii-forms")
     values = forms.select("kind", "canonical").distinct()
-    drawn = stored(spark, values.withColumn("attempt", F.lit(0)).withColumn("new", _surrogate(key)), "pii-drawn")
+    drawn = stored(spark, _drawn(values.withColumn("attempt", F.lit(0)), key), "pii-drawn")
     same = W.partitionBy("kind", "new").orderBy("attempt", "canonical")
     given = F.col("kind").isin("male", "female", "birth")
     while True:
@@ -212,9 +219,9 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
         latest = checked.agg(F.max("attempt"), F.max("again")).first()
         if not latest[1]:
             break
-        attempt = F.when(F.col("again"), F.lit(latest[0] + 1)).otherwise(F.col("attempt"))
-        drawn = checked.withColumn("attempt", attempt).withColumn("new", F.when(F.col("again"), _surrogate(key)).otherwise(F.col("new")))
-        drawn = stored(spark, drawn.select("kind", "canonical", "attempt", "new"), "pii-drawn")
+        # only what collided is drawn again
+        more = _drawn(checked.where("again").select("kind", "canonical", F.lit(latest[0] + 1).alias("attempt")), key)
+        drawn = stored(spark, checked.where("NOT again").select("kind", "canonical", "attempt", "new").unionByName(more), "pii-drawn")
     # back into the spelling found: digits go where digits were, letters take the case of what they replace
     v, new = F.col("said"), F.col("new")
     digits = F.transform(F.split(v, ""), lambda c, i: F.when(c.rlike("[0-9A-Z]"), F.substring(new, F.length(F.regexp_replace(F.substring(v, F.lit(1), i + 1), "[^0-9A-Z]", "")), F.lit(1))).otherwise(c))
