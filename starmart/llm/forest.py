@@ -3,9 +3,16 @@
 Each tree splits the space again and again: two vectors of a node are drawn, and the others fall to
 the side of the one they lie closer to. The trees are fitted to a bounded sample of vectors, then
 every vector is sent down every tree. A query descends all trees at once through one priority queue,
-the most promising unopened branch first, until it has opened its share of leaves; the vectors in
+the most promising unopened branch first, until it has opened its number of leaves; the vectors in
 those leaves are ranked by their exact inner product in double precision.
 
+A large inner product is no small distance, as long vectors have large products with everything. So one
+coordinate is added that gives all vectors the length of the longest, and then the two agree.
+
+How many leaves a query opens is measured: the true neighbours of a fixed number of vectors are looked up
+among all rows, and as many leaves are opened as it takes to find the wanted part of them. Vectors that
+form clusters need few; vectors without any structure need many, and no index can spare them that.
+
 Equal vectors are indexed once, with as many of their smallest ids as a result can hold. Vectors that
 are NULL, empty, zero or hold NULL or non-finite components, or that differ in length from the first,
 take no part. Rows that repeat an id and vector count once.
@@ -14,6 +21,7 @@ take no part. Rows that repeat an id and vector count once.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,22 +79,70 @@ def leaves(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return -1 - at
 
 
-def search(trees: list[Tree], margins: list[list[float]], share: int) -> list[tuple[int, int]]:
+def search(trees: list[Tree], far: list[list[float]], most: int) -> list[tuple[int, int]]:
     """The leaves (tree, leaf) that one query opens, given its distance from every hyperplane."""
-    queue = [(-np.inf, t, 0 if m else -1) for t, m in enumerate(margins)]
+    queue = [(-np.inf, t, 0 if m else -1) for t, m in enumerate(far)]
     heapq.heapify(queue)
     found: list[tuple[int, int]] = []
-    while queue and len(found) < share:
-        far, t, node = heapq.heappop(queue)
+    while queue and len(found) < most:
+        border, t, node = heapq.heappop(queue)
         while node >= 0:
-            m, (left, right) = margins[t][node], trees[t].children[node].tolist()
+            m, (left, right) = far[t][node], trees[t].children[node].tolist()
             near, other = (right, left) if m > 0 else (left, right)
-            heapq.heappush(queue, (max(far, abs(m)), t, other))  # as far as the farthest border crossed
+            heapq.heappush(queue, (max(border, abs(m)), t, other))  # as far as the farthest border crossed
             node = near
         found.append((t, -1 - node))
     return found
 
 
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors with a coordinate more that gives all the same length, scaled to 1."""
+    rest = longest**2 - np.einsum("ij,ij->i", vectors, vectors)
+    return np.column_stack([vectors, np.sqrt(np.maximum(rest, 0))]) / longest
+
+
+def margins(trees: list[Tree], queries: np.ndarray) -> list[np.ndarray]:
+    """Distance of each query from every hyperplane of each tree."""
+    unit = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
+    return [unit @ t.normals.T - t.offsets for t in trees]
+
+
+def leaves_needed(trees: list[Tree], queries: np.ndarray, asked: np.ndarray, near: np.ndarray, recall: float) -> int:
+    """How many leaves queries have to open to find the part ``recall`` of their neighbours.
+
+    Row ``i`` of ``near`` (lifted) is a true neighbour of query ``asked[i]``.
+    """
+    most = sum(len(t.normals) + 1 for t in trees)
+    cells, far, opened = np.stack([leaves(t, near) for t in trees]), margins(trees, queries), []
+    for q in np.unique(asked):
+        order = {cell: n for n, cell in enumerate(search(trees, [m[q].tolist() for m in far], most), 1)}
+        opened += [min(order[t, c] for t, c in enumerate(own)) for own in cells[:, asked == q].T.tolist()]
+    return int(np.quantile(opened, recall, method="higher")) if opened else 1
+
+
+def _true_neighbours(rows: DataFrame, firsts: np.ndarray, probes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` rows of largest inner product for each probe, itself left out: probe numbers and vectors."""
+    kind = arrow_schema("probe int, score double, vector array<double>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, best = np.zeros((len(probes), 0)), np.zeros((len(probes), 0, probes.shape[1]))
+        for batch in batches:
+            x, own = _matrix(batch.column("vector")), batch.column("first").to_numpy()
+            new = np.where(own == firsts[:, None], -np.inf, probes @ x.T)
+            top = np.argsort(-new, axis=1)[:, :k]
+            scores = np.concatenate([scores, np.take_along_axis(new, top, 1)], axis=1)
+            best = np.concatenate([best, x[top]], axis=1)
+            top = np.argsort(-scores, axis=1)[:, :k]
+            scores, best = np.take_along_axis(scores, top, 1), np.take_along_axis(best, top[:, :, None], 1)
+        probe, at = np.nonzero(scores > -np.inf)
+        yield record_batch(kind, [probe, scores[probe, at], list(best[probe, at])])
+
+    found = rows.select("first", "vector").mapInArrow(run, "probe int, score double, vector array<double>")
+    found = found.withColumn("n", F.row_number().over(W.partitionBy("probe").orderBy(F.desc("score")))).where(F.col("n") <= k)
+    found = found.select("probe", "vector").toArrow()  # k rows for each of a fixed number of probes
+    return found.column("probe").to_numpy(), _matrix(found.column("vector")) if found.num_rows else probes[:0]
+
+
 def _valid(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector`` (doubles) of the rows that take part."""
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
@@ -102,12 +158,12 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
-               trees: int = 8, leaf: int = 200, sample: int = 20_000, share: float = 0.15, seed: int = 11) -> DataFrame:
+               trees: int = 8, leaf: int = 100, sample: int = 20_000, recall: float = 0.95, probes: int = 200, seed: int = 11) -> DataFrame:
     """The ``k`` vectors nearest to each query, itself left out: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``sample`` bounds the vectors that each tree is fitted to, ``leaf`` the part of them in one leaf,
-    and ``share`` is the part of all leaves that a query opens, at least three per tree: more finds more. Every vector is
-    indexed. Ties go to the smaller id.
+    ``sample`` bounds the vectors that each tree is fitted to, ``leaf`` the part of them in one leaf.
+    Queries open as many leaves as ``probes`` vectors need to find the part ``recall`` of their true
+    neighbours. Every vector is indexed. Ties go to the smaller id.
     """
     spark = vectors.sparkSession
     rows = _valid(vectors, id_column, vector_column)
@@ -117,25 +173,29 @@ def neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column
     rows = stored(spark, rows.select("vector", "ids", F.col("ids")[0].alias("first")), "vectors")
     asked = _valid(queries, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector"))
 
-    picked = rows.orderBy(F.xxhash64("first", F.lit(seed)), "first").limit(sample).select("vector").toArrow()
+    picked = rows.orderBy(F.xxhash64("first", F.lit(seed)), "first").limit(sample).select("first", "vector").toArrow()
     random = np.random.default_rng(seed)
-    space = _matrix(picked.column(0)) if picked.num_rows else np.zeros((0, 1))
+    space = _matrix(picked.column("vector")) if picked.num_rows else np.zeros((0, 1))
+    size, longest = rows.agg(F.count("*"), F.sqrt(F.max(F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x * x)))).first()
     asked = asked.where(F.size("vector") == space.shape[1])
-    forest = spark.sparkContext.broadcast([grow(space, leaf, random) for _ in range(trees)])  # bounded by the sample
-    parts = rows.count() // sample + 1  # leaves of a large table are shared out over so many groups
+    grown = [grow(lifted(space, longest or 1.0), leaf, random) for _ in range(trees)]
+    tried = space[:probes]
+    asked_by, near = _true_neighbours(rows, picked.column("first").to_numpy()[:probes], tried, k) if len(tried) else (np.zeros(0, int), space)
+    most = leaves_needed(grown, tried, asked_by, lifted(near, longest or 1.0), recall)
+    forest = spark.sparkContext.broadcast(grown)  # bounded by the sample
+    parts = size // sample + 1  # leaves of a large table are shared out over so many groups
 
     def file(batch: pa.RecordBatch):
         x = _matrix(batch.column("vector"))
-        cells = np.stack([leaves(t, x) for t in forest.value])
+        cells = np.stack([leaves(t, lifted(x, longest)) for t in forest.value])
         at = np.tile(np.arange(len(x)), len(cells))
         return (np.repeat(np.arange(len(cells)), len(x)), cells.reshape(-1), batch.column("first").to_numpy()[at] % parts,
                 batch.column("first").take(pa.array(at)), batch.column("vector").take(pa.array(at)))
 
     def ask(batch: pa.RecordBatch):
         x = _matrix(batch.column("vector"))
-        margins = [x @ t.normals.T - t.offsets for t in forest.value]
-        most = max(3 * trees, round(share * sum(len(t.normals) + 1 for t in forest.value)))
-        out = [(t, n, p, i) for i in range(len(x)) for t, n in search(forest.value, [m[i].tolist() for m in margins], most) for p in range(parts)]
+        far = margins(forest.value, x)
+        out = [(t, n, p, i) for i in range(len(x)) for t, n in search(forest.value, [m[i].tolist() for m in far], most) for p in range(parts)]
         tree, cell, part, at = zip(*out)
         return tree, cell, part, batch.column("id").take(pa.array(at)), batch.column("vector").take(pa.array(at))
 
