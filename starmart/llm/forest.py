@@ -33,6 +33,10 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import arrow_schema, map_arrow, record_batch, stored
 
 
+#: Neighbouring leaves of a tree that are searched together, so that a query travels once for all of them.
+TOGETHER = 64
+
+
 @dataclass(frozen=True)
 class Tree:
     """Inner nodes with a hyperplane each; a child below zero is leaf ``-1 - child``."""
@@ -188,36 +192,47 @@ def neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column
     def file(batch: pa.RecordBatch):
         x = _matrix(batch.column("vector"))
         cells = np.stack([leaves(t, lifted(x, longest)) for t in forest.value])
-        at = np.tile(np.arange(len(x)), len(cells))
-        return (np.repeat(np.arange(len(cells)), len(x)), cells.reshape(-1), batch.column("first").to_numpy()[at] % parts,
+        at, cells = np.tile(np.arange(len(x)), len(cells)), cells.reshape(-1)
+        return (np.repeat(np.arange(trees), len(x)), cells // TOGETHER, batch.column("first").to_numpy()[at] % parts, cells,
                 batch.column("first").take(pa.array(at)), batch.column("vector").take(pa.array(at)))
 
     def ask(batch: pa.RecordBatch):
         x = _matrix(batch.column("vector"))
         far = margins(forest.value, x)
-        out = [(t, n, p, i) for i in range(len(x)) for t, n in search(forest.value, [m[i].tolist() for m in far], most) for p in range(parts)]
-        tree, cell, part, at = zip(*out)
-        return tree, cell, part, batch.column("id").take(pa.array(at)), batch.column("vector").take(pa.array(at))
-
-    filed = map_arrow(rows.select("first", "vector"), file, "tree int, leaf int, part long, first long, vector array<double>")
-    opened = map_arrow(asked.select("id", "vector"), ask, "tree int, leaf int, part long, id long, vector array<double>")
+        out: dict[tuple[int, int, int], list[int]] = {}
+        for i in range(len(x)):
+            for t, n in search(forest.value, [m[i].tolist() for m in far], most):
+                out.setdefault((t, n // TOGETHER, i), []).append(n)
+        tree, branch, at, opened = zip(*[(*key, own) for key, own in out.items() for _ in range(parts)])
+        part = list(range(parts)) * len(out)
+        return tree, branch, part, opened, batch.column("id").take(pa.array(at)), batch.column("vector").take(pa.array(at))
+
+    filed = map_arrow(rows.select("first", "vector"), file, "tree int, branch int, part long, leaf int, first long, vector array<double>")
+    opened = map_arrow(asked.select("id", "vector"), ask, "tree int, branch int, part long, leaves array<int>, id long, vector array<double>")
     kind = arrow_schema("id long, first long, score double")
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
-        """The best of one leaf for each query that opened it: one more than asked for, as one may be itself."""
+        """The best of one branch for each query that opened leaves there: one more than asked for, as one may be itself, and all that tie."""
         if not left.num_rows or not right.num_rows:
             return kind.empty_table()
-        x, firsts = _matrix(left.column("vector")), left.column("first").to_numpy()
+        x, firsts, held = _matrix(left.column("vector")), left.column("first").to_numpy(), left.column("leaf").to_numpy()
+        members = {n: np.flatnonzero(held == n) for n in np.unique(held).tolist()}
         out = []
         for start in range(0, right.num_rows, 256):
             some = right.slice(start, 256)
-            scores = np.einsum("ij,kj->ik", _matrix(some.column("vector")), x)
-            best = np.lexsort((np.broadcast_to(firsts, scores.shape), -scores), axis=1)[:, : k + 1]
-            ids = np.repeat(some.column("id").to_numpy(), best.shape[1])
-            out.append(record_batch(kind, [ids, firsts[best.reshape(-1)], np.take_along_axis(scores, best, 1).reshape(-1)]))
+            q, by = _matrix(some.column("vector")), {}
+            for i, own in enumerate(some.column("leaves").to_pylist()):
+                for n in own:
+                    by.setdefault(n, []).append(i)
+            scores = np.full((len(q), len(x)), -np.inf)
+            for n in by.keys() & members.keys():
+                scores[np.ix_(by[n], members[n])] = np.einsum("ij,kj->ik", q[by[n]], x[members[n]])
+            last = np.partition(scores, -min(k + 1, len(x)), axis=1)[:, -min(k + 1, len(x)), None]
+            i, best = np.nonzero((scores >= last) & (scores > -np.inf))
+            out.append(record_batch(kind, [some.column("id").to_numpy()[i], firsts[best], scores[i, best]]))
         return pa.Table.from_batches(out)
 
-    cell = ("tree", "leaf", "part")
+    cell = ("tree", "branch", "part")
     found = filed.groupBy(*cell).cogroup(opened.groupBy(*cell)).applyInArrow(rank, "id long, first long, score double")
     best = W.partitionBy("id").orderBy(F.desc("score"), "first")
     found = found.groupBy("id", "first").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
