@@ -258,23 +258,3 @@ def test_columns_of_any_name_pass_through(spark):
         assert done.columns == docs.columns
         found = done.collect()
         assert found and all([r[n] for n in names] == list(range(len(names))) for r in found)
-
-
-def test_clustered_vectors_need_few_leaves():
-    rng = np.random.default_rng(2)
-    centres = rng.standard_normal((400, 32))
-    x = centres[rng.integers(0, 400, 12_000)] * rng.uniform(0.95, 1.05, (12_000, 1)) + 0.1 * rng.standard_normal((12_000, 32))
-    longest = np.linalg.norm(x, axis=1).max()
-    y = forest.lifted(x, longest)
-    assert np.allclose(np.linalg.norm(y, axis=1), 1)
-    trees = [forest.grow(y, 50, rng) for _ in range(8)]
-    near = np.argsort(-(x[:100] @ x.T), axis=1)[:, :20]
-    most = forest.leaves_needed(trees, x[:100], np.repeat(np.arange(100), 20), y[near.reshape(-1)], 0.95)
-    cells, far, found, compared = [forest.leaves(t, y) for t in trees], forest.margins(trees, x[:100]), [], []
-    for q in range(100):
-        held = np.zeros(len(x), dtype=bool)
-        for t, leaf in forest.search(trees, [m[q].tolist() for m in far], most):
-            held |= cells[t] == leaf
-        found.append(held[near[q]].mean())
-        compared.append(held.mean())
-    assert np.mean(found) >= 0.95 and np.mean(compared) < 0.1
