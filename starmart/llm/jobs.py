@@ -87,10 +87,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of the ids; the rest is marked held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    counted = katz.pairs(_table(spark, folder, "documents"))
-    model = katz.train(counted.where(~held_out))
-    return katz.score(counted, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = katz.score(_table(spark, folder, "documents"), ~held_out, order=3)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

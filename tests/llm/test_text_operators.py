@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -85,20 +86,66 @@ def test_toxic_texts_are_found_on_held_out_rows(spark):
     assert max(r.score for r in toxicity.score(docs, nothing).collect()) < 1e-6
 
 
-def test_every_backoff_distribution_adds_up_to_one(spark):
-    docs = spark.createDataFrame([(1, "a b a b c a"), (2, "A b c d"), (2, "A b c d"), (3, None), (4, " ")], "doc_id long, text string")
-    counted = katz.pairs(docs)
-    model = katz.train(counted)
-    alone = {r.word: (r.p, r.a) for r in model.words.collect()}
-    after = {}
-    for r in model.pairs.collect():
-        after.setdefault(r.history, {})[r.word] = r.p
-    for history, seen in after.items():
-        assert sum(seen.values()) + alone[history][1] * (1 - sum(alone[w][0] for w in seen)) == pytest.approx(1)
-    rows = katz.score(counted, model).collect()
-    assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(1, 7), (2, 5), (2, 5), (3, 1), (4, 1)]
-    assert len({r.score for r in rows if r.doc_id == 2}) == 1
-    assert katz.score(counted.limit(0), katz.train(counted.limit(0))).count() == 0
+def _katz(texts: list[list[str]], order: int):
+    """A plain model: the probability of a word after a history, from counts in dictionaries."""
+    lines = [["<s>"] * (order - 1) + t + ["</s>"] for t in texts]
+    count = [Counter(tuple(x[i - k: i + 1]) for x in lines for i in range(order - 1, len(x))) for k in range(order)]
+    kept = []
+    for table in count:
+        left = katz.discounts(Counter(table.values()))
+        kept.append({g: left[c] if c <= katz.RARE else c for g, c in table.items()})
+    sizes = Counter(count[0].values())
+    total = sum(count[0].values())
+    whole = max(total, sum(kept[0].values()) + 0.5)
+    unknown = (whole - sum(kept[0].values())) / whole
+    missing = max(1.0, sizes[1] ** 2 / (2 * max(1, sizes[2])))
+
+    def chance(history: tuple, word: str) -> float:
+        if not history:
+            return kept[0][word,] / whole if (word,) in kept[0] else unknown / missing
+        k = len(history)
+        after = [g[-1] for g in count[k] if g[:-1] == history]
+        if not after:
+            return chance(history[1:], word)
+        seen = sum(count[k][*history, w] for w in after) + 0.5
+        if word in after:
+            return kept[k][*history, word] / seen
+        free = 1 - sum(kept[k][*history, w] for w in after) / seen
+        return free / (1 - sum(chance(history[1:], w) for w in after)) * chance(history[1:], word)
+
+    return chance, [g[0] for g in count[0]], missing, count[0]
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_katz_scores_are_those_of_a_plain_model(spark, monkeypatch, order):
+    rng = random.Random(order)
+    rows = [(i, " ".join(rng.choice("aaaaabbbccdefghij") + rng.choice("xxxy") for _ in range(rng.randrange(30)))) for i in range(120)]
+    rows += [(200, None), (201, " "), (7, rows[7][1]), (None, "AX bx unheard ax"), (203, "ax " * 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("part", F.lit(1))
+    said = [(i, (t or "").lower().split()) for i, t in rows]
+    chance, vocabulary, missing, alone = _katz([t for i, t in said if i is not None and i % 5], order)
+    for history in (("ax",), ("<s>",), ("bx",), ("ax", "bx"), ("never",))[: 3 + 2 * (order > 2)]:
+        assert sum(chance(history, w) for w in vocabulary) + missing * chance(history, "unheard") == pytest.approx(1)
+    monkeypatch.setattr(katz, "BUCKET", 500)
+    monkeypatch.setattr(katz, "FREQUENT", 0.02)
+    got = katz.score(docs, F.col("doc_id") % 5 != 0, order).collect()
+    tokens = sum(alone.values())
+    wanted = []
+    for i, words in said:
+        line = ["<s>"] * (order - 1) + words + ["</s>"]
+        score = sum(np.log10(chance(tuple(line[j - order + 1: j]), line[j])) for j in range(order - 1, len(line)))
+        base = sum(np.log10((alone[w,] + 1) / (tokens + len(alone) + 1)) for w in line[order - 1:])
+        wanted.append((i or -1, len(words) + 1, sum((w,) in alone for w in line[order - 1:]), base, score))
+    found = sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in got)
+    assert np.allclose(np.array(found), np.array(sorted(wanted)), rtol=1e-9)
+    assert {r.train_tokens for r in got} == {tokens}
+
+
+def test_katz_without_texts_or_training(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in katz.score(docs, F.lit(False)).collect()}
+    assert rows[1].n_known == 0 and rows[1].score == rows[2].score == 0
+    assert katz.score(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_toxicity_scores_are_those_of_the_trained_function(spark):
