@@ -87,7 +87,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of the ids; the rest is marked held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scores = katz.score(_table(spark, folder, "documents"), ~held_out, order=3)
+    scores = katz.score(_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -41,9 +41,9 @@ RARE = 5
 #: Share of all words from which on a word is frequent.
 FREQUENT = 1e-6
 #: Words that are dealt out together, and words of a bucket on average.
-TOGETHER, BUCKET = 3_000_000, 1_500_000
+TOGETHER, BUCKET = 1_500_000, 1_000_000
 #: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class _Hashes(dict):
