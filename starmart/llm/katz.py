@@ -41,9 +41,9 @@ RARE = 5
 #: Share of all words from which on a word is frequent.
 FREQUENT = 1e-6
 #: Words that are dealt out together, and words of a bucket on average.
-TOGETHER, BUCKET = 1_500_000, 1_000_000
+TOGETHER, BUCKET = 1_000_000, 700_000
 #: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class _Hashes(dict):
@@ -80,7 +80,8 @@ def _read(batches: Iterator[pa.RecordBatch], hashes: _Hashes) -> Iterator[tuple[
     """Ids, learning marks and word hashes of documents, some million words at a time."""
     ids, learn, words, size = [], [], [], 0
     for batch in batches:
-        for doc_id, mark, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learn", "text"))):
+        for doc_id, mark, said in zip(batch.column("doc_id").to_pylist(), batch.column("learn").to_pylist(), batch.column("text")):
+            text = said.as_py()  # one at a time, as texts can be long
             own = [hashes[w] for w in text.encode("utf-8", "surrogatepass").lower().split()] if text else []
             own.append(END)
             ids.append(doc_id)
@@ -194,18 +195,21 @@ def _deal(rows: DataFrame, order: int, buckets: int, words: Words) -> DataFrame:
             doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
             at = np.arange(len(doc)) + (doc.astype(np.int64) + 1) * (order - 1)
             known, code = np.unique(line, return_inverse=True)
+            code = code.astype(np.int32)
+            del line, texts
             count = np.where(known == START, share.value.texts, share.value.find(known))
             grams = [code[at - k] for k in range(order)]
             last, before = known[grams[0]], known[grams[1]]
             key = np.where(count[grams[0]] == 0, last, np.where(count[grams[1]] > hot, _mixed(last, before), before))
             bucket = (_mixed(key, key).view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-            by = np.lexsort((*grams[:1:-1], (bucket << 48) | (grams[0] << 24) | grams[1]))  # keeps documents in order
+            by = np.lexsort((*grams[:1:-1], (grams[0].astype(np.int64) << 32) | grams[1], bucket))  # keeps documents in order
             grams, doc, bucket = [g[by] for g in grams], doc[by], bucket[by]
             first = _starts(bucket, doc, *grams)
             n = np.diff(np.append(first, len(doc))) * np.where(np.array(learn), 1, -1)[doc[first]]
             grams, doc, bucket = [g[first] for g in grams], doc[first], bucket[first]
             none = np.array([i is None for i in ids])
             out = [(-1, part, pack(np.array([i or 0 for i in ids]), none, np.array(learn)))]
+            del at, code, by, first
             edges = np.append(_starts(bucket), len(bucket))
             for a, b in zip(edges[:-1], edges[1:]):
                 used = np.zeros(len(known), dtype=bool)
@@ -234,12 +238,12 @@ def _gather(dealt: DataFrame, order: int, buckets: int) -> DataFrame:
                 continue
             parts, blocks = zip(*[(part, unpack(data)) for _, part, data in some])
             known = np.unique(np.concatenate([b[0] for b in blocks]))
-            places = [np.searchsorted(known, b[0]) for b in blocks]
+            places = [np.searchsorted(known, b[0]).astype(np.int32) for b in blocks]
             grams = [np.concatenate([p[b[3 + k]] for p, b in zip(places, blocks)]) for k in range(order)]
             doc, n = (np.concatenate([b[k] for b in blocks]) for k in (1, 2))
             part = np.repeat(np.arange(len(blocks), dtype=np.int32), [len(b[1]) for b in blocks])
-            by = np.lexsort((*grams[:1:-1], (grams[0] << 32) | grams[1]))
-            grams, doc, n, part = [g[by].astype(np.int32) for g in grams], doc[by], n[by], part[by]
+            by = np.lexsort((*grams[:1:-1], (grams[0].astype(np.int64) << 32) | grams[1]))
+            grams, doc, n, part = [g[by] for g in grams], doc[by], n[by], part[by]
             seen = []
             for k in range(2, order + 1):
                 c = np.add.reduceat(np.maximum(n, 0).astype(np.int64), _starts(*grams[:k]))
