@@ -197,7 +197,14 @@ def _deal(rows: DataFrame, order: int, buckets: int, words: Words) -> DataFrame:
             known, code = np.unique(line, return_inverse=True)
             code = code.astype(np.int32)
             del line, texts
-            count = np.where(known == START, share.value.texts, share.value.find(known))
+            often = share.value.find(known)
+            # frequent words first: they travel as places in the table that all tasks have
+            by = np.argsort(often == 0, kind="stable")
+            to = np.empty(len(by), dtype=np.int32)
+            to[by] = np.arange(len(by))
+            known, often, code = known[by], often[by], to[code]
+            place = np.searchsorted(share.value.frequent, known[often > 0])
+            count = np.where(known == START, share.value.texts, often)
             grams = [code[at - k] for k in range(order)]
             last, before = known[grams[0]], known[grams[1]]
             key = np.where(count[grams[0]] == 0, last, np.where(count[grams[1]] > hot, _mixed(last, before), before))
@@ -216,15 +223,16 @@ def _deal(rows: DataFrame, order: int, buckets: int, words: Words) -> DataFrame:
                 for g in grams:
                     used[g[a:b]] = True
                 new = np.cumsum(used, dtype=np.int32) - 1
-                out.append((int(bucket[a]), part, pack(known[used], doc[a:b], n[a:b].astype(np.int32), *[new[g[a:b]] for g in grams])))
+                table, rare = np.diff(place[used[:len(place)]], prepend=0), known[len(place):][used[len(place):]]
+                out.append((int(bucket[a]), part, pack(table.astype(np.int32), rare, doc[a:b], n[a:b].astype(np.int32), *[new[g[a:b]] for g in grams])))
             yield record_batch(kind, zip(*out))
 
     return rows.mapInArrow(deal, "bucket int, part long, data binary")
 
 
-def _gather(dealt: DataFrame, order: int, buckets: int) -> DataFrame:
+def _gather(dealt: DataFrame, order: int, buckets: int, words: Words) -> DataFrame:
     """One row per bucket, its n-grams in order, with the number of n-grams of each small count in ``seen``."""
-    kind = arrow_schema("bucket int, part long, data binary, seen array<long>")
+    share, kind = dealt.sparkSession.sparkContext.broadcast(words.frequent), arrow_schema("bucket int, part long, data binary, seen array<long>")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -237,11 +245,12 @@ def _gather(dealt: DataFrame, order: int, buckets: int) -> DataFrame:
                     yield record_batch(kind, zip((*row, [])))
                 continue
             parts, blocks = zip(*[(part, unpack(data)) for _, part, data in some])
-            known = np.unique(np.concatenate([b[0] for b in blocks]))
-            places = [np.searchsorted(known, b[0]).astype(np.int32) for b in blocks]
-            grams = [np.concatenate([p[b[3 + k]] for p, b in zip(places, blocks)]) for k in range(order)]
-            doc, n = (np.concatenate([b[k] for b in blocks]) for k in (1, 2))
-            part = np.repeat(np.arange(len(blocks), dtype=np.int32), [len(b[1]) for b in blocks])
+            own = [np.concatenate([share.value[np.cumsum(b[0])], b[1]]) for b in blocks]
+            known = np.unique(np.concatenate(own))
+            places = [np.searchsorted(known, o).astype(np.int32) for o in own]
+            grams = [np.concatenate([p[b[4 + k]] for p, b in zip(places, blocks)]) for k in range(order)]
+            doc, n = (np.concatenate([b[k] for b in blocks]) for k in (2, 3))
+            part = np.repeat(np.arange(len(blocks), dtype=np.int32), [len(b[2]) for b in blocks])
             by = np.lexsort((*grams[:1:-1], (grams[0].astype(np.int64) << 32) | grams[1]))
             grams, doc, n, part = [g[by] for g in grams], doc[by], n[by], part[by]
             seen = []
@@ -359,7 +368,7 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learn"))
     words = _single_words(rows)
     buckets = words.tokens // BUCKET + 1
-    gathered = stored(spark, _gather(_deal(rows, order, buckets, words), order, buckets), "n-grams")
+    gathered = stored(spark, _gather(_deal(rows, order, buckets, words), order, buckets, words), "n-grams")
     size = RARE + 2
     seen = gathered.agg(*[F.coalesce(F.sum(F.get("seen", F.lit(i))), F.lit(0)) for i in range(size * (order - 1))]).first()
     rare = [discounts(dict(enumerate(seen[i: i + size]))) for i in range(0, len(seen), size)]
