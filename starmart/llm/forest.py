@@ -2,9 +2,9 @@
 
 Each tree splits the space again and again: two vectors of a node are drawn, and the others fall to
 the side of the one they lie closer to. The trees are fitted to a bounded sample of vectors, then
-every vector is sent down every tree. A query descends all trees at once through one priority queue,
-the most promising unopened branch first, until it has opened its share of leaves; the vectors in
-those leaves are ranked by their exact inner product in double precision.
+every vector is sent down every tree. A query opens its share of the leaves of all trees, those behind the
+nearest borders first; the vectors in those leaves are ranked by their exact inner product in double precision.
+The table is dealt into parts of bounded size, and each part is searched by itself.
 
 Equal vectors are indexed once, with as many of their smallest ids as a result can hold. Vectors that
 are NULL, empty, zero or hold NULL or non-finite components, or that differ in length from the first,
@@ -13,7 +13,6 @@ take no part. Rows that repeat an id and vector count once.
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import arrow_schema, map_arrow, record_batch, stored
+from starmart.llm.batches import arrow_schema, record_batch, stored
+
+#: About how many vectors, and how many queries, one task holds.
+PART = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,20 +73,44 @@ def leaves(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return -1 - at
 
 
-def search(trees: list[Tree], margins: list[list[float]], share: int) -> list[tuple[int, int]]:
-    """The leaves (tree, leaf) that one query opens, given its distance from every hyperplane."""
-    queue = [(-np.inf, t, 0 if m else -1) for t, m in enumerate(margins)]
-    heapq.heapify(queue)
-    found: list[tuple[int, int]] = []
-    while queue and len(found) < share:
-        far, t, node = heapq.heappop(queue)
-        while node >= 0:
-            m, (left, right) = margins[t][node], trees[t].children[node].tolist()
-            near, other = (right, left) if m > 0 else (left, right)
-            heapq.heappush(queue, (max(far, abs(m)), t, other))  # as far as the farthest border crossed
-            node = near
-        found.append((t, -1 - node))
-    return found
+def distances(tree: Tree, vectors: np.ndarray) -> np.ndarray:
+    """Per vector and leaf: the squared distances from all borders that lie between them, summed."""
+    margins = vectors @ tree.normals.T - tree.offsets
+    far, inner = np.zeros((len(vectors), len(tree.normals) + 1)), {0: np.zeros(len(vectors))}
+    for node, children in enumerate(tree.children.tolist()):  # parents come before their children
+        own = inner.pop(node)
+        for child, wrong in zip(children, (margins[:, node], -margins[:, node])):
+            crossed = own + np.maximum(wrong, 0) ** 2
+            if child < 0:
+                far[:, -1 - child] = crossed
+            else:
+                inner[child] = crossed
+    return far
+
+
+def best(trees: list[Tree], share: int, queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query the ``k`` vectors of largest inner product in the ``share`` leaves nearest to it, as pairs of positions.
+
+    Ties go to the vector that comes first."""
+    far = np.hstack([distances(t, queries) for t in trees])
+    share = min(share, far.shape[1])
+    opened = np.zeros(far.shape, dtype=bool)
+    np.put_along_axis(opened, np.argpartition(far, share - 1, axis=1)[:, :share], True, axis=1)
+    scores = np.full((len(queries), len(vectors)), -np.inf)
+    first = 0
+    for tree in trees:
+        cells = leaves(tree, vectors)
+        for cell in np.unique(cells):
+            who, own = np.flatnonzero(opened[:, first + cell]), np.flatnonzero(cells == cell)
+            scores[np.ix_(who, own)] = queries[who] @ vectors[own].T
+        first += len(tree.normals) + 1
+    k = min(k, len(vectors))
+    least = np.partition(scores, len(vectors) - k, axis=1)[:, len(vectors) - k]
+    query, vector = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((vector, -scores[query, vector], query))
+    query, vector = query[order], vector[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], vector[kept]
 
 
 def _valid(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -122,45 +148,31 @@ def neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column
     space = _matrix(picked.column(0)) if picked.num_rows else np.zeros((0, 1))
     asked = asked.where(F.size("vector") == space.shape[1])
     forest = spark.sparkContext.broadcast([grow(space, leaf, random) for _ in range(trees)])  # bounded by the sample
-    parts = rows.count() // sample + 1  # leaves of a large table are shared out over so many groups
-
-    def file(batch: pa.RecordBatch):
-        x = _matrix(batch.column("vector"))
-        cells = np.stack([leaves(t, x) for t in forest.value])
-        at = np.tile(np.arange(len(x)), len(cells))
-        return (np.repeat(np.arange(len(cells)), len(x)), cells.reshape(-1), batch.column("first").to_numpy()[at] % parts,
-                batch.column("first").take(pa.array(at)), batch.column("vector").take(pa.array(at)))
-
-    def ask(batch: pa.RecordBatch):
-        x = _matrix(batch.column("vector"))
-        margins = [x @ t.normals.T - t.offsets for t in forest.value]
-        most = max(3 * trees, round(share * sum(len(t.normals) + 1 for t in forest.value)))
-        out = [(t, n, p, i) for i in range(len(x)) for t, n in search(forest.value, [m[i].tolist() for m in margins], most) for p in range(parts)]
-        tree, cell, part, at = zip(*out)
-        return tree, cell, part, batch.column("id").take(pa.array(at)), batch.column("vector").take(pa.array(at))
-
-    filed = map_arrow(rows.select("first", "vector"), file, "tree int, leaf int, part long, first long, vector array<double>")
-    opened = map_arrow(asked.select("id", "vector"), ask, "tree int, leaf int, part long, id long, vector array<double>")
+    most = max(3 * trees, round(share * sum(len(t.normals) + 1 for t in forest.value)))
+    # Each part of the vectors meets each part of the queries once; no part grows with the table.
+    asked = stored(spark, asked, "queries")
+    parts, blocks = rows.count() // PART + 32, asked.count() // PART + 1
+    part, block = F.pmod(F.xxhash64("first"), F.lit(parts)).cast("int"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    filed = rows.select("first", "vector", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    opened = asked.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), block.alias("block"))
     kind = arrow_schema("id long, first long, score double")
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
-        """The best of one leaf for each query that opened it: one more than asked for, as one may be itself."""
+        """The best of one part for each query: one more than asked for, as one may be itself."""
         if not left.num_rows or not right.num_rows:
             return kind.empty_table()
-        x, firsts = _matrix(left.column("vector")), left.column("first").to_numpy()
-        out = []
-        for start in range(0, right.num_rows, 256):
-            some = right.slice(start, 256)
-            scores = np.einsum("ij,kj->ik", _matrix(some.column("vector")), x)
-            best = np.lexsort((np.broadcast_to(firsts, scores.shape), -scores), axis=1)[:, : k + 1]
-            ids = np.repeat(some.column("id").to_numpy(), best.shape[1])
-            out.append(record_batch(kind, [ids, firsts[best.reshape(-1)], np.take_along_axis(scores, best, 1).reshape(-1)]))
+        left = left.sort_by("first")
+        x, firsts, out = _matrix(left.column("vector")), left.column("first").to_numpy(), []
+        for start in range(0, right.num_rows, 512):
+            some = right.slice(start, 512)
+            q = _matrix(some.column("vector"))
+            query, vector = best(forest.value, most, q, x, k + 1)
+            out.append(record_batch(kind, [some.column("id").to_numpy()[query], firsts[vector], np.einsum("ij,ij->i", q[query], x[vector])]))
         return pa.Table.from_batches(out)
 
-    cell = ("tree", "leaf", "part")
-    found = filed.groupBy(*cell).cogroup(opened.groupBy(*cell)).applyInArrow(rank, "id long, first long, score double")
-    best = W.partitionBy("id").orderBy(F.desc("score"), "first")
-    found = found.groupBy("id", "first").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    found = filed.groupBy("part", "block").cogroup(opened.groupBy("part", "block")).applyInArrow(rank, "id long, first long, score double")
+    nearest = W.partitionBy("id").orderBy(F.desc("score"), "first")
+    found = found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
     every = found.join(rows.select("first", "vector", "ids"), "first").select("id", F.explode("ids").alias("vec_id"), "score").where("id <> vec_id")
     every = every.groupBy("id", "vec_id").agg(F.max("score").alias("score"))
     last = W.partitionBy("id").orderBy(F.desc("score"), "vec_id")

@@ -142,6 +142,15 @@ def test_neighbours_reach_the_recall_and_exact_scores(spark):
     assert forest.neighbours(table.limit(0), table).count() == 0
 
 
+def test_neighbours_are_the_same_however_many_parts_are_searched(spark, monkeypatch):
+    vectors = np.random.default_rng(7).standard_normal((300, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(forest, "PART", 20)  # several parts of the vectors and of the queries
+    found = {(r.query_id, r["rank"]): r.vec_id for r in forest.neighbours(table, table.where("vec_id % 3 = 0"), k=5).collect()}
+    nearest = {q: [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:5] for q in range(0, 300, 3)}
+    assert found == {(q, n + 1): i for q, best in nearest.items() for n, i in enumerate(best)}
+
+
 def test_surrogates_keep_type_format_and_references(spark):
     """The persons, addresses and numbers are made up for this test."""
     rows = [(1, "Mail Bob.Smith9@mail.Example.com or bob.smith9@mail.example.com, +1 (017) 555-7713 / +1 017 555 7713."),
