@@ -30,9 +30,10 @@ def flat_crashes(star: Star) -> DataFrame:
         "time": normalize_time(F.col("time")), "holiday_status": holiday_status("christmas_period", "easter_period"),
         "vehicle_type": priority_label(), "fatalities": F.col("number_fatalities"),
     })
-    for names, name, population in ((star.population_rows, "remoteness_area", "remoteness_population"), (star.lga_rows, "lga_name", "lga_population")):
-        rows = rows.join(names.select(name, F.col("population").alias(population)), name, "left")
     rows = attach_child_count(rows, star.driver_rows, "crash_id", "driver_count")
+    for names, name, population in ((star.population_rows, "remoteness_area", "remoteness_population"), (star.lga_rows, "lga_name", "lga_population")):
+        # One row per name; crashes stay where they are, since a few names hold most of them.
+        rows = rows.join(F.broadcast(names.select(name, F.col("population").alias(population))), name, "left")
     return rows.na.fill("Unknown", ["sa4_name", "lga_name"]).select(*DASHBOARD_COLUMNS)
 
 

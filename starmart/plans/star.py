@@ -290,8 +290,9 @@ class Star:
         rows = attach_child_count(rows, self.driver_rows, "crash_id", "driver_count")
         # One row per crash year.
         rows = rows.join(F.broadcast(yearly), "year", "left")
-        rows = rows.join(self.lga_dimension.select("lga_name", "lga_id"), "lga_name", "left")
-        rows = rows.join(self.population_dimension.select("remoteness_area", "population_id"), "remoteness_area", "left")
+        # One row per name.
+        rows = rows.join(F.broadcast(self.lga_dimension.select("lga_name", "lga_id")), "lga_name", "left")
+        rows = rows.join(F.broadcast(self.population_dimension.select("remoteness_area", "population_id")), "remoteness_area", "left")
         return rows.select(
             "fact_id",
             "crash_id",

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starmart.plans import analytics, profiling
+from starmart.plans import accounts, analytics, profiling, star
+from starmart.plans.star import Star
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -48,3 +49,22 @@ def test_state_query_reads_only_needed_columns(spark, sf0001):
 def test_star_queries_scan_the_crash_table_once(spark, sf0001, query):
     plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert len([line for line in plan.splitlines() if "Relation [" in line and "heavy_rigid_truck_involvement" in line]) == 1
+
+
+def test_dashboard_rows_are_not_gathered_by_place_name(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = accounts.flat_crashes(Star(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    outer = [line for line in plan.splitlines() if "Join [" in line][:2]
+    assert "BroadcastHashJoin [lga_name" in outer[0] and "BroadcastHashJoin [remoteness_area" in outer[1]
+
+
+def test_large_crash_tables_are_cleaned_in_more_partitions(spark, sf0001, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = Star(spark, sf0001).raw_crashes.count()
+    monkeypatch.setattr(star, "TASK_ROWS", rows // (3 * usual) + 1)
+    crashes = Star(spark, sf0001).crashes
+    assert "RepartitionByExpression [crash_id" in (plan := crashes._jdf.queryExecution().optimizedPlan().toString())
+    assert f", {3 * usual}" in next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
