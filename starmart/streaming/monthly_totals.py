@@ -48,11 +48,15 @@ def run_monthly_totals(
     checkpoint_path: str,
     output_path: str,
     schema: StructType | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     rocksdb: bool = False,
+    max_bytes_per_trigger: int = 4 << 30,
 ) -> None:
     """Process every file now present under ``source_path`` and stop; call again after
-    more files arrive. Progress lives in ``checkpoint_path``; totals in ``output_path``."""
+    more files arrive. Progress lives in ``checkpoint_path``; totals in ``output_path``.
+
+    A batch takes files up to ``max_bytes_per_trigger``, so many small files don't make many batches,
+    or up to ``max_files_per_trigger`` files if that is given."""
     if rocksdb:
         spark.conf.set(
             "spark.sql.streaming.stateStore.providerClass",
@@ -60,7 +64,8 @@ def run_monthly_totals(
         )
     if schema is None:
         schema = spark.read.parquet(source_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", max_bytes_per_trigger)
+    stream = spark.readStream.schema(schema).option(*limit).parquet(source_path)
     totals = monthly_totals_stream(stream)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:

@@ -119,6 +119,13 @@ def test_number_lines_reproduces_report_lines(spark, sf0001, scratch):
     assert got == sorted((r.file, r.line_no, r.line) for r in rows)
 
 
+def test_stream_takes_many_small_files_in_one_batch(spark, sf0001, scratch):
+    raw = tables.crashes(spark, sf0001)
+    raw.repartition(12).write.parquet(f"{scratch}/source")
+    monthly_totals.run_monthly_totals(spark, f"{scratch}/source", f"{scratch}/ckpt", f"{scratch}/out", raw.schema)
+    assert len([f for f in os.listdir(f"{scratch}/ckpt/commits") if f.isdigit()]) == 1
+
+
 def test_stream_survives_restart_without_double_counting(spark, sf0001, scratch):
     import shutil
 
