@@ -157,6 +157,10 @@ def raising_patterns(baskets: DataFrame, flag: str, min_support=0.01, items_col:
     their own kind of basket, and what is compared afterwards grows with the number of frequent
     sets, not with the baskets. Without flagged baskets there is no pattern."""
     data = baskets.select(basket_items(F.col(items_col)).alias("items"), F.coalesce(flag, F.lit(False)).alias("hit"))
+    # read by several passes of the mining below
+    path = new_work_dir(baskets.sparkSession, "baskets")
+    write_table(data, path)
+    data = baskets.sparkSession.read.parquet(path)
     n, hits = data.agg(F.count("*"), F.count_if("hit")).first()
     every = frequent_itemsets(data, min_support, n=n).select("items", F.col("freq").alias("n"))
     hit = frequent_itemsets(data.where("hit"), min_support, n=hits).select("items", F.col("freq").alias("flagged"))
