@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructType
 
 from starmart.functions.measures import per_100
 from starmart.functions.text import CLOCK_PATTERN, parse_year, year_parses
@@ -105,6 +105,37 @@ def missing_patterns(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- duplicates
+# ---------------------------------------------------------------- whole rows
+
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes, ``_a`` and ``_b``, that stand for a whole row: equal for equal rows (NULLs equal NULLs),
+    and together different for others but for a chance of 1 in 2**128."""
+    values = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        # a hash passes over NULLs and the borders of lists
+        values += [c.isNull(), F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if isinstance(f.dataType, (ArrayType, StructType)) else c]
+    return [F.xxhash64(F.lit(name), *values).alias(name) for name in ("_a", "_b")]
+
+
+def missing_rows(table: DataFrame, other: DataFrame, groups: int = 4096) -> DataFrame:
+    """The rows of ``table``, repeats counted, that ``other`` lacks; both have the same columns.
+
+    Rows fall into groups by their digest, and only groups whose sums differ between the tables are compared
+    row by row. Equal tables are so compared without moving their rows."""
+    group = F.pmod(row_digest(table)[0], F.lit(groups)).alias("_group")
+
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        halves = [half for h in ("_a", "_b") for half in (F.col(h).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+        return df.select(*row_digest(df)).select(
+            F.pmod("_a", F.lit(groups)).alias("_group"), F.lit(sign).alias("_0"), *[(half * sign).alias(f"_{i}") for i, half in enumerate(halves, 1)])
+
+    totals = sums(table, 1).unionByName(sums(other, -1)).groupBy("_group").agg(*[F.sum(f"_{i}").alias(f"_{i}") for i in range(5)])
+    differing = F.broadcast(totals.where(" OR ".join(f"_{i} <> 0" for i in range(5))).select("_group"))  # at most one row per group
+    mine, others = [df.select("*", group).join(differing, "_group", "left_semi").select(*[f"`{c}`" for c in table.columns]) for df in (table, other)]
+    return mine.exceptAll(others)
+
+
 
 def check_duplicates(df: DataFrame, table_name: str, key_columns: list[str] | None = None) -> DataFrame:
     """Rows beyond the first per key (all columns when no key is given); NULLs equal NULLs."""

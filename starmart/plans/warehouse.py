@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart import constants as C
 from starmart.operators import olap
-from starmart.operators.quality import check_contract, completeness, referential_integrity, union_all
+from starmart.operators.quality import check_contract, completeness, missing_rows, referential_integrity, union_all
 from starmart.plans.star import Star, clean_crashes, clean_persons
 from starmart.session import new_work_dir
 from starmart.sources import extracts, sinks, tables
@@ -247,7 +247,7 @@ def export_csv(tables: dict[str, DataFrame], path: str) -> DataFrame:
         back = extracts.read_table(table.sparkSession, f"{path}/{name}", "csv", table.schema)
         checks.append(table.sparkSession.range(1).select(
             F.lit(name).alias("table_name"), F.array(*map(F.lit, back.columns)).alias("column_names"),
-            back.select(F.count("*")).scalar().alias("row_count"), table.exceptAll(back).select(F.count("*")).scalar().alias("changed_rows")))
+            back.select(F.count("*")).scalar().alias("row_count"), missing_rows(table, back).select(F.count("*")).scalar().alias("changed_rows")))
     return union_all(checks)
 
 

@@ -14,7 +14,7 @@ CSV = {"header": "true", "escape": '"', "lineSep": "\n", "nullValue": "", "ignor
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool = False, partition_by: list[str] | None = None) -> bool:
-    """Overwrite a table at ``path``; CSV gets a header. With ``skip_empty`` an empty table
+    """Overwrite a table at ``path``; CSV gets a header and is compressed with gzip. With ``skip_empty`` an empty table
     is not written. Returns whether it was written."""
     if skip_empty and df.limit(1).count() == 0:
         return False
@@ -22,7 +22,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.options(**CSV).option("emptyValue", '""').csv(path)
+        writer.options(**CSV).option("emptyValue", '""').csv(path, compression="gzip")
     else:
         writer.format(fmt).save(path)
     return True
