@@ -141,7 +141,9 @@ def check_duplicates(df: DataFrame, table_name: str, key_columns: list[str] | No
     """Rows beyond the first per key (all columns when no key is given); NULLs equal NULLs."""
     keys = key_columns or df.columns
     rows = _rows(df)
-    distinct_keys = _rows(df.select(*[F.col(f"`{c}`") for c in keys]).distinct())
+    picked = df.select(*[F.col(f"`{c}`") for c in keys])
+    # whole rows are counted by their digests, which take a fraction of the memory
+    distinct_keys = _rows((picked if len(keys) == 1 else picked.select(*row_digest(picked))).distinct())
     dups = (rows - distinct_keys).cast("bigint")
     return _one_row(
         df,

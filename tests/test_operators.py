@@ -319,3 +319,18 @@ def test_raising_patterns_beat_every_part(spark):
     got = raising_patterns(baskets, "hit", 0.05).collect()
     assert {tuple(r["items"]): (r.n, r.flagged) for r in got} == want and len(got) == len(want) > 3
     assert raising_patterns(baskets.where("NOT hit"), "hit").count() == raising_patterns(baskets.limit(0), "hit").count() == 0
+
+
+def test_whole_rows_are_compared_by_digest(spark):
+    rows = [(1, None, ["a", "b"], -0.0), (1, None, ["a", "b"], 0.0), (None, 1, ["a", "b"], 0.0), (1, None, ["a,b"], 0.0), (1, None, ["b", None], 0.0), (1, None, [None, "b"], 0.0)]
+    df = spark.createDataFrame(rows, "a int, b int, items array<string>, x double")
+    found = Q.check_duplicates(df, "t")
+    assert found.first().duplicates == 1
+    assert "items" not in [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line][0]
+
+
+def test_missing_rows_counts_repeats_and_moves_no_equal_rows(spark):
+    df = spark.createDataFrame([(i % 50, f"n{i % 7}") for i in range(700)], "a int, b string")
+    assert Q.missing_rows(df, df.orderBy("b")).count() == 0
+    assert Q.missing_rows(df.unionByName(df.limit(3)), df).count() == 3
+    assert Q.missing_rows(df, df.where("a <> 3")).count() == df.where("a = 3").count()
