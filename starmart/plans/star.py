@@ -22,6 +22,9 @@ from starmart.operators.lookup import match_contains, match_label
 from starmart.operators.relational import attach_child_count, period_totals, surrogate_key
 from starmart.sources import reports, tables
 
+#: Crash rows that one task collapses in memory.
+TASK_ROWS = 500_000
+
 
 def clean_crash_rows(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
     """Crash rows with a parseable year in the window (year as int), ``-9`` month and
@@ -37,9 +40,18 @@ def clean_crash_rows(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LA
     return raw.filter(in_year_window(F.col("year"), first, last)).select(*cols)
 
 
-def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
-    """Clean crash rows with exact repeats collapsed, hash-partitioned by ``crash_id``."""
-    return clean_crash_rows(raw, first, last).repartition("crash_id").distinct()
+def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR, parts: int | None = None) -> DataFrame:
+    """Clean crash rows with exact repeats collapsed, hash-partitioned by ``crash_id``, into ``parts`` if given."""
+    return clean_crash_rows(raw, first, last).repartition(*[parts] * (parts is not None), "crash_id").distinct()
+
+
+def parts_for(rows: DataFrame) -> int | None:
+    """How many partitions keep each near ``TASK_ROWS`` rows; None if the session's own number does.
+
+    A multiple of that number, so that a bucketed table still gets one file from each partition."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    times = -(-rows.count() // (usual * TASK_ROWS))
+    return usual * times if times > 1 else None
 
 
 def clean_crash_keys(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
@@ -112,7 +124,7 @@ class Star:
 
     @cached_property
     def crashes(self) -> DataFrame:
-        return clean_crashes(self.raw_crashes, self.first, self.last)
+        return clean_crashes(self.raw_crashes, self.first, self.last, parts_for(self.raw_crashes))
 
     @cached_property
     def crash_keys(self) -> DataFrame:
