@@ -124,6 +124,10 @@ def settle(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     rows = crashes.join(killed, "crash_id", "left").withColumn("persons", F.coalesce("persons", F.lit(0)))
     right = F.coalesce(F.col("number_fatalities") == F.col("persons"), F.lit(False))
     values = [c for c in crashes.columns if c != "crash_id"]
+    # most crashes have one version, which needs no comparing
+    rows = rows.withColumn("versions", F.count("*").over(Window.partitionBy("crash_id")))
+    alone = rows.where("versions = 1").select("crash_id", *values, "versions", "persons", F.lit(True).alias("settled"))
+    rows = rows.where("versions > 1").drop("versions")
     # the smallest and largest value among the candidates, which the flag in front puts first and last
     found = rows.groupBy("crash_id").agg(
         F.count("*").alias("versions"), F.max("persons").alias("persons"), F.count_if(right).alias("right"),
@@ -131,7 +135,7 @@ def settle(crashes: DataFrame, persons: DataFrame) -> DataFrame:
         *[F.max(F.struct(right.alias("right"), F.col(c).alias("value"))).alias(f"most_{c}") for c in values])
     agreed = [F.when(F.col(f"least_{c}.value").eqNullSafe(F.col(f"most_{c}.value")), F.col(f"least_{c}.value")).alias(c) for c in values]
     candidates = F.when(F.col("right") > 0, F.col("right")).otherwise(F.col("versions"))
-    return found.select("crash_id", *agreed, "versions", "persons", (candidates == 1).alias("settled"))
+    return found.select("crash_id", *agreed, "versions", "persons", (candidates == 1).alias("settled")).unionByName(alone)
 
 
 def settle_crash_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
