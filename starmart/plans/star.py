@@ -46,12 +46,16 @@ def clean_crashes(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_
 
 
 def parts_for(rows: DataFrame) -> int | None:
-    """How many partitions keep each near ``TASK_ROWS`` rows; None if the session's own number does.
-
-    A multiple of that number, so that a bucketed table still gets one file from each partition."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    times = -(-rows.count() // (usual * TASK_ROWS))
-    return usual * times if times > 1 else None
+    """How many partitions keep each below about ``TASK_ROWS`` rows; None for a table that one task can collapse.
+
+    Spark merges the partitions of a shuffle by their compressed size, which says little about the memory that
+    their rows take, unless it is given a number. That is a divisor or a multiple of the session's own number, so
+    that a bucketed table gets one file for each bucket."""
+    usual, total = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count()
+    if total <= TASK_ROWS:
+        return None
+    least = max(-(-total // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    return next((n for n in range(least, usual) if usual % n == 0), usual * -(-least // usual))
 
 
 def clean_crash_keys(raw: DataFrame, first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:

@@ -68,3 +68,12 @@ def test_large_crash_tables_are_cleaned_in_more_partitions(spark, sf0001, monkey
     crashes = Star(spark, sf0001).crashes
     assert "RepartitionByExpression [crash_id" in (plan := crashes._jdf.queryExecution().optimizedPlan().toString())
     assert f", {3 * usual}" in next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
+
+
+def test_tasks_that_clean_crashes_have_a_bounded_number_of_rows(spark, sf0001, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = Star(spark, sf0001).raw_crashes.count()
+    monkeypatch.setattr(star, "TASK_ROWS", rows // 2 + 1)
+    assert star.parts_for(Star(spark, sf0001).raw_crashes) == usual  # fewer would do, but would leave cores idle
+    monkeypatch.setattr(star, "TASK_ROWS", rows)
+    assert star.parts_for(Star(spark, sf0001).raw_crashes) is None
