@@ -1,6 +1,7 @@
 """Plan shape: no Python UDF, no cartesian or nested-loop join, filters and pruning reach the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import accounts, analytics, profiling, star
 from starmart.plans.star import Star
@@ -77,3 +78,10 @@ def test_tasks_that_clean_crashes_have_a_bounded_number_of_rows(spark, sf0001, m
     assert star.parts_for(Star(spark, sf0001).raw_crashes) == usual  # fewer would do, but would leave cores idle
     monkeypatch.setattr(star, "TASK_ROWS", rows)
     assert star.parts_for(Star(spark, sf0001).raw_crashes) is None
+
+
+def test_time_rows_of_a_large_table_are_not_merged_into_few_tasks(spark, sf0001, monkeypatch):
+    rows = Star(spark, sf0001).raw_crashes.count()
+    monkeypatch.setattr(star, "TASK_ROWS", rows // 2 + 1)
+    per_task = Star(spark, sf0001).time_dimension.groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in per_task.collect()) <= rows // 2 + 1
