@@ -293,22 +293,23 @@ class Star:
 
     @cached_property
     def keyed_rows(self) -> DataFrame:
-        """The fact rows with every column the keyed and star facts need. Rows are numbered while they
-        are narrow; what is looked up for them is joined afterwards, so it is written only with the fact."""
-        base = self.crashes.groupBy("crash_id", "crash_type", "number_fatalities").agg(
+        """The fact rows with every column the keyed and star facts need. What is looked up by crash is joined
+        before rows are numbered, while they are still dealt by crash id, and names give way to their ids; what
+        follows needs no shuffle, and rows are stored in the order of their crash ids."""
+        base = self.crashes.groupBy("crash_id", "crash_type", F.col("number_fatalities").alias("fatalities")).agg(
             F.min("month").alias("month"),
             F.min("lga_name").alias("lga_name"),
             F.min("remoteness_area").alias("remoteness_area"),
         )
-        numbered = surrogate_key(base.withColumnRenamed("number_fatalities", "fatalities"), "fact_id", ["crash_id", "fatalities", "crash_type"])
+        base = attach_child_count(base, self.driver_rows, "crash_id", "driver_count")
+        # One row per name.
+        base = base.join(F.broadcast(self.lga_dimension.select("lga_name", "lga_id")), "lga_name", "left")
+        base = base.join(F.broadcast(self.population_dimension.select("remoteness_area", "population_id")), "remoteness_area", "left")
+        numbered = surrogate_key(base.drop("lga_name", "remoteness_area"), "fact_id", ["crash_id", "fatalities", "crash_type"])
         rows = numbered.withColumns({"year": decode_year(F.col("crash_id")), "state": decode_state(F.col("crash_id"))})
         yearly = period_totals(rows, ["year"], "fatalities", "yearly_crash_count", "yearly_fatality_count")
-        rows = attach_child_count(rows, self.driver_rows, "crash_id", "driver_count")
         # One row per crash year.
         rows = rows.join(F.broadcast(yearly), "year", "left")
-        # One row per name.
-        rows = rows.join(F.broadcast(self.lga_dimension.select("lga_name", "lga_id")), "lga_name", "left")
-        rows = rows.join(F.broadcast(self.population_dimension.select("remoteness_area", "population_id")), "remoteness_area", "left")
         return rows.select(
             "fact_id",
             "crash_id",

@@ -147,10 +147,11 @@ WAREHOUSE_TABLES = [
 
 
 def write_star_table(df: DataFrame, path: str, name: str) -> None:
-    """Write one warehouse table. Facts get a folder per year, so year slices read only theirs;
-    rows are brought together by year first, so that a year has few files."""
+    """Write one warehouse table. Facts get a folder per year, so year slices read only theirs. A year has few
+    files: the keyed fact is in the order of crash ids, which start with the year, and monthly rows are brought
+    together by year first."""
     fact = name in ("monthly_fact", "fact_table")
-    sinks.write_table(df.hint("rebalance", "year") if fact else df, path, partition_by=["year"] if fact else None)
+    sinks.write_table(df.hint("rebalance", "year") if name == "monthly_fact" else df, path, partition_by=["year"] if fact else None)
 
 
 def write_warehouse(star: Star, out_dir: str, parallel_jobs: int = 4) -> DataFrame:

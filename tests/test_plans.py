@@ -85,3 +85,12 @@ def test_time_rows_of_a_large_table_are_not_merged_into_few_tasks(spark, sf0001,
     monkeypatch.setattr(star, "TASK_ROWS", rows // 2 + 1)
     per_task = Star(spark, sf0001).time_dimension.groupBy(F.spark_partition_id()).count()
     assert max(r["count"] for r in per_task.collect()) <= rows // 2 + 1
+
+
+def test_the_fact_is_not_shuffled_once_its_rows_are_numbered(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Star(spark, sf0001).star_fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
