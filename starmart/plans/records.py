@@ -24,15 +24,17 @@ GROUPS = {"vehicle_type": "string", "season": "string", "state": "string", "age_
           "time_of_day": "string", "day_of_week": "string", "holiday_status": "string", "year": "int"}
 
 
-def gathered(parts: list[DataFrame], sets: list[str]) -> DataFrame:
-    """One record per crash of ``parts``: the distinct non-NULL values of each column of ``sets``.
+def gathered(parts: list[DataFrame], sets: list[str], lists: list[str] = ()) -> DataFrame:
+    """One record per crash of ``parts``: the distinct non-NULL values of each column of ``sets``, and all
+    non-NULL values of each column of ``lists``.
 
     Adds ``crashes``, the number of crash rows, and ``deaths``, their sum, NULL if no row states any.
     Ids without a crash row (persons of unknown crashes) are left out.
     """
     # nearly every crash has one row, so combining before the shuffle would cost more than it saves
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition("crash_id")
-    records = rows.groupBy("crash_id").agg(*[F.collect_set(c).alias(c) for c in sets]).where(F.size("crash_rows") > 0)
+    records = rows.groupBy("crash_id").agg(
+        *[F.collect_set(c).alias(c) for c in sets], *[F.collect_list(c).alias(c) for c in lists]).where(F.size("crash_rows") > 0)
     deaths = F.aggregate("crash_rows", F.lit(None).cast("bigint"), lambda sum_, row: F.coalesce(sum_ + row["number_fatalities"], sum_, row["number_fatalities"].cast("bigint")))
     return records.select("*", F.size("crash_rows").cast("bigint").alias("crashes"), deaths.alias("deaths"))
 
@@ -57,21 +59,27 @@ def crash_records(star: Star, persons: bool = False) -> DataFrame:
 
 
 def stored_records(tables: dict[str, DataFrame]) -> DataFrame:
-    """The same records from the stored fact and dimensions, each table read once."""
+    """What the star questions need of the same records, from the stored fact and dimensions, each table read once.
+
+    Stored rows are distinct, so each counts by itself, and only columns that a question names are gathered."""
     def part(name: str, key: str, into: str, columns: list) -> DataFrame:
         return tables[name].select(F.col(key).alias("crash_id"), F.struct(*columns).alias(into))
 
     # one season row for each month of the calendar
-    months = tables["time_dimension"].join(F.broadcast(tables["season_dimension"].select("year", "month", "season")), ["year", "month"])
+    seasons = F.broadcast(tables["season_dimension"].select("year", "month", "season"))
+    tables = {**tables, "time_dimension": tables["time_dimension"].join(seasons, ["year", "month"], "left")}
+    flags = [flag for _, flag in C.VEHICLE_GROUPS]
+    involved = reduce(lambda a, b: a | b, [F.col(f"vehicles.{flag}") == "Yes" for flag in flags])
     parts = [
-        part("fact_table", "crash_id", "crash_rows", ["fact_id", F.col("fatalities").alias("number_fatalities")]),
-        part("location_dimension", "location_id", "locations", ["state", "remoteness_area", "sa4_name", "lga_name"]),
-        part("vehicle_dimension", "vehicle_id", "vehicles", [flag for _, flag in C.VEHICLE_GROUPS]),
-        part("time_dimension", "crash_id", "times", ["year", "month", "dayweek", "time", "day_of_week", "time_of_day", "christmas_period", "easter_period"]),
-        months.select("crash_id", F.struct("year", "month", "season").alias("months")),
+        part("fact_table", "crash_id", "crash_rows", [F.col("fatalities").alias("number_fatalities")]),
+        part("location_dimension", "location_id", "locations", ["state"]),
+        part("vehicle_dimension", "vehicle_id", "vehicles", flags).where(involved),
+        part("time_dimension", "crash_id", "times", ["year", "month", "season", "day_of_week", "time_of_day", "christmas_period", "easter_period"]),
         part("driver_dimension", "crash_id", "persons", ["age_group", "gender"]),
     ]
-    return gathered(parts, [p.columns[1] for p in parts])
+    records = gathered(parts, ["persons"], [p.columns[1] for p in parts[:-1]])
+    months = F.transform("times", lambda t: F.when(t["season"].isNotNull(), F.struct(t["year"], t["month"], t["season"])))
+    return records.withColumn("months", F.array_distinct(F.array_compact(months)))
 
 
 def _group(crashes: Column | None = None, **values: Column) -> Column:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import accounts, analytics, profiling, star
+from starmart.plans import accounts, analytics, profiling, star, warehouse
+from starmart.plans.records import stored_records
 from starmart.plans.star import Star
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -87,6 +88,13 @@ def test_time_rows_of_a_large_table_are_not_merged_into_few_tasks(spark, sf0001,
     assert max(r["count"] for r in per_task.collect()) <= rows // 2 + 1
 
 
+def test_stored_star_answers_gather_only_what_questions_name(spark, sf0001, scratch):
+    stored = warehouse.open_star(spark, warehouse.store_star(spark, sf0001, f"{scratch}/star"))
+    plan = stored_records(stored)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "FileScan parquet" in line and ("lga_name" in line or "dayweek" in line)]
+    assert stored["fact_table"].count() == Star(spark, sf0001).crash_type_dimension.count()
+
+
 def test_the_fact_is_not_shuffled_once_its_rows_are_numbered(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
