@@ -44,6 +44,8 @@ FREQUENT = 1e-6
 TOGETHER, BUCKET = 1_000_000, 700_000
 #: Words that a Python worker remembers before it starts afresh.
 REMEMBERED = 250_000
+#: Sums of logarithms of one bucket are kept as multiples of this, far below what tells scores apart, to take less disk.
+FINE = 2.0 ** -32
 
 
 class _Hashes(dict):
@@ -177,10 +179,15 @@ def _spread(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(values, np.diff(np.append(starts, size)))
 
 
+def _learned(n: np.ndarray) -> np.ndarray:
+    """How often n-grams occur in texts that are learned from, by their numbers as ``_deal`` has them."""
+    return np.where(n & 1, 0, n >> 1).astype(np.int64)
+
+
 def _deal(rows: DataFrame, order: int, buckets: int, words: Words) -> DataFrame:
     """The n-grams of some documents for one bucket in each row; documents are numbered within ``part``.
 
-    Bucket -1 has the documents' ids. Numbers of n-grams are negative in texts that aren't learned from.
+    Bucket -1 has the documents' ids. Numbers of n-grams are doubled, plus one in texts that aren't learned from.
     """
     share, kind = rows.sparkSession.sparkContext.broadcast(words), arrow_schema("bucket int, part long, data binary")
     hot = words.tokens / buckets / 8
@@ -212,7 +219,7 @@ def _deal(rows: DataFrame, order: int, buckets: int, words: Words) -> DataFrame:
             by = np.lexsort((*grams[:1:-1], (grams[0].astype(np.int64) << 32) | grams[1], bucket))  # keeps documents in order
             grams, doc, bucket = [g[by] for g in grams], doc[by], bucket[by]
             first = _starts(bucket, doc, *grams)
-            n = np.diff(np.append(first, len(doc))) * np.where(np.array(learn), 1, -1)[doc[first]]
+            n = np.diff(np.append(first, len(doc))) * 2 + ~np.array(learn)[doc[first]]
             grams, doc, bucket = [g[first] for g in grams], doc[first], bucket[first]
             none = np.array([i is None for i in ids])
             out = [(-1, part, pack(np.array([i or 0 for i in ids]), none, np.array(learn)))]
@@ -255,7 +262,7 @@ def _gather(dealt: DataFrame, order: int, buckets: int, words: Words) -> DataFra
             grams, doc, n, part = [g[by] for g in grams], doc[by], n[by], part[by]
             seen = []
             for k in range(2, order + 1):
-                c = np.add.reduceat(np.maximum(n, 0).astype(np.int64), _starts(*grams[:k]))
+                c = np.add.reduceat(_learned(n), _starts(*grams[:k]))
                 seen += np.bincount(np.minimum(c, RARE + 2), minlength=RARE + 3)[: RARE + 2].tolist()
             yield record_batch(kind, zip((bucket, None, pack(known, np.array(parts), part, doc, n, *grams), seen)))
 
@@ -281,8 +288,8 @@ def _add_up(gathered: DataFrame, order: int, words: Words, rare: list[np.ndarray
         for batch in batches:
             for packed in batch.column("data"):
                 known, parts, part, doc, n, *grams = unpack(packed.as_py())
-                learned, size = np.maximum(n, 0).astype(np.int64), len(n)
-                n = np.abs(n)
+                learned, size = _learned(n), len(n)
+                n = n >> 1
                 counts, firsts = [], []
                 for k in range(1, order + 1):
                     firsts.append(_starts(*grams[:k]))
@@ -311,7 +318,7 @@ def _add_up(gathered: DataFrame, order: int, words: Words, rare: list[np.ndarray
                 who, at = np.unique((part.astype(np.int64) << 32) | doc, return_inverse=True)
                 sums = [np.bincount(at, weights=n * v) for v in (np.ones(size), counts[0] > 0, base, value)]
                 edges = np.append(_starts(who >> 32), len(who))
-                blocks = [(parts[who[a] >> 32], pack((who[a:b] & 0xFFFFFFFF).astype(np.int32), *[s[a:b].astype(np.int32) for s in sums[:2]], *[s[a:b] for s in sums[2:]]))
+                blocks = [(parts[who[a] >> 32], pack((who[a:b] & 0xFFFFFFFF).astype(np.int32), *[s[a:b].astype(np.int32) for s in sums[:2]], *[np.rint(s[a:b] / FINE) * FINE for s in sums[2:]]))
                           for a, b in zip(edges[:-1], edges[1:])]
                 yield table(part=np.array([p for p, _ in blocks]), data=[d for _, d in blocks])
                 for k in range(1, order):
@@ -362,7 +369,7 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     """A row per document: ``doc_id``, ``learn``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     The model has n-grams of up to ``order`` words (2 or more) from the rows where ``learn`` holds. Scores are in
-    log10; ``base_score`` takes each word alone, with one added to its count and one unknown word.
+    log10, to nine decimals; ``base_score`` takes each word alone, with one added to its count and one unknown word.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -378,5 +385,5 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     gain = F.when(F.col("found"), -often).otherwise(F.coalesce("weight", F.lit(0)) + F.when(F.col("top"), often).otherwise(0))
     backed = asked.groupBy("part", "doc").agg(F.sum(F.col("n") * gain).alias("backed"))
     out = _documents(gathered, sums, words).join(backed, ["part", "doc"], "left")
-    return out.select("doc_id", "learn", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score",
-                      (F.col("score") + F.coalesce("backed", F.lit(0))).alias("score"))
+    return out.select("doc_id", "learn", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
+                      F.round("base_score", 9).alias("base_score"), F.round(F.col("score") + F.coalesce("backed", F.lit(0)), 9).alias("score"))

@@ -148,6 +148,17 @@ def test_katz_without_texts_or_training(spark):
     assert katz.score(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_katz_stores_little_for_each_word(spark, tmp_path, monkeypatch):
+    """Random made-up words, the same in every run."""
+    draw = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(draw.paretovariate(0.4)) % 5000}" for _ in range(120))) for i in range(2000)], "doc_id long, text string")
+    monkeypatch.setattr(katz, "BUCKET", 20_000)
+    monkeypatch.setattr(katz, "stored", lambda spark, df, label: (df.write.parquet(f"{tmp_path}/{label}"), spark.read.parquet(f"{tmp_path}/{label}"))[1])
+    katz.score(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+    n_grams, sums = (sum(f.stat().st_size for f in (tmp_path / label).glob("*.parquet")) / (2000 * 121) for label in ("n-grams", "sums"))
+    assert n_grams < 2.65 and sums < 1.8
+
+
 def test_toxicity_scores_are_those_of_the_trained_function(spark):
     rng = random.Random(8)
     stems = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(30)]
