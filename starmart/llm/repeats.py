@@ -31,6 +31,20 @@ def place(*more: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id"), *more)
 
 
+#: What documents are dealt out and joined by.
+KEY = ["_none", "_id", "_tie"]
+
+
+def with_key(rows: DataFrame) -> DataFrame:
+    """``rows`` and the columns of ``KEY``: ``doc_id`` and ``tie`` without NULL."""
+    return rows.withColumns({"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_tie": F.col("tie")})
+
+
+def dealt(docs: DataFrame) -> DataFrame:
+    """The keyed documents, dealt out by ``KEY``. Spark moves the texts once for all uses of this in one query."""
+    return with_key(keyed(docs)).repartition(*KEY)
+
+
 def bitmap(keys: DataFrame) -> np.ndarray:
     """A bitmap in which the bit of every ``key`` is set.
 
@@ -93,10 +107,7 @@ def cut_out(docs: DataFrame, spans: DataFrame, *, least: int, shortest_copy: int
     copies = rows.select("tie", "doc_id").distinct().join(same, "tie").where(place() != F.col("first"))
     marks = ranges.withColumn("copy", F.lit(False)).unionByName(copies.select("doc_id", "tie", F.lit(True).alias("copy")), True)
     marks = marks.groupBy("doc_id", "tie").agg(F.first("starts", True).alias("starts"), F.first("ends", True).alias("ends"), F.max("copy").alias("copy"))
-    # keys without NULL, so that the texts are moved once, for join and order alike
-    key = {"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_tie": F.col("tie")}
-    marks = marks.withColumns(key).drop("doc_id", "tie")
-    both = rows.withColumns(key).repartition(*key).join(marks, [*key], "left")
+    both = dealt(docs).join(with_key(marks).drop("doc_id", "tie"), KEY, "left")
     kind = arrow_schema(FIELDS + ", text string" * with_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,4 +133,4 @@ def cut_out(docs: DataFrame, spans: DataFrame, *, least: int, shortest_copy: int
             if out:
                 yield record_batch(kind, zip(*out))
 
-    return both.sortWithinPartitions(*key).drop(*key).mapInArrow(run, FIELDS + ", text string" * with_text)
+    return both.sortWithinPartitions(*KEY).drop(*KEY).mapInArrow(run, FIELDS + ", text string" * with_text)

@@ -3,7 +3,7 @@
 Equal strings contain equal byte runs at equal places. In each string of ``length`` bytes the run of
 ``RUN`` bytes with the smallest hash is its anchor; neighbouring strings share their anchor, so a
 text is covered by one segment per anchor, and equal strings always lie in segments of one anchor.
-Anchors that occur in one place only are dropped early. The segments of each other anchor are sorted
+Anchors that occur in one place only are dropped early, and so are copies of a segment. The segments of each other anchor are sorted
 by suffix; equal strings then stand side by side, and all but the first are marked. The result is
 exact: every string of the text is in one segment, and every match is compared byte by byte.
 
@@ -17,18 +17,18 @@ text that has occurred before is removed if it has at least ``length`` bytes.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import arrow_schema, map_arrow, record_batch, stored
-from starmart.llm.repeats import bitmap, cut_out, keyed, may_repeat, place, repeated_keys, twice
+from starmart.llm.repeats import KEY, bitmap, cut_out, dealt, keyed, may_repeat, place, twice, with_key
 
 #: Bytes of an anchor.
 RUN = 40
@@ -39,8 +39,11 @@ PIECE = 1 << 20
 #: The longest strings that can be looked for.
 CONTEXT = 10_000
 ODD = 0x9E3779B97F4A7C15
-#: The part of a hash that is enough to tell which anchors may repeat.
-BRIEF = (1 << 40) - 1
+#: Parts that the anchors are dealt into, so that one is held at a time.
+PART_BITS = 10
+PARTS = 1 << PART_BITS
+#: A segment as it travels: its anchor, digest and place. ``at`` is -1 for a range that is known to repeat.
+SPOT = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("id", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("size", "<i4"), ("at", "<i2"), ("none", "?"), ("told", "?")])
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -188,108 +191,172 @@ def repeated_strings(segment: list[bytes], anchor: list[int], first: list[tuple]
     return out
 
 
-def _with_company(some: list[dict], length: int) -> list[dict]:
-    """The segments that can share a string with another one of their anchor.
+def _reach(sides: list[bytes]) -> list[int]:
+    """How many bytes each of ``sides`` shares at most with the start of another one."""
+    order, out = sorted(range(len(sides)), key=sides.__getitem__), [0] * len(sides)
+    for i, j in pairwise(order):
+        n = min(len(sides[i]), len(sides[j]))
+        n -= ((int.from_bytes(sides[i][:n]) ^ int.from_bytes(sides[j][:n])).bit_length() + 7) // 8
+        out[i], out[j] = max(out[i], n), max(out[j], n)
+    return out
+
 
-    A string that holds the anchor goes on for half of the rest on one side at least, so two
-    segments without an equal half on either side have nothing in common.
+def _in_common(some: list[dict], length: int) -> tuple[list[dict], list[tuple]]:
+    """Cut segments down to what they can share with another one of their anchor; those without a whole string drop out.
+
+    Of parts that are equal then, the first is returned to be sorted, and the ranges of the others as repeats.
+    """
+    firsts: dict[tuple, dict] = {}
+    ranges = []
+    for anchor, group in groupby(some, key=lambda r: r["anchor"]):
+        rows = list(group)
+        left = _reach([r["data"][: r["at"]][::-1] for r in rows])
+        right = _reach([r["data"][r["at"] + RUN:] for r in rows])
+        for r, before, after in sorted(zip(rows, left, right), key=lambda x: (x[0]["none"], x[0]["doc_id"] or 0, x[0]["tie"], x[0]["start"])):
+            if before + RUN + after >= length:
+                skip = r["at"] - before
+                part = r | {"data": r["data"][skip: r["at"] + RUN + after], "start": r["start"] + skip, "at": before}
+                first = firsts.setdefault((anchor, before, part["data"]), part)
+                if any(first[c] != part[c] for c in ("doc_id", "tie", "start")):
+                    ranges.append((r["doc_id"], r["tie"], part["start"], part["start"] + len(part["data"])))
+    return list(firsts.values()), ranges
+
+
+def spots(batch: pa.RecordBatch, shared: np.ndarray, length: int) -> tuple[list[int], list[bytes]]:
+    """The segments of a batch of documents, as packed ``SPOT`` rows by part of their anchors.
+
+    Of equal texts only the first is looked at. Segments that equal an earlier one of the batch are settled here
+    and travel as ranges, so that a very common passage has one row in a batch, not one for each document.
     """
-    half = (length - RUN + 1) // 2
-    sides = []
-    for r in some:
-        data, at = r["data"], r["at"]
-        left, right = data[max(0, at - half): at], data[at + RUN: at + RUN + half]
-        sides.append([(r["anchor"], side, part) for side, part in enumerate((left, right)) if len(part) == half])
-    seen = Counter(s for pair in sides for s in pair)
-    return [r for r, pair in zip(some, sides) if any(seen[s] > 1 for s in pair)]
-
-
-def _one_each(found: DataFrame) -> DataFrame:
-    """The first of each group of equal segments in ``found``.
-
-    The filters that ``found`` has passed let more copies through the larger a corpus is, and rows
-    that repeat id and text share their places. Only digests are compared, and as long as few
-    segments come more than once, the bytes aren't moved for it.
+    none = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+    ids, ties = batch.column("doc_id").fill_null(0).to_numpy(), batch.column("tie").to_numpy()
+    order = np.lexsort((ties, ids, none))
+    order = order[np.sort(np.unique(ties[order], return_index=True)[1])]
+    found, digests = [], []
+    for i in order.tolist():
+        data = batch.column("text")[i].as_py().encode("utf-8", "surrogatepass")
+        found.append(segments(data, length))
+        starts, counts, ats = (x.tolist() for x in found[-1][1:])
+        digests += [xxhash.xxh3_64_intdigest(data[b: b + n + length - 1], at) for b, n, at in zip(starts, counts, ats)]
+    if not digests:
+        return [], []
+    doc = np.repeat(order, [len(f[0]) for f in found])
+    anchor, start, count, at = (np.concatenate(x) for x in zip(*found))
+    # anchors have small hashes, so these are spread out first; shorter numbers take less room
+    anchor = (anchor.view(np.uint64) * np.uint64(ODD)) & ~np.uint64((1 << 24) - 1)
+    digest = np.array(digests, dtype=np.uint64) >> np.uint64(16)
+    by = np.lexsort((digest, anchor))
+    again = np.zeros(len(by), dtype=bool)
+    again[by[1:]] = (anchor[by[1:]] == anchor[by[:-1]]) & (digest[by[1:]] == digest[by[:-1]])
+    settled, by = np.flatnonzero(again), by[~again[by]]
+    apart = np.append(True, (np.diff(settled) > 1) | (np.diff(doc[settled]) != 0))[: len(settled)]
+    head, tail = settled[apart], settled[np.append(apart[1:], True)[: len(settled)]]
+    rows = np.zeros(len(by) + len(head), dtype=SPOT)
+    at_row = np.concatenate([by, head])
+    rows["anchor"][: len(by)], rows["digest"][: len(by)] = anchor[by], digest[by]
+    rows["anchor"][len(by):] = (np.arange(len(head), dtype=np.uint64) % np.uint64(PARTS)) << np.uint64(64 - PART_BITS)
+    rows["at"][: len(by)], rows["at"][len(by):] = at[by], -1
+    rows["start"] = start[at_row]
+    rows["size"] = (start + count)[np.concatenate([by, tail])] + length - 1 - start[at_row]
+    rows["none"], rows["id"] = none[doc[at_row]], ids[doc[at_row]]
+    rows["told"] = rows["none"] | may_repeat(shared, rows["id"])
+    rows["tie"] = np.where(rows["told"], ties[doc[at_row]], 0)
+    part = (rows["anchor"] >> np.uint64(64 - PART_BITS)).astype(np.int64)
+    if len(head):
+        by = np.argsort(part, kind="stable")
+        rows, part = rows[by], part[by]
+    edges = np.append(np.flatnonzero(np.append(True, np.diff(part) != 0)), len(part)).tolist()
+    table = rows.view(np.uint8).reshape(len(rows), SPOT.itemsize)  # column by column, bytes that hardly change compress well
+    return part[edges[:-1]].tolist(), [table[a:b].T.tobytes() for a, b in zip(edges, edges[1:])]
+
+
+def compare(packed: list[bytes], crowded: int) -> list:
+    """Settle the segments of some anchors: columns ``doc_id``, ``tie``, ``start``, ``end``, ``at`` and ``crowded``.
+
+    Of equal segments all but the first are repeats as a whole; ``at`` is NULL there. The first ones are returned with
+    the place of their anchor if their anchor has different segments, which must be sorted then.
     """
-    spark, same = found.sparkSession, ["anchor", "digest"]
-    rows = found.withColumn("digest", F.xxhash64("data", "at"))
-    many = stored(spark, rows.groupBy(*same).count().where("count > 1").select(*same), "equal-segments")
-    rows = rows.select(*same, place("tie", "start", "row").alias("spot"))
-    firsts = stored(spark, rows.join(many, same).groupBy(*same).agg(F.min("spot").alias("first")), "first-segments")
-    later = stored(spark, rows.join(firsts, same).where("spot.row <> first.row").select("spot.row"), "later-segments")
-    return found.join(later, "row", "left_anti").drop("row")
+    rows = np.concatenate([np.frombuffer(p, np.uint8).reshape(SPOT.itemsize, -1).T.copy().view(SPOT).ravel() for p in packed])
+    settled, rows = rows[rows["at"] < 0], rows[rows["at"] >= 0]
+    rows = rows[twice(rows["anchor"])]
+    rows = rows[np.lexsort([rows[c] for c in ("start", "tie", "id", "none", "digest", "anchor")])]
+    other = np.append(True, rows["anchor"][1:] != rows["anchor"][:-1])[: len(rows)]
+    new = other | np.append(True, rows["digest"][1:] != rows["digest"][:-1])[: len(rows)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = np.zeros(len(rows), dtype=bool)
+    for c in ("none", "id", "tie", "start"):  # equal rows share their places
+        later |= rows[c] != rows[c][first]
+    kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(other))[np.cumsum(other) - 1] if len(rows) else np.zeros(0, np.int64)
+    sort = new & (kinds > 1)
+    out = np.concatenate([settled, rows[later], rows[sort]])
+    whole = np.arange(len(out)) < len(out) - sort.sum()
+    many = np.concatenate([np.zeros(whole.sum(), dtype=bool), kinds[sort] > crowded])
+    return [pa.array(out["id"], mask=out["none"]), pa.array(out["tie"], mask=~out["told"]), pa.array(out["start"]),
+            pa.array(out["start"] + out["size"]), pa.array(out["at"], mask=whole), pa.array(many)]
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte ranges (``doc_id``, ``tie``, ``start``, ``end``) of strings that have occurred before.
 
-    The texts are read three times, so that bytes travel only where they must be compared: for the
-    anchors that repeat, for digests of the segments around these, and for the bytes of the first of
-    equal segments where the segments of one anchor differ.
+    Digests of all segments are compared first, packed by anchor. Bytes travel only for the first of equal
+    segments, where the segments of one anchor differ. What is moved and stored grows in proportion to the texts.
     """
-    spark, rows = docs.sparkSession, keyed(docs)
-    share = spark.sparkContext.broadcast
-
-    def keys(batch: pa.RecordBatch):
-        found = [segments(t.encode("utf-8", "surrogatepass"), length)[0] for t in batch.column("text").to_pylist()]
-        ties = np.repeat(batch.column("tie").to_numpy(), [len(f) for f in found])
-        return np.concatenate(found) & BRIEF, ties & BRIEF, np.concatenate([twice(f) for f in found])
-
-    repeated = share(repeated_keys(map_arrow(rows, keys, "key long, tie long, twice boolean")))
-
-    def hits(batch: pa.RecordBatch):
-        out: list[tuple] = []
-        for doc_id, tie, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tie", "text"))):
-            data = text.encode("utf-8", "surrogatepass")
-            parts = segments(data, length)
-            near = may_repeat(repeated.value, parts[0])
-            own: set[tuple[int, int]] = set()
-            for a, b, n, at in zip(*(x[near].tolist() for x in parts)):
-                end = b + n + length - 1
-                digest = xxhash.xxh3_64_intdigest(data[b:end], at) - (1 << 63)
-                again = (a, digest) in own  # repeats within one text are settled here
-                own.add((a, digest))
-                out.append((doc_id, tie, a, None if again else digest, b, end))
-        return list(zip(*out)) or [[]] * 6
-
-    found = stored(spark, map_arrow(rows, hits, "doc_id long, tie long, anchor long, digest long, start int, end int"), "segments")
-    # of equal segments all but the first are repeats as a whole
-    merged = found.where("digest IS NOT NULL").groupBy("anchor", "digest").agg(F.min(place("tie", "start")).alias("first"), F.count("*").alias("n"))
-    merged = stored(spark, merged, "distinct-segments")
-    firsts = merged.where("n > 1").select("anchor", "digest", "first")
-    later = found.join(firsts, ["anchor", "digest"]).where(place("tie", "start") != F.col("first"))
-    later = found.where("digest IS NULL").select("doc_id", "tie", "start", "end").union(later.select("doc_id", "tie", "start", "end"))
-
-    differing = stored(spark, merged.groupBy("anchor").count().where("count > 1"), "differing-anchors")
-    mixed = share(bitmap(differing.select(F.col("anchor").alias("key"))))
-    origin = F.xxhash64("doc_id", "tie").bitwiseAND(BRIEF)
-    first = share(bitmap(merged.select("first.*").select((origin + F.col("start")).alias("key"))))
-
-    def surroundings(batch: pa.RecordBatch):
-        out: list[tuple] = []
-        for doc_id, tie, origin, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tie", "origin", "text"))):
-            data = text.encode("utf-8", "surrogatepass")
-            parts = segments(data, length)
-            near = may_repeat(mixed.value, parts[0]) & may_repeat(first.value, parts[1] + origin)
-            out += [(doc_id is None, doc_id, tie, a, at, b, data[b: b + n + length - 1]) for a, b, n, at in zip(*(x[near].tolist() for x in parts))]
-        return list(zip(*out)) or [[]] * 7
-
-    distinct = map_arrow(rows.withColumn("origin", origin), surroundings, "none boolean, doc_id long, tie long, anchor long, at int, start int, data binary")
-    distinct = _one_each(stored(spark, distinct.withColumn("row", F.monotonically_increasing_id()), "surroundings"))
-    crowded = differing.where(F.col("count") > CROWDED).select("anchor")  # few, if any
-    few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    spark, rows, crowded = docs.sparkSession, keyed(docs), CROWDED
+    # most documents are known by their id alone; the tie travels only where different texts share an id
+    ids = stored(spark, rows.groupBy("doc_id").agg(F.min("tie").alias("low"), F.max("tie").alias("high")), "document-ids")
+    shared = spark.sparkContext.broadcast(bitmap(ids.where("low <> high AND doc_id IS NOT NULL").select(F.col("doc_id").alias("key"))))
+    packed = map_arrow(rows, lambda batch: spots(batch, shared.value, length), "part int, spots binary")
+    columns = "doc_id long, tie long, start int, end int, at int, crowded boolean"
+    settled = arrow_schema(columns)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, some in groupby(pairs, key=lambda pair: pair[0]):
+            yield record_batch(settled, compare([spots for _, spots in some], crowded))
+
+    found = packed.repartition("part").sortWithinPartitions("part").mapInArrow(settle, columns)
+    found = found.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("start", "end", "at", "crowded")).alias("spots"))
+    found = found.withColumn("known", F.coalesce("tie", "doc_id")).join(ids.select(F.col("doc_id").alias("known"), "low"), "known", "left")
+    found = stored(spark, found.select("doc_id", F.coalesce("tie", "low").alias("tie"), "spots"), "segments")
+    later = found.select("doc_id", "tie", F.inline(F.filter("spots", lambda s: s["at"].isNull()))).select("doc_id", "tie", "start", "end")
+
+    def surroundings(which: Column) -> DataFrame:
+        """The bytes of the segments to be sorted, of anchors that are crowded or not."""
+        wanted = with_key(found.select("doc_id", "tie", F.filter("spots", lambda s: s["at"].isNotNull() & (s["crowded"] == which)).alias("spots")))
+        both = dealt(docs).join(wanted.where(F.size("spots") > 0).drop("doc_id", "tie"), KEY).drop(*KEY)
+        columns = "none boolean, doc_id long, tie long, anchor long, at int, start int, data binary"
+        kind = arrow_schema(columns)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()  # rows that repeat id and text share their places
+            for batch in batches:
+                out: list[tuple] = []
+                for doc_id, tie, text, some in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tie", "text", "spots"))):
+                    if (doc_id, tie) not in seen:
+                        seen.add((doc_id, tie))
+                        data = text.encode("utf-8", "surrogatepass")
+                        for s in some:
+                            start, at = s["start"], s["at"]
+                            anchor = xxhash.xxh3_64_intdigest(data[start + at: start + at + RUN]) - (1 << 63)
+                            out.append((doc_id is None, doc_id, tie, anchor, at, start, data[start: s["end"]]))
+                if out:
+                    yield record_batch(kind, zip(*out))
+
+        return both.mapInArrow(cut, columns)
+
+    few = surroundings(F.lit(False)).repartition("anchor").sortWithinPartitions("anchor")
     kind = arrow_schema("doc_id long, tie long, start int, end int")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
         def solve(some: list[dict]) -> pa.RecordBatch:
-            some = _with_company(some, length)
+            some, out = _in_common(some, length)
             numbers: dict[int, int] = {}
             anchor = [numbers.setdefault(r["anchor"], len(numbers)) for r in some]
             first = [(r["none"], r["doc_id"] or 0, r["tie"], r["start"], r["at"]) for r in some]
             marks = repeated_strings([r["data"] for r in some], anchor, first, length)
-            out = [(r["doc_id"], r["tie"], r["start"] + s, r["start"] + s + length) for r, m in zip(some, marks) for s in m]
+            out += [(r["doc_id"], r["tie"], r["start"] + s, r["start"] + s + length) for r, m in zip(some, marks) for s in m]
             return record_batch(kind, list(zip(*out)) or [[]] * 4)
 
         size = 0
@@ -309,7 +376,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         return list(zip(*out)) or [[]] * 5
 
     # an anchor with thousands of different surroundings is spread out by string instead of held in one task
-    many = map_arrow(distinct.join(crowded, "anchor", "left_semi").select("none", "doc_id", "tie", "start", "data"), _strings,
+    many = map_arrow(surroundings(F.lit(True)).select("none", "doc_id", "tie", "start", "data"), _strings,
                      "none boolean, doc_id long, tie long, start int, digest binary")
     ahead = many.groupBy("digest").agg(F.min(place("tie", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     spread = many.join(ahead, "digest").where(place("tie", "start") != F.col("first")).select("doc_id", "tie", "start", (F.col("start") + length).alias("end"))

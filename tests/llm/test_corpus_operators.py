@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import chunks, forest, mixing, pii, simhash, suffixes
@@ -67,6 +68,40 @@ def test_copies_of_a_segment_are_sorted_once_even_if_the_filter_is_full(spark, m
     assert found == without_repeats(rows, 100)
 
 
+def test_strings_of_one_anchor_meet_however_spark_splits_large_joins(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "CROWDED", 60)
+    rng = random.Random(21)
+    def own(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+    passages = [(own(60), [own(45) for _ in range(n)]) for n in [12] + [6] * 12]  # the first has more surroundings than are sorted together
+    rows = [(i, own(30) + rng.choice(sides) + passage + rng.choice(sides) + own(30)) for i in range(900) for passage, sides in [passages[i % 13 * (i % 3 > 0)]]]
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        found = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in suffixes.without_repeats(spark.createDataFrame(rows, TEXTS).repartition(6)).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert found == without_repeats(rows, 100)
+
+
+def test_a_common_passage_travels_once_for_many_documents():
+    rng = random.Random(4)
+    def own(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+    passage = own(3_000)
+    def moved(n):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [*range(n)], "tie": [*range(n)], "text": [own(9) + passage for _ in range(n)]})
+        parts, packed = suffixes.spots(batch, np.zeros(1 << 24, dtype=np.uint8), 100)
+        assert len(parts) == len(packed) == len(set(parts))
+        return sum(map(len, packed)) // suffixes.SPOT.itemsize
+    one = moved(1)
+    assert one > 50 and moved(101) < one + 100 * 6
+
+
 def test_equal_rows_and_rows_without_id(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(None, text), (6, text), (6, text), (7, text)], TEXTS)
