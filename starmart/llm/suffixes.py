@@ -23,6 +23,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ PIECE = 1 << 20
 #: The longest strings that can be looked for.
 CONTEXT = 10_000
 ODD = 0x9E3779B97F4A7C15
+#: Bytes of the texts whose segments are packed together.
+TAKEN = 8 << 20
 #: Parts that the anchors are dealt into, so that one is held at a time.
 PART_BITS = 10
 PARTS = 1 << PART_BITS
@@ -237,14 +240,14 @@ def spots(batch: pa.RecordBatch, shared: np.ndarray, length: int) -> tuple[list[
         data = batch.column("text")[i].as_py().encode("utf-8", "surrogatepass")
         found.append(segments(data, length))
         starts, counts, ats = (x.tolist() for x in found[-1][1:])
-        digests += [xxhash.xxh3_64_intdigest(data[b: b + n + length - 1], at) for b, n, at in zip(starts, counts, ats)]
-    if not digests:
+        digests.append(np.array([xxhash.xxh3_64_intdigest(data[b: b + n + length - 1], at) for b, n, at in zip(starts, counts, ats)], dtype=np.uint64))
+    if not sum(map(len, digests)):
         return [], []
     doc = np.repeat(order, [len(f[0]) for f in found])
     anchor, start, count, at = (np.concatenate(x) for x in zip(*found))
     # anchors have small hashes, so these are spread out first; shorter numbers take less room
     anchor = (anchor.view(np.uint64) * np.uint64(ODD)) & ~np.uint64((1 << 24) - 1)
-    digest = np.array(digests, dtype=np.uint64) >> np.uint64(16)
+    digest = np.concatenate(digests) >> np.uint64(16)
     by = np.lexsort((digest, anchor))
     again = np.zeros(len(by), dtype=bool)
     again[by[1:]] = (anchor[by[1:]] == anchor[by[:-1]]) & (digest[by[1:]] == digest[by[:-1]])
@@ -305,7 +308,16 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     # most documents are known by their id alone; the tie travels only where different texts share an id
     ids = stored(spark, rows.groupBy("doc_id").agg(F.min("tie").alias("low"), F.max("tie").alias("high")), "document-ids")
     shared = spark.sparkContext.broadcast(bitmap(ids.where("low <> high AND doc_id IS NOT NULL").select(F.col("doc_id").alias("key"))))
-    packed = map_arrow(rows, lambda batch: spots(batch, shared.value, length), "part int, spots binary")
+    parts = arrow_schema("part int, spots binary")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            full = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // TAKEN
+            edges = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), batch.num_rows]
+            for a, b in pairwise(edges):
+                yield record_batch(parts, spots(batch.slice(a, b - a), shared.value, length))
+
+    packed = rows.mapInArrow(pack, "part int, spots binary")
     columns = "doc_id long, tie long, start int, end int, at int, crowded boolean"
     settled = arrow_schema(columns)
 
